@@ -1,0 +1,19 @@
+"""Size-checked handling of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may have to be broadcast; beyond it Spark shuffles both sides.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast only after its row count has been checked."""
+    return F.broadcast(df) if fits(df, limit) else df
