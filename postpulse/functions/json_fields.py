@@ -47,9 +47,9 @@ def has_key(doc: str, key: str) -> Column:
     return F.expr(f"variant_get({doc}, '$.{key}') IS NOT NULL")
 
 
-def is_notice(doc: str, is_object: str) -> Column:
+def is_notice(doc: str, is_object: Column) -> Column:
     """True for a JSON object with a top-level notice key."""
-    cond = F.col(is_object)
+    cond = is_object
     any_key = has_key(doc, NOTICE_KEYS[0])
     for key in NOTICE_KEYS[1:]:
         any_key = any_key | has_key(doc, key)

@@ -13,7 +13,11 @@ from postpulse.operators.small import broadcast_if_small, fits
 
 # Phrases up to this count are matched inside each row with no join.
 INLINE_PHRASE_LIMIT = 10_000
-# Grid cell size, in degrees, for the box range join.
+# Followed ids up to this count are matched as a hash set inside each row.
+INLINE_ID_LIMIT = 100_000
+# Valid boxes up to this count are tested inside each row.
+INLINE_BOX_LIMIT = 1_000
+# Grid cell size, in degrees, for the box range join of longer box lists.
 CELL_DEGREES = 1.0
 
 # ---------------------------------------------------------------- keywords
@@ -41,13 +45,14 @@ def _matched_inline(words: Column, phrases: list[tuple[str, list[str]]]) -> Colu
     return F.array_sort(F.transform(hits, lambda p: p["phrase"]))
 
 
-def keyword_matches(posts: DataFrame, phrases: DataFrame, limit: int = INLINE_PHRASE_LIMIT) -> DataFrame:
+def keyword_matches(posts: DataFrame, phrases: DataFrame, limit: int | None = None) -> DataFrame:
     """Posts with text that match at least one phrase, with the sorted matching phrases.
 
     A phrase matches when all of its words are among the post's words. Up to
     ``limit`` phrases are matched inside each row; a longer list is joined on
     the word, counted per (post, phrase) and kept when all words were seen.
     """
+    limit = INLINE_PHRASE_LIMIT if limit is None else limit
     with_text = posts.filter(F.col("text").isNotNull())
     if fits(phrases, limit):
         rows = phrases.select("phrase", "words").collect()
@@ -69,11 +74,28 @@ def keyword_matches(posts: DataFrame, phrases: DataFrame, limit: int = INLINE_PH
 # ---------------------------------------------------------------- authors
 
 
+def followed_ids(follows: DataFrame) -> DataFrame:
+    return (follows.select(F.col("user_id").cast("bigint").alias("user_id"))
+            .filter(F.col("user_id").isNotNull()).distinct())
+
+
+def inline_ids(follows: DataFrame, limit: int | None = None) -> list[int] | None:
+    """The followed ids when there are at most ``limit`` of them, else None."""
+    limit = INLINE_ID_LIMIT if limit is None else limit
+    rows = followed_ids(follows).limit(limit + 1).collect()
+    return None if len(rows) > limit else [r["user_id"] for r in rows]
+
+
 def followed_posts(posts: DataFrame, follows: DataFrame) -> DataFrame:
-    """Posts whose 64-bit author id is followed; a repeated id does not repeat posts."""
-    ids = follows.select(F.col("user_id").cast("bigint").alias("user_id")).filter(
-        F.col("user_id").isNotNull()).distinct()
-    return posts.filter(F.col("user_id").isNotNull()).join(broadcast_if_small(ids), "user_id", "left_semi")
+    """Posts whose 64-bit author id is followed; a repeated id does not repeat posts.
+
+    A short list is a hash-set test in the row; a long one a semi-join.
+    """
+    ids = inline_ids(follows)
+    with_id = posts.filter(F.col("user_id").isNotNull())
+    if ids is not None:
+        return with_id.filter(F.col("user_id").isin(ids))
+    return with_id.join(broadcast_if_small(followed_ids(follows)), "user_id", "left_semi")
 
 
 # ---------------------------------------------------------------- boxes
@@ -94,18 +116,45 @@ def _cells(lo: Column, hi: Column) -> Column:
     return F.sequence(F.floor(lo / CELL_DEGREES).cast("int"), F.floor(hi / CELL_DEGREES).cast("int"))
 
 
+_BOX = "struct<box_id:int,west:double,south:double,east:double,north:double>"
+
+
+def inline_boxes(boxes: DataFrame, limit: int | None = None) -> Column | None:
+    """The valid boxes as a constant array when there are at most ``limit``, else None."""
+    limit = INLINE_BOX_LIMIT if limit is None else limit
+    rows = (valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north")
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    items = [F.struct(F.lit(r["box_id"]).cast("int").alias("box_id"),
+                      *[F.lit(float(r[c])).alias(c) for c in ("west", "south", "east", "north")])
+             for r in rows]
+    return F.array(*items) if items else F.array().cast(f"array<{_BOX}>")
+
+
+def boxes_containing(box_array: Column) -> Column:
+    """The boxes of a constant array that contain the row's (lon, lat), edges included."""
+    return F.filter(box_array, lambda b: F.col("lon").between(b["west"], b["east"])
+                    & F.col("lat").between(b["south"], b["north"]))
+
+
 def posts_in_boxes(posts: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pairs of posts and valid boxes that contain the post, edges included.
 
-    A range join: boxes are cut into grid cells, posts fall into one cell,
-    and the equi-join on the cell is followed by the exact edge test. A small
-    box list is broadcast (after a row check); no pair of post and box is
-    formed unless they share a cell.
+    A short box list is tested inside each row. A long one is a range join:
+    boxes are cut into grid cells, posts fall into one cell, and the
+    equi-join on the cell is followed by the exact edge test; no pair of post
+    and box is formed unless they share a cell.
     """
+    located = posts.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    small = inline_boxes(boxes)
+    if small is not None:
+        return (located.withColumn("_box", F.explode(boxes_containing(small)))
+                .withColumn("box_id", F.col("_box.box_id")).drop("_box"))
     good = valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north")
     box_cells = (good.withColumn("cx", F.explode(_cells(F.col("west"), F.col("east"))))
                  .withColumn("cy", F.explode(_cells(F.col("south"), F.col("north")))))
-    located = (posts.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    located = (located
                .withColumn("cx", F.floor(F.col("lon") / CELL_DEGREES).cast("int"))
                .withColumn("cy", F.floor(F.col("lat") / CELL_DEGREES).cast("int")))
     joined = located.join(broadcast_if_small(box_cells), ["cx", "cy"])
@@ -126,21 +175,36 @@ def subscription_match(posts: DataFrame, phrases: DataFrame, follows: DataFrame,
                        boxes: DataFrame) -> DataFrame:
     """Posts matching any keyword, followed author or box, each once, with the rule kinds.
 
-    Each rule yields record keys; they are unioned and grouped once per
-    record. With no rules at all every post matches with no kinds.
+    With rule lists of the usual size all three tests run inside each row in
+    one pass, with no join or shuffle. Longer lists fall back to the joins of
+    the single rules, whose record keys are grouped once per record. With no
+    rules at all every post matches with no kinds.
     """
     key_cols = RECORD_KEY
-    kw = keyword_matches(posts, phrases).select(*key_cols, F.lit(0).alias("kind"))
-    au = followed_posts(posts, follows).select(*key_cols, F.lit(1).alias("kind"))
-    lo = posts_in_boxes(posts, boxes).select(*key_cols, F.lit(2).alias("kind"))
-    any_rule = (not fits(phrases, 0) or not fits(follows, 0)
+    any_rule = (not fits(phrases, 0) or not fits(followed_ids(follows), 0)
                 or not fits(valid_boxes(boxes).filter("valid"), 0))
     if not any_rule:
         return posts.select(*key_cols, "post_id", F.array().cast("array<string>").alias("matched_by"))
-    kinds = F.array(F.lit("keyword"), F.lit("author"), F.lit("location"))
-    hits = (kw.unionByName(au).unionByName(lo)
+    small_phrases = fits(phrases, INLINE_PHRASE_LIMIT)
+    ids = inline_ids(follows)
+    box_array = inline_boxes(boxes)
+    if small_phrases and ids is not None and box_array is not None:
+        rows = phrases.select("phrase", "words").collect()
+        kw = F.size(_matched_inline(post_words(F.col("text")), [(r["phrase"], list(r["words"])) for r in rows])) > 0
+        kw = F.coalesce(kw & F.col("text").isNotNull(), F.lit(False))
+        au = F.coalesce(F.col("user_id").isin(ids) if ids else F.lit(False), F.lit(False))
+        lo = F.coalesce(F.size(boxes_containing(box_array)) > 0, F.lit(False))
+        kinds = F.filter(F.array(F.when(kw, F.lit("keyword")), F.when(au, F.lit("author")),
+                                 F.when(lo, F.lit("location"))), lambda k: k.isNotNull())
+        return (posts.select(*key_cols, "post_id", kinds.alias("matched_by"))
+                .filter(F.size("matched_by") > 0))
+    kw_rows = keyword_matches(posts, phrases).select(*key_cols, F.lit(0).alias("kind"))
+    au_rows = followed_posts(posts, follows).select(*key_cols, F.lit(1).alias("kind"))
+    lo_rows = posts_in_boxes(posts, boxes).select(*key_cols, F.lit(2).alias("kind"))
+    names = F.array(F.lit("keyword"), F.lit("author"), F.lit("location"))
+    hits = (kw_rows.unionByName(au_rows).unionByName(lo_rows)
             .groupBy(*key_cols).agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
-            .withColumn("matched_by", F.transform("kinds", lambda k: kinds[k])))
+            .withColumn("matched_by", F.transform("kinds", lambda k: names[k])))
     return posts.select(*key_cols, "post_id").join(hits.select(*key_cols, "matched_by"), key_cols)
 
 

@@ -26,27 +26,33 @@ def inspect_records(feed: DataFrame) -> DataFrame:
     Adds ``is_object`` (value parses as a JSON object), ``is_notice``,
     ``verdict`` (as the ingest gate logs it) and the post fields. Fields of a
     record that is not an object are NULL.
+
+    The document is parsed once per record. The derived fields come out of a
+    one-row ``inline`` generator: filters on them then stay above it instead
+    of being pushed down to the scan with the parse copied into every
+    condition (Spark does not share common subexpressions inside a filter).
     """
     parsed = feed.withColumn("doc", J.parse_document(F.col("value")))
-    parsed = parsed.withColumn("is_object", F.coalesce(
-        F.col("doc").isNotNull() & J.is_object_text(F.col("value")), F.lit(False)))
+    is_object = F.coalesce(F.col("doc").isNotNull() & J.is_object_text(F.col("value")), F.lit(False))
     coords = J.coordinate_pair("doc")
-    out = parsed.select(
-        *feed.columns,
-        "is_object",
-        J.is_notice("doc", "is_object").alias("is_notice"),
+    lang = J.string_field("doc", "$.lang")
+    text = J.string_field("doc", "$.text")
+    fields = F.struct(
+        is_object.alias("is_object"),
+        J.is_notice("doc", is_object).alias("is_notice"),
         J.integer_field("doc", "$.id").alias("post_id"),
         J.integer_field("doc", "$.user.id").alias("user_id"),
         J.string_field("doc", "$.user.screen_name").alias("screen_name"),
         J.string_field("doc", "$.user.name").alias("user_name"),
-        J.string_field("doc", "$.lang").alias("lang"),
+        lang.alias("lang"),
         J.string_field("doc", "$.created_at").alias("created_at"),
-        J.string_field("doc", "$.text").alias("text"),
+        text.alias("text"),
         coords.getField("lon").alias("lon"),
         coords.getField("lat").alias("lat"),
         F.expr("schema_of_variant(variant_get(doc, '$.lang'))").alias("lang_kind"),
+        verdict(is_object, lang, text).alias("verdict"),
     )
-    return out.withColumn("verdict", verdict(F.col("is_object"), F.col("lang"), F.col("text")))
+    return parsed.select(*feed.columns, F.inline(F.array(fields)))
 
 
 def verdict(is_object: Column, lang: Column, text: Column) -> Column:

@@ -30,11 +30,12 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.max("weight").alias("weight")))
 
 
-def inline_lexicon(entries: DataFrame, limit: int = INLINE_LIMIT) -> Column | None:
+def inline_lexicon(entries: DataFrame, limit: int | None = None) -> Column | None:
     """The lexicon as a constant map, or None when it has more than ``limit`` words.
 
     At most ``limit + 1`` rows are fetched, so the size check itself is bounded.
     """
+    limit = INLINE_LIMIT if limit is None else limit
     rows = entries.select("word", "weight").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -56,7 +57,7 @@ def _score_by_join(df: DataFrame, key: list[str], sentence_col: str, entries: Da
 
 
 def add_score(df: DataFrame, key: list[str], sentence_col: str, entries: DataFrame,
-              limit: int = INLINE_LIMIT) -> DataFrame:
+              limit: int | None = None) -> DataFrame:
     """Adds ``score``, ``class`` and ``sentiment`` for the sentence in ``sentence_col``.
 
     ``key`` must identify rows of ``df``; it is used only on the join path.
@@ -78,7 +79,7 @@ def post_sentences(posts: DataFrame) -> DataFrame:
             .withColumn("n_chars", F.length("sentence").cast("int")))
 
 
-def sentence_sentiments(posts: DataFrame, entries: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
+def sentence_sentiments(posts: DataFrame, entries: DataFrame, limit: int | None = None) -> DataFrame:
     """Every sentence with its score, class 0..4 and sentiment label."""
     sents = post_sentences(posts)
     return add_score(sents, RECORD_KEY + ["pos"], "sentence", entries, limit).select(
@@ -106,19 +107,19 @@ def with_main_sentence(posts: DataFrame, utf16: bool = False) -> DataFrame:
 
 
 def main_sentiment(posts: DataFrame, entries: DataFrame, utf16: bool = False,
-                   limit: int = INLINE_LIMIT) -> DataFrame:
+                   limit: int | None = None) -> DataFrame:
     """Posts with at least one sentence, labelled by their main sentence."""
     main = with_main_sentence(posts, utf16)
     return add_score(main, RECORD_KEY, "main_sentence", entries, limit)
 
 
 def post_main_sentiment(posts: DataFrame, entries: DataFrame, utf16: bool = False,
-                        limit: int = INLINE_LIMIT) -> DataFrame:
+                        limit: int | None = None) -> DataFrame:
     return main_sentiment(posts, entries, utf16, limit).select(
         *RECORD_KEY, "post_id", "main_pos", "class", "sentiment")
 
 
-def scored_posts(posts: DataFrame, entries: DataFrame, limit: int = INLINE_LIMIT) -> DataFrame:
+def scored_posts(posts: DataFrame, entries: DataFrame, limit: int | None = None) -> DataFrame:
     """Analysed posts: gate-passing posts with sentences, with sentiment and mood vector.
 
     ``posts`` must carry ``event_time`` (see ``with_event_time``); other

@@ -84,16 +84,39 @@ def pane_tallies(entries: DataFrame, slide: int = SLIDE) -> DataFrame:
 
 
 def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
-    """Sliding-window tallies: every pane is added to the length/slide windows holding it.
-
-    Windows are epoch-aligned ``[window_start, window_start + length)``.
+    """Sliding-window tallies from pane tallies, without summing copies of panes.
+
+    Windows are epoch-aligned ``[window_start, window_start + length)``. A
+    pane starting at p lies in the windows starting from p - length + slide
+    up to p. So per (board, label) it adds its tally at window start
+    p - length + slide and removes it again at p + slide. Running sums of
+    these changes, ordered by window start, give the tally of every window
+    between two changes; each such stretch with a non-zero tally is expanded
+    into its windows. Only the output rows are produced, and no aggregation
+    runs over the 150 copies of every pane.
+
+    The running sum partitions by (board, label). One label's changes are at
+    most two per pane, so a label present all the time costs two rows per
+    pane of the time span, however many posts carry it.
     """
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
-    starts = F.sequence(F.unix_seconds("pane_start") - F.lit(length - slide),
-                        F.unix_seconds("pane_start"), F.lit(slide))
-    return (panes.select("board", "label", *TALLY_COLUMNS, F.explode(starts).alias("ws"))
-            .groupBy("board", "ws", "label").agg(*tally_sums())
+    start_s = F.unix_seconds("pane_start")
+    adds = panes.select("board", "label", (start_s - F.lit(length - slide)).alias("ws"), *TALLY_COLUMNS)
+    drops = panes.select("board", "label", (start_s + F.lit(slide)).alias("ws"),
+                         *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
+    changes = (adds.unionByName(drops)
+               .repartition("board", "label")
+               .groupBy("board", "label", "ws").agg(*tally_sums()))
+    w = Window.partitionBy("board", "label").orderBy("ws")
+    running = changes.select(
+        "board", "label", "ws",
+        F.lead("ws").over(w).alias("next_ws"),
+        *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias(c)
+          for c in TALLY_COLUMNS])
+    stretches = running.filter(F.col("total") > 0)
+    return (stretches.select("board", "label", *TALLY_COLUMNS,
+                             F.explode(F.sequence("ws", F.col("next_ws") - F.lit(slide), F.lit(slide))).alias("ws"))
             .select("board", F.timestamp_seconds("ws").alias("window_start"),
                     F.timestamp_seconds(F.col("ws") + F.lit(length)).alias("window_end"),
                     "label", *TALLY_COLUMNS))
