@@ -10,14 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "postpulse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, AQE, no UI.
 
-    On a cluster, leave ``master`` unset and let the launcher decide.
+    On a cluster, leave ``master`` unset and let the launcher decide. In
+    local mode the driver is the only JVM, so it gets ``driver_memory``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
