@@ -11,8 +11,9 @@ from tests.compare import diff, duck
 JOBS = {}
 for module in (analysis, trends, subscription, delivery):
     for name in all_sql():
-        if hasattr(module, name) and name not in JOBS:
-            JOBS[name] = getattr(module, name)
+        job = getattr(module, name, None)
+        if job is not None and job.__module__ == module.__name__:
+            JOBS[name] = job
 
 
 @pytest.fixture(scope="module")
