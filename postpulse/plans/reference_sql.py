@@ -326,6 +326,203 @@ FROM lagged GROUP BY topic
 """
 
 
+
+def _window_rows(source: str, time_expr: str = "event_time") -> str:
+    """``source`` rows (board, label, t, moods) copied into each of their 150 windows."""
+    return f"""
+src AS ({source}),
+windowed AS (
+  SELECT x.*, ws FROM src x,
+       LATERAL (SELECT unnest(generate_series(
+           CAST(floor(epoch_us(x.t) / 6000000) * 6 - 894 AS BIGINT),
+           CAST(floor(epoch_us(x.t) / 6000000) * 6 AS BIGINT), 6)) AS ws)
+  WHERE x.t IS NOT NULL
+),
+tallies AS (
+  SELECT board, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 900) * 1000000) AS window_end,
+         label, {_MOOD_T}
+  FROM windowed GROUP BY ALL
+)"""
+
+
+_MOOD_T = """CAST(count(*) AS BIGINT) AS total, CAST(sum(negative) AS BIGINT) AS negative,
+         CAST(sum(neutral) AS BIGINT) AS neutral, CAST(sum(positive) AS BIGINT) AS positive"""
+
+_BOARD_SOURCE = """
+  SELECT 'hashtags' AS board, label, {t} AS t, negative, neutral, positive FROM hashtags h
+    JOIN (SELECT topic, record_partition, record_offset, arrival_time FROM scored) USING (topic, record_partition, record_offset)
+  UNION ALL
+  SELECT 'mentions', label, {t}, negative, neutral, positive FROM mentions
+    JOIN (SELECT topic, record_partition, record_offset, arrival_time FROM scored) USING (topic, record_partition, record_offset)
+  UNION ALL
+  SELECT 'authors', screen_name, {t}, negative, neutral, positive FROM scored WHERE screen_name IS NOT NULL
+"""
+
+_RANKED = """
+ranked AS (
+  SELECT board, window_start, window_end,
+         CAST(row_number() OVER (PARTITION BY board, window_start ORDER BY total DESC, label) AS BIGINT) AS rank,
+         label, total, negative, neutral, positive
+  FROM tallies WHERE board <> 'totals'
+)"""
+
+BOARD_RANKS = _BASE + "," + _window_rows(_BOARD_SOURCE.format(t="event_time")) + "," + _RANKED + \
+    "\nSELECT * FROM ranked"
+
+ARRIVAL_TIME_BOARDS = _BASE + "," + _window_rows(_BOARD_SOURCE.format(t="arrival_time")) + "," + _RANKED + \
+    "\nSELECT * FROM ranked WHERE rank <= 10"
+
+TREND_TALLY_BACKFILL = _BASE + "," + _window_rows(
+    _BOARD_SOURCE.format(t="event_time")
+    + " UNION ALL SELECT 'totals', NULL, event_time, negative, neutral, positive FROM scored") + """
+SELECT board, window_start, window_end, label, total, negative, neutral, positive FROM tallies
+"""
+
+SIX_SECOND_PANES = _BASE + """,
+src AS (""" + _BOARD_SOURCE.format(t="event_time") + """
+  UNION ALL SELECT 'totals', NULL, event_time, negative, neutral, positive FROM scored)
+SELECT board, make_timestamp(CAST(floor(epoch(t) / 6) * 6 AS BIGINT) * 1000000) AS pane_start,
+       make_timestamp((CAST(floor(epoch(t) / 6) * 6 AS BIGINT) + 6) * 1000000) AS pane_end, label,
+       """ + _MOOD_T + """
+FROM src WHERE t IS NOT NULL GROUP BY ALL
+"""
+
+SENTIMENT_WINDOW_SHARES = """
+SELECT window_start, window_end, total,
+  CASE WHEN total > 0 THEN CAST(trunc(CAST(negative AS DOUBLE) / total * 100) AS INTEGER) ELSE 0 END AS negative_pct,
+  CASE WHEN total > 0 THEN CAST(trunc(CAST(neutral AS DOUBLE) / total * 100) AS INTEGER) ELSE 0 END AS neutral_pct,
+  CASE WHEN total > 0 THEN CAST(trunc(CAST(positive AS DOUBLE) / total * 100) AS INTEGER) ELSE 0 END AS positive_pct
+FROM (""" + SENTIMENT_WINDOW_TOTALS + ")"
+
+POST_MAIN_SENTIMENT_UTF16 = _BASE + r""",
+main16 AS (
+  SELECT topic, record_partition, record_offset,
+         arg_max(pos, (length(sentence) + length(regexp_replace(sentence, '[^\x{10000}-\x{10FFFF}]', '', 'g')))
+                      * 100000 - pos) AS main_pos
+  FROM sentences GROUP BY ALL
+)
+SELECT m.topic, m.record_partition, m.record_offset, t.post_id, m.main_pos, c.class, c.sentiment
+FROM main16 m
+JOIN sentence_classes c ON c.topic = m.topic AND c.record_partition = m.record_partition
+ AND c.record_offset = m.record_offset AND c.pos = m.main_pos
+JOIN timed t ON t.topic = m.topic AND t.record_partition = m.record_partition AND t.record_offset = m.record_offset
+"""
+
+REDELIVERY_DEDUP = _BASE + """,
+firsts AS (
+  SELECT post_id, CAST(count(*) AS BIGINT) AS deliveries,
+         min({'a': arrival_time, 't': topic, 'p': record_partition, 'o': record_offset}) AS f,
+         CAST(count(DISTINCT value) AS BIGINT) AS value_variants
+  FROM posts WHERE post_id IS NOT NULL GROUP BY post_id
+)
+SELECT post_id, deliveries, f.t AS topic, f.p AS record_partition, f.o AS record_offset, f.a AS first_arrival,
+       value_variants FROM firsts
+"""
+
+DEDUPLICATED_SENTIMENT_TOTALS = _BASE + """,
+ranked_deliveries AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY arrival_time, topic, record_partition, record_offset) AS n
+  FROM scored
+),
+once AS (SELECT * FROM ranked_deliveries WHERE post_id IS NULL OR n = 1),""" + _window_rows(
+    "SELECT 'totals' AS board, NULL AS label, event_time AS t, negative, neutral, positive FROM once") + """
+SELECT window_start, window_end, total, negative, neutral, positive FROM tallies
+"""
+
+VERDICT_MINUTE_COUNTS = _BASE + f"""
+SELECT date_trunc('minute', arrival_time) AS minute_start, {_VERDICT} AS verdict, CAST(count(*) AS BIGINT) AS records
+FROM nonnotice GROUP BY ALL
+"""
+
+_VALID_BOXES_CTE = """
+valid AS (
+  SELECT * FROM boxes WHERE west IS NOT NULL AND south IS NOT NULL AND east IS NOT NULL AND north IS NOT NULL
+    AND west BETWEEN -180 AND 180 AND east BETWEEN -180 AND 180 AND south BETWEEN -90 AND 90
+    AND north BETWEEN -90 AND 90 AND west < east AND south < north
+)"""
+
+POSTS_IN_BOXES = _BASE + "," + _VALID_BOXES_CTE + """
+SELECT p.topic, p.record_partition, p.record_offset, p.post_id, b.box_id
+FROM posts p JOIN valid b ON p.lon BETWEEN b.west AND b.east AND p.lat BETWEEN b.south AND b.north
+WHERE p.lon IS NOT NULL AND p.lat IS NOT NULL
+"""
+
+BOX_SENTIMENT_TOTALS = _BASE + "," + _VALID_BOXES_CTE + f""",
+inside AS (
+  SELECT b.box_id, {_MOOD_T}
+  FROM scored s JOIN valid b ON s.lon BETWEEN b.west AND b.east AND s.lat BETWEEN b.south AND b.north
+  GROUP BY b.box_id
+)
+SELECT v.box_id, v.box_name, CAST(coalesce(i.total, 0) AS BIGINT) AS total,
+       CAST(coalesce(i.negative, 0) AS BIGINT) AS negative, CAST(coalesce(i.neutral, 0) AS BIGINT) AS neutral,
+       CAST(coalesce(i.positive, 0) AS BIGINT) AS positive
+FROM valid v LEFT JOIN inside i USING (box_id)
+"""
+
+_PHRASES = r"""
+phrases AS (
+  SELECT DISTINCT lower(regexp_replace(regexp_replace(keyword, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS phrase
+  FROM keywords
+),
+clean_phrases AS (
+  SELECT phrase, string_split(phrase, ' ') AS words FROM phrases WHERE phrase IS NOT NULL AND phrase <> ''
+)"""
+
+_MATCHES = r""",
+post_word_lists AS (
+  SELECT topic, record_partition, record_offset,
+         list_filter(regexp_split_to_array(lower(text), '[^\p{{L}}\p{{Nd}}_#@]+'), lambda w: w <> '') AS pw
+  FROM {source} WHERE text IS NOT NULL
+),
+pairs AS (
+  SELECT w.topic, w.record_partition, w.record_offset, c.phrase
+  FROM post_word_lists w, clean_phrases c WHERE list_has_all(w.pw, c.words)
+)"""
+
+NORMALIZED_KEYWORDS = "WITH " + _PHRASES.strip() + "\nSELECT phrase, words FROM clean_phrases"
+
+KEYWORD_MATCH_POSTS = _BASE + "," + _PHRASES + _MATCHES.format(source="posts") + """
+SELECT p.topic, p.record_partition, p.record_offset, p.post_id, list_sort(list(x.phrase)) AS matched
+FROM pairs x JOIN posts p USING (topic, record_partition, record_offset)
+GROUP BY p.topic, p.record_partition, p.record_offset, p.post_id
+"""
+
+KEYWORD_SENTIMENT_TOTALS = _BASE + "," + _PHRASES + _MATCHES.format(source="scored") + f""",
+tallied AS (
+  SELECT x.phrase, {_MOOD_T}
+  FROM pairs x JOIN scored s USING (topic, record_partition, record_offset) GROUP BY x.phrase
+)
+SELECT c.phrase, CAST(coalesce(t.total, 0) AS BIGINT) AS total, CAST(coalesce(t.negative, 0) AS BIGINT) AS negative,
+       CAST(coalesce(t.neutral, 0) AS BIGINT) AS neutral, CAST(coalesce(t.positive, 0) AS BIGINT) AS positive
+FROM clean_phrases c LEFT JOIN tallied t USING (phrase)
+"""
+
+READ_LANDED_POSTS = _BASE + """
+SELECT topic, record_partition, record_offset, value FROM nonnotice WHERE value IS NOT NULL
+"""
+
+WINDOW_SNAPSHOT_AS_OF = _BASE + """,
+win AS (SELECT * FROM scored WHERE event_time >= TIMESTAMP '2026-03-14 11:45:00'
+                               AND event_time < TIMESTAMP '2026-03-14 12:00:00'),
+boards AS (
+  SELECT 'hashtags' AS board, h.label, h.negative, h.neutral, h.positive FROM hashtags h
+    JOIN win USING (topic, record_partition, record_offset)
+  UNION ALL SELECT 'mentions', m.label, m.negative, m.neutral, m.positive FROM mentions m
+    JOIN win USING (topic, record_partition, record_offset)
+  UNION ALL SELECT 'authors', screen_name, negative, neutral, positive FROM win WHERE screen_name IS NOT NULL
+),
+tallied AS (SELECT board, label, """ + _MOOD_T + """ FROM boards GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY board ORDER BY total DESC, label) AS BIGINT) AS rank
+           FROM tallied)
+SELECT board, TIMESTAMP '2026-03-14 11:45:00' AS window_start, TIMESTAMP '2026-03-14 12:00:00' AS window_end,
+       rank, label, total, negative, neutral, positive FROM ranked WHERE rank <= 10
+UNION ALL
+SELECT 'totals', TIMESTAMP '2026-03-14 11:45:00', TIMESTAMP '2026-03-14 12:00:00', NULL, NULL,
+       CAST(count(*) AS BIGINT), CAST(coalesce(sum(negative), 0) AS BIGINT),
+       CAST(coalesce(sum(neutral), 0) AS BIGINT), CAST(coalesce(sum(positive), 0) AS BIGINT) FROM win
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -358,4 +555,20 @@ def all_sql() -> dict[str, str]:
         "valid_boxes": VALID_BOXES,
         "followed_author_posts": FOLLOWED_AUTHOR_POSTS,
         "late_arrival_report": LATE_ARRIVAL_REPORT,
+        "board_ranks": BOARD_RANKS,
+        "arrival_time_boards": ARRIVAL_TIME_BOARDS,
+        "trend_tally_backfill": TREND_TALLY_BACKFILL,
+        "six_second_panes": SIX_SECOND_PANES,
+        "sentiment_window_shares": SENTIMENT_WINDOW_SHARES,
+        "post_main_sentiment_utf16": POST_MAIN_SENTIMENT_UTF16,
+        "redelivery_dedup": REDELIVERY_DEDUP,
+        "deduplicated_sentiment_totals": DEDUPLICATED_SENTIMENT_TOTALS,
+        "verdict_minute_counts": VERDICT_MINUTE_COUNTS,
+        "posts_in_boxes": POSTS_IN_BOXES,
+        "box_sentiment_totals": BOX_SENTIMENT_TOTALS,
+        "normalized_keywords": NORMALIZED_KEYWORDS,
+        "keyword_match_posts": KEYWORD_MATCH_POSTS,
+        "keyword_sentiment_totals": KEYWORD_SENTIMENT_TOTALS,
+        "read_landed_posts": READ_LANDED_POSTS,
+        "window_snapshot_as_of": WINDOW_SNAPSHOT_AS_OF,
     }
