@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import space_tokens
-from postpulse.operators.records import RECORD_KEY
+from postpulse.functions.text import json_string_literal, space_tokens
+from postpulse.operators.records import RECORD_KEY, WRONG_LANGUAGE
 
 HASHTAG, MENTION = "#", "@"
 
@@ -54,3 +54,22 @@ def hashtag_occurrences(scored: DataFrame) -> DataFrame:
 
 def mention_occurrences(scored: DataFrame) -> DataFrame:
     return occurrences(scored, MENTION)
+
+
+def quoted_entities(records: DataFrame) -> DataFrame:
+    """Hashtags and mentions as the original quoted-field mode found them.
+
+    The original read text and author as rendered JSON string literals, so
+    splitting the rendered text on spaces misses a tag that opens the post,
+    leaves a quote on one that ends it and keeps escapes such as ``\\n``.
+    Input: inspected records; gate-passing JSON objects with a string text.
+    """
+    r = records.filter(F.col("is_object") & ~F.col("is_notice") & (F.col("verdict") != F.lit(WRONG_LANGUAGE))
+                       & F.col("text").isNotNull())
+    author = F.when(F.col("screen_name").isNotNull(), json_string_literal(F.col("screen_name")))
+    toks = r.select(*RECORD_KEY, author.alias("author"),
+                    F.explode(F.split(json_string_literal(F.col("text")), " ")).alias("token"))
+    kind = (F.when(F.col("token").startswith(HASHTAG), F.lit("hashtag"))
+            .when(F.col("token").startswith(MENTION), F.lit("mention")))
+    return (toks.filter((F.length("token") > 1) & kind.isNotNull())
+            .select(*RECORD_KEY, kind.alias("kind"), "token", "author"))

@@ -8,14 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import json_string_literal
 from postpulse.operators import approx as AP
 from postpulse.operators import model as M
 from postpulse.operators import results as RS
 from postpulse.operators import tallies as T
-from postpulse.operators.entities import HASHTAG, MENTION
+from postpulse.operators.entities import quoted_entities
 from postpulse.operators.filters import sample_decision
-from postpulse.operators.records import RECORD_KEY, WRONG_LANGUAGE
+from postpulse.operators.records import RECORD_KEY
 from postpulse.plans import base
 from postpulse.session import run_dir, shared_dir
 from postpulse.sources.queue import drop_notices
@@ -31,22 +30,8 @@ def read_landed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quoted_field_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtags and mentions of the original quoted-field mode, quote artifacts kept.
-
-    The original read text and author as rendered JSON literals; splitting a
-    rendered text on spaces misses a leading tag and leaves a quote on a
-    final one.
-    """
-    r = base.records(spark, data_dir)
-    r = r.filter(F.col("is_object") & ~F.col("is_notice") & (F.col("verdict") != F.lit(WRONG_LANGUAGE))
-                 & F.col("text").isNotNull())
-    rendered = json_string_literal(F.col("text"))
-    author = F.when(F.col("screen_name").isNotNull(), json_string_literal(F.col("screen_name")))
-    toks = r.select(*RECORD_KEY, author.alias("author"), F.explode(F.split(rendered, " ")).alias("token"))
-    kind = (F.when(F.col("token").startswith(HASHTAG), F.lit("hashtag"))
-            .when(F.col("token").startswith(MENTION), F.lit("mention")))
-    return (toks.filter((F.length("token") > 1) & kind.isNotNull())
-            .select(*RECORD_KEY, kind.alias("kind"), "token", "author"))
+    """Hashtags and mentions of the original quoted-field mode, quote artifacts kept."""
+    return quoted_entities(base.records(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFrame:
