@@ -46,6 +46,26 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder)
 
 
+def read_posts(spark: SparkSession, folder: str, streaming: bool = False,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON-lines post files, one raw record per line, notices dropped.
+
+    Lines are kept byte for byte (invalid JSON too, for the gate to judge);
+    ``arrival_time`` is the file's modification time. As a stream, each new
+    file is read once, tracked by the query's checkpoint.
+    """
+    if streaming:
+        reader = spark.readStream.option("lineSep", "\n")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        lines = reader.format("text").load(folder)
+    else:
+        lines = spark.read.option("lineSep", "\n").text(folder)
+    lines = lines.select("value", F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_modification_time").alias("arrival_time"))
+    return drop_notices(lines)
+
+
 def read_kafka(spark: SparkSession, brokers: str, topics: Iterable[str],
                starting_offsets: str = "earliest", min_partitions: int | None = None) -> DataFrame:
     """Kafka topics as a stream of feed records (value as a UTF-8 string).
