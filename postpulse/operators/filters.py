@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.records import RECORD_KEY
-from postpulse.operators.small import broadcast_if_small, fits
+from postpulse.operators.small import broadcast_if_small, fits, small_rows
 
 # Phrases up to this count are matched inside each row with no join.
 INLINE_PHRASE_LIMIT = 10_000
@@ -54,8 +54,8 @@ def keyword_matches(posts: DataFrame, phrases: DataFrame, limit: int | None = No
     """
     limit = INLINE_PHRASE_LIMIT if limit is None else limit
     with_text = posts.filter(F.col("text").isNotNull())
-    if fits(phrases, limit):
-        rows = phrases.select("phrase", "words").collect()
+    rows = small_rows(phrases.select("phrase", "words"), limit)
+    if rows is not None:
         matched = _matched_inline(post_words(F.col("text")), [(r["phrase"], list(r["words"])) for r in rows])
         return (with_text.withColumn("matched", matched)
                 .filter(F.size("matched") > 0))
@@ -82,8 +82,8 @@ def followed_ids(follows: DataFrame) -> DataFrame:
 def inline_ids(follows: DataFrame, limit: int | None = None) -> list[int] | None:
     """The followed ids when there are at most ``limit`` of them, else None."""
     limit = INLINE_ID_LIMIT if limit is None else limit
-    rows = followed_ids(follows).limit(limit + 1).collect()
-    return None if len(rows) > limit else [r["user_id"] for r in rows]
+    rows = small_rows(followed_ids(follows), limit)
+    return None if rows is None else [r["user_id"] for r in rows]
 
 
 def followed_posts(posts: DataFrame, follows: DataFrame) -> DataFrame:
@@ -122,10 +122,12 @@ _BOX = "struct<box_id:int,west:double,south:double,east:double,north:double>"
 def inline_boxes(boxes: DataFrame, limit: int | None = None) -> Column | None:
     """The valid boxes as a constant array when there are at most ``limit``, else None."""
     limit = INLINE_BOX_LIMIT if limit is None else limit
-    rows = (valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north")
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
+    rows = small_rows(valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north"), limit)
+    return None if rows is None else box_literal(rows)
+
+
+def box_literal(rows) -> Column:
+    """A constant array of box structs from fetched rows."""
     items = [F.struct(F.lit(r["box_id"]).cast("int").alias("box_id"),
                       *[F.lit(float(r[c])).alias(c) for c in ("west", "south", "east", "north")])
              for r in rows]
@@ -181,19 +183,18 @@ def subscription_match(posts: DataFrame, phrases: DataFrame, follows: DataFrame,
     rules at all every post matches with no kinds.
     """
     key_cols = RECORD_KEY
-    any_rule = (not fits(phrases, 0) or not fits(followed_ids(follows), 0)
-                or not fits(valid_boxes(boxes).filter("valid"), 0))
-    if not any_rule:
-        return posts.select(*key_cols, "post_id", F.array().cast("array<string>").alias("matched_by"))
-    small_phrases = fits(phrases, INLINE_PHRASE_LIMIT)
+    phrase_rows = small_rows(phrases.select("phrase", "words"), INLINE_PHRASE_LIMIT)
     ids = inline_ids(follows)
-    box_array = inline_boxes(boxes)
-    if small_phrases and ids is not None and box_array is not None:
-        rows = phrases.select("phrase", "words").collect()
-        kw = F.size(_matched_inline(post_words(F.col("text")), [(r["phrase"], list(r["words"])) for r in rows])) > 0
+    box_rows = small_rows(valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north"),
+                          INLINE_BOX_LIMIT)
+    if phrase_rows is not None and ids is not None and box_rows is not None:
+        if not phrase_rows and not ids and not box_rows:
+            return posts.select(*key_cols, "post_id", F.array().cast("array<string>").alias("matched_by"))
+        kw = F.size(_matched_inline(post_words(F.col("text")),
+                                    [(r["phrase"], list(r["words"])) for r in phrase_rows])) > 0
         kw = F.coalesce(kw & F.col("text").isNotNull(), F.lit(False))
         au = F.coalesce(F.col("user_id").isin(ids) if ids else F.lit(False), F.lit(False))
-        lo = F.coalesce(F.size(boxes_containing(box_array)) > 0, F.lit(False))
+        lo = F.coalesce(F.size(boxes_containing(box_literal(box_rows))) > 0, F.lit(False))
         kinds = F.filter(F.array(F.when(kw, F.lit("keyword")), F.when(au, F.lit("author")),
                                  F.when(lo, F.lit("location"))), lambda k: k.isNotNull())
         return (posts.select(*key_cols, "post_id", kinds.alias("matched_by"))

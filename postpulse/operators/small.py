@@ -17,3 +17,9 @@ def fits(df: DataFrame, limit: int) -> bool:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast only after its row count has been checked."""
     return F.broadcast(df) if fits(df, limit) else df
+
+
+def small_rows(df: DataFrame, limit: int) -> list | None:
+    """All rows of ``df`` when it has at most ``limit`` rows, else None (one bounded fetch)."""
+    rows = df.limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
