@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from postpulse.plans import analysis, delivery, subscription, trends
+from postpulse.plans import analysis, delivery, extras, subscription, trends
 from postpulse.plans.reference_sql import all_sql
 from tests.compare import diff, duck
 
 JOBS = {}
-for module in (analysis, trends, subscription, delivery):
+for module in (analysis, trends, subscription, delivery, extras):
     for name in all_sql():
         job = getattr(module, name, None)
         if job is not None and job.__module__ == module.__name__:
