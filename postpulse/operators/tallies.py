@@ -154,8 +154,16 @@ BOARD_COLUMNS = ["board", "window_start", "window_end", "rank", "label", *TALLY_
 def trend_boards(entries: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH,
                  slide: int = SLIDE) -> DataFrame:
     """Top-k rows of the three boards and one totals row (rank, label NULL) per window."""
-    tallies = sliding_tallies(entries, length, slide)
-    boards = top_k(tallies.filter(F.col("board") != TOTALS), k)
-    totals = (tallies.filter(F.col("board") == TOTALS)
-              .withColumn("rank", F.lit(None).cast("bigint")))
-    return boards.select(*BOARD_COLUMNS).unionByName(totals.select(*BOARD_COLUMNS))
+    return top_k_with_totals(sliding_tallies(entries, length, slide), k)
+
+
+def top_k_with_totals(tallies: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Top-k rows of the three boards plus the totals row (rank NULL) of each window.
+
+    The totals board has one row per window, so it passes the same top-k cut
+    at rank 1 and then has its rank cleared. One ranking over all four boards
+    keeps the tallies a single pass: filtering the boards and the totals
+    apart would let each filter reach the scan and compute the tallies twice.
+    """
+    top = top_k(tallies, k)
+    return top.withColumn("rank", F.when(F.col("board") != TOTALS, F.col("rank"))).select(*BOARD_COLUMNS)

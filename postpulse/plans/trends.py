@@ -183,7 +183,5 @@ def window_snapshot_as_of(spark: SparkSession, data_dir: str,
                             ["board", "label"])
                .withColumn("window_start", F.lit(window_start).cast("timestamp"))
                .withColumn("window_end", F.lit(window_end).cast("timestamp")))
-    boards = T.top_k(tallies.filter(F.col("board") != T.TOTALS), k).select(*T.BOARD_COLUMNS)
-    totals = tallies.filter(F.col("board") == T.TOTALS).withColumn("rank", F.lit(None).cast("bigint"))
-    both = boards.unionByName(totals.select(*T.BOARD_COLUMNS))
+    both = T.top_k_with_totals(tallies, k)
     return RS.snapshot_window(both, window_start, window_end).select(*T.BOARD_COLUMNS)

@@ -101,11 +101,9 @@ class TrendBoardWriter:
         tallies = T.windows_from_panes(merged, self.length, self.slide)
         tallies = tallies.withColumn("window_hour", F.floor(F.unix_seconds("window_start") / HOUR)) \
             .filter(F.col("window_hour").isin(hours))
-        boards = T.top_k(tallies.filter(F.col("board") != T.TOTALS), self.k).select(*T.BOARD_COLUMNS,
-                                                                                     "window_hour")
-        totals = (tallies.filter(F.col("board") == T.TOTALS).withColumn("rank", F.lit(None).cast("bigint"))
-                  .select(*T.BOARD_COLUMNS, "window_hour"))
-        _overwrite_partitions(boards.unionByName(totals), self.results_path, ["window_hour"])
+        boards = T.top_k_with_totals(tallies, self.k).withColumn(
+            "window_hour", F.floor(F.unix_seconds("window_start") / HOUR))
+        _overwrite_partitions(boards, self.results_path, ["window_hour"])
 
     def read_results(self, spark: SparkSession) -> DataFrame:
         if not _exists(spark, self.results_path):
