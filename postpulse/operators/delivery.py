@@ -35,15 +35,16 @@ def first_deliveries(scored: DataFrame) -> DataFrame:
     """Analysed posts counted once: the first delivery of each post id; NULL ids all kept.
 
     A grouped minimum over (arrival, key) keeps one candidate per post in the
-    partial aggregate, so redelivery never gathers in one task.
+    partial aggregate, so redelivery never gathers in one task. A row without
+    an id gets a key of its own (a row id unique within the run), so one pass
+    over the posts serves both kinds of rows.
     """
     cols = ["event_time", "negative", "neutral", "positive"]
-    with_id = scored.filter(F.col("post_id").isNotNull())
-    first = (with_id.groupBy("post_id")
-             .agg(F.min(F.struct(*_ORDER, *cols)).alias("f"))
-             .select("post_id", *[F.col(f"f.{c}").alias(c) for c in cols]))
-    no_id = scored.filter(F.col("post_id").isNull()).select("post_id", *cols)
-    return first.unionByName(no_id)
+    keyed = scored.select("post_id", *_ORDER, *cols,
+                          F.when(F.col("post_id").isNull(), F.monotonically_increasing_id()).alias("_row"))
+    return (keyed.groupBy("post_id", "_row")
+            .agg(F.min(F.struct(*_ORDER, *cols)).alias("f"))
+            .select("post_id", *[F.col(f"f.{c}").alias(c) for c in cols]))
 
 
 def late_arrival_report(scored: DataFrame) -> DataFrame:

@@ -197,15 +197,18 @@ def dashboard_latest_state(decoded: DataFrame) -> DataFrame:
 
 
 def snapshot_window(boards: DataFrame, window_start, window_end) -> DataFrame:
-    """Rows of one window, with a zero totals row when the window has no posts."""
+    """Rows of one window, with a zero totals row when the window has no posts.
+
+    A zero totals row is added and rows are summed per (board, rank, label):
+    board rows are unique there and pass unchanged, and the totals row (rank
+    and label NULL) absorbs the zero row. One aggregation, one read of
+    ``boards``.
+    """
     sel = boards.filter((F.col("window_start") == F.lit(window_start)))
     zero = boards.sparkSession.createDataFrame(
         [(TOTALS, window_start, window_end, None, None, 0, 0, 0, 0)],
         "board string, window_start timestamp, window_end timestamp, rank bigint, label string, "
         "total bigint, negative bigint, neutral bigint, positive bigint")
-    tot = (sel.filter(F.col("board") == TOTALS).unionByName(zero)
-           .groupBy("board", "window_start", "window_end")
-           .agg(F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("string").alias("label"),
-                *[F.sum(c).cast("bigint").alias(c) for c in ("total", "negative", "neutral", "positive")]))
-    return sel.filter(F.col("board") != TOTALS).unionByName(tot)
-
+    return (sel.unionByName(zero)
+            .groupBy("board", "window_start", "window_end", "rank", "label")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total", "negative", "neutral", "positive")]))

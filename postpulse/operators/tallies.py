@@ -102,10 +102,10 @@ def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
     start_s = F.unix_seconds("pane_start")
-    adds = panes.select("board", "label", (start_s - F.lit(length - slide)).alias("ws"), *TALLY_COLUMNS)
-    drops = panes.select("board", "label", (start_s + F.lit(slide)).alias("ws"),
-                         *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
-    changes = (adds.unionByName(drops)
+    # Both changes of a pane come out of one generator, so the panes are read once.
+    add = F.struct((start_s - F.lit(length - slide)).alias("ws"), *[F.col(c).alias(c) for c in TALLY_COLUMNS])
+    drop = F.struct((start_s + F.lit(slide)).alias("ws"), *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
+    changes = (panes.select("board", "label", F.inline(F.array(add, drop)))
                .repartition("board", "label")
                .groupBy("board", "label", "ws").agg(*tally_sums()))
     w = Window.partitionBy("board", "label").orderBy("ws")
