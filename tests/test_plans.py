@@ -1,10 +1,11 @@
-"""Plan shape: JVM-only expressions, pushed-down scans, map-side top-k."""
+"""Plan shape: JVM-only expressions, pushed-down scans, single reads, map-side top-k."""
 
 import os
+import re
 
 import pytest
 
-from postpulse.plans import analysis, trends
+from postpulse.plans import analysis, delivery, extras, trends
 
 
 def _plan(df) -> str:
@@ -26,3 +27,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_flagship_top_k_is_limited_before_shuffle(spark, data_root):
     plan = _plan(trends.top_hashtags(spark, os.path.join(data_root, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [trends.hashtag_window_counts, trends.board_ranks, trends.dashboard_push_messages,
+                                 trends.window_snapshot_as_of, delivery.deduplicated_sentiment_totals,
+                                 extras.sampled_sentiment_shares])
+def test_window_jobs_read_the_feed_once(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    assert len(re.findall(r"FileScan parquet [^\n]*feed\.parquet", plan)) == 1
