@@ -77,6 +77,16 @@ def sentiment_shares(totals: DataFrame) -> DataFrame:
                            for c in ("negative", "neutral", "positive")])
 
 
+def posts_per_minute(totals: DataFrame, length: int) -> DataFrame:
+    """Per window, the posting rate the dashboard's speed gauge shows.
+
+    The window's post total over its length in minutes, truncated to whole
+    posts per minute.
+    """
+    rate = F.floor(F.col("total").cast("double") * F.lit(60.0) / F.lit(float(length)))
+    return totals.select("window_start", "window_end", "total", rate.cast("bigint").alias("posts_per_minute"))
+
+
 def push_messages(boards: DataFrame) -> DataFrame:
     """Four messages per window that has posts: three boards and the counters.
 

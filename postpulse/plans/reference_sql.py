@@ -387,6 +387,9 @@ SELECT board, make_timestamp(CAST(floor(epoch(t) / 6) * 6 AS BIGINT) * 1000000)
 FROM src WHERE t IS NOT NULL GROUP BY ALL
 """
 
+# Window total over the window's 15 minutes, truncated.
+POSTS_PER_MINUTE = ("SELECT window_start, window_end, total, CAST(floor(total * 60.0 / 900.0) AS BIGINT) "
+                    "AS posts_per_minute FROM (" + SENTIMENT_WINDOW_TOTALS + ")")
 SENTIMENT_WINDOW_SHARES = """
 SELECT window_start, window_end, total,
   CASE WHEN total > 0 THEN CAST(trunc(CAST(negative AS DOUBLE) / total * 100) AS INTEGER) ELSE 0 END AS negative_pct,
@@ -560,6 +563,7 @@ def all_sql() -> dict[str, str]:
         "trend_tally_backfill": TREND_TALLY_BACKFILL,
         "six_second_panes": SIX_SECOND_PANES,
         "sentiment_window_shares": SENTIMENT_WINDOW_SHARES,
+        "posts_per_minute": POSTS_PER_MINUTE,
         "post_main_sentiment_utf16": POST_MAIN_SENTIMENT_UTF16,
         "redelivery_dedup": REDELIVERY_DEDUP,
         "deduplicated_sentiment_totals": DEDUPLICATED_SENTIMENT_TOTALS,

@@ -53,6 +53,12 @@ def sentiment_window_totals(spark: SparkSession, data_dir: str, length: int = T.
         "window_start", "window_end", *T.TALLY_COLUMNS)
 
 
+def posts_per_minute(spark: SparkSession, data_dir: str, length: int = T.WINDOW_LENGTH,
+                     slide: int = T.SLIDE) -> DataFrame:
+    """Per sliding window, analysed posts per minute (window total over its minutes)."""
+    return RS.posts_per_minute(sentiment_window_totals(spark, data_dir, length, slide), length)
+
+
 def sentiment_window_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding window, truncated sentiment percentages."""
     return RS.sentiment_shares(sentiment_window_totals(spark, data_dir))
