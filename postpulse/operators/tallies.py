@@ -148,6 +148,31 @@ def top_k(tallies: DataFrame, k: int = TOP_K, partition: list[str] | None = None
     return rank_boards(tallies, partition).filter(F.col("rank") <= k)
 
 
+def with_earlier_total(tallies: DataFrame, lag: int = WINDOW_LENGTH) -> DataFrame:
+    """Adds ``previous_total``: the label's total in the window starting ``lag`` seconds earlier.
+
+    A range frame of exactly -lag seconds over the window start, partitioned
+    by (board, label) like the running sums that produce the tallies, so no
+    further shuffle is needed. A label absent then has 0.
+    """
+    w = (Window.partitionBy("board", "label").orderBy(F.unix_seconds("window_start"))
+         .rangeBetween(-lag, -lag))
+    return tallies.withColumn("previous_total", F.coalesce(F.sum("total").over(w), F.lit(0)).cast("bigint"))
+
+
+def top_rising(tallies: DataFrame, k: int = TOP_K, lag: int = WINDOW_LENGTH) -> DataFrame:
+    """Per board and window, the k labels whose total grew most since ``lag`` seconds earlier.
+
+    Only labels that grew count; ties go to the larger total, then the label.
+    The cut to k rows per window happens before the shuffle, as in ``top_k``.
+    """
+    grown = (with_earlier_total(tallies, lag)
+             .withColumn("growth", F.col("total") - F.col("previous_total"))
+             .filter(F.col("growth") > 0))
+    w = Window.partitionBy("board", "window_start").orderBy(F.desc("growth"), F.desc("total"), F.asc("label"))
+    return grown.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
+
+
 BOARD_COLUMNS = ["board", "window_start", "window_end", "rank", "label", *TALLY_COLUMNS]
 
 

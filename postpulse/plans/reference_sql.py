@@ -387,6 +387,18 @@ SELECT board, make_timestamp(CAST(floor(epoch(t) / 6) * 6 AS BIGINT) * 1000000)
 FROM src WHERE t IS NOT NULL GROUP BY ALL
 """
 
+# Hashtag window counts against the same hashtag's count in the window 900 s earlier.
+RISING_HASHTAGS = """
+WITH counts AS (""" + HASHTAG_WINDOW_COUNTS + """),
+grown AS (
+  SELECT c.window_start, c.window_end, c.label, c.total, coalesce(p.total, 0) AS previous_total,
+         c.total - coalesce(p.total, 0) AS growth
+  FROM counts c LEFT JOIN counts p
+    ON p.label = c.label AND p.window_start = c.window_start - INTERVAL 900 SECOND)
+SELECT window_start, window_end, rank, label, total, previous_total, growth FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY growth DESC, total DESC, label) AS BIGINT)
+         AS rank FROM grown WHERE growth > 0) WHERE rank <= 10
+"""
 # Window total over the window's 15 minutes, truncated.
 POSTS_PER_MINUTE = ("SELECT window_start, window_end, total, CAST(floor(total * 60.0 / 900.0) AS BIGINT) "
                     "AS posts_per_minute FROM (" + SENTIMENT_WINDOW_TOTALS + ")")
@@ -564,6 +576,7 @@ def all_sql() -> dict[str, str]:
         "six_second_panes": SIX_SECOND_PANES,
         "sentiment_window_shares": SENTIMENT_WINDOW_SHARES,
         "posts_per_minute": POSTS_PER_MINUTE,
+        "rising_hashtags": RISING_HASHTAGS,
         "post_main_sentiment_utf16": POST_MAIN_SENTIMENT_UTF16,
         "redelivery_dedup": REDELIVERY_DEDUP,
         "deduplicated_sentiment_totals": DEDUPLICATED_SENTIMENT_TOTALS,

@@ -46,6 +46,13 @@ def author_window_counts(spark: SparkSession, data_dir: str, length: int = T.WIN
     return _window_counts(spark, data_dir, T.AUTHORS, length, slide).select(*WINDOW_COLUMNS)
 
 
+def rising_hashtags(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFrame:
+    """Per sliding window, the k hashtags whose count grew most against the window 15 minutes earlier."""
+    tallies = _window_counts(spark, data_dir, T.HASHTAGS, T.WINDOW_LENGTH, T.SLIDE)
+    return T.top_rising(tallies, k, T.WINDOW_LENGTH).select(
+        "window_start", "window_end", "rank", "label", "total", "previous_total", "growth")
+
+
 def sentiment_window_totals(spark: SparkSession, data_dir: str, length: int = T.WINDOW_LENGTH,
                             slide: int = T.SLIDE) -> DataFrame:
     """Per sliding window, analysed posts counted by sentiment."""
