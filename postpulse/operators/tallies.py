@@ -70,6 +70,33 @@ def board_entries(scored: DataFrame, boards=ALL_BOARDS, time_col: str = "event_t
                     "negative", "neutral", "positive"))
 
 
+AUTHOR_MENTIONS = "author_mentions"
+
+
+def author_mention_entries(scored: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """One (board, label) row per mention in a post whose author is known.
+
+    The label is the author and the mention joined by a space. A mention is a
+    space token, so it never holds a space, and the pair splits back at the
+    last space (``pair_author`` and ``pair_mention``).
+    """
+    return (scored.filter(F.col("screen_name").isNotNull())
+            .select(F.col(time_col).alias("t"), "screen_name", "negative", "neutral", "positive",
+                    F.explode(entity_labels(F.col("text"), MENTION)).alias("m"))
+            .select(F.lit(AUTHOR_MENTIONS).alias("board"), F.concat_ws(" ", "screen_name", "m").alias("label"),
+                    "t", "negative", "neutral", "positive"))
+
+
+def pair_author(label: Column) -> Column:
+    """The author part of an author-mention label (before the last space)."""
+    return F.regexp_extract(label, r"^(.*) ", 1)
+
+
+def pair_mention(label: Column) -> Column:
+    """The mention part of an author-mention label (after the last space)."""
+    return F.substring_index(label, " ", -1)
+
+
 def pane_start(t: Column, slide: int = SLIDE) -> Column:
     """Start of the epoch-aligned tumbling pane of ``slide`` seconds holding ``t``."""
     step = slide * 1_000_000

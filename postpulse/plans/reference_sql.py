@@ -399,6 +399,12 @@ SELECT window_start, window_end, rank, label, total, previous_total, growth FROM
   SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY growth DESC, total DESC, label) AS BIGINT)
          AS rank FROM grown WHERE growth > 0) WHERE rank <= 10
 """
+# Top ten (author, mention) pairs per window; the pair label is author, a space, the mention.
+AUTHOR_MENTION_PAIRS = (
+    "SELECT window_start, window_end, rank, regexp_extract(label, '^(.*) ', 1) AS author, "
+    "regexp_extract(label, ' ([^ ]*)$', 1) AS mention, total, negative, neutral, positive FROM ("
+    + _top("SELECT screen_name || ' ' || label AS label, event_time, negative, neutral, positive "
+           "FROM mentions WHERE screen_name IS NOT NULL") + ")")
 # Window total over the window's 15 minutes, truncated.
 POSTS_PER_MINUTE = ("SELECT window_start, window_end, total, CAST(floor(total * 60.0 / 900.0) AS BIGINT) "
                     "AS posts_per_minute FROM (" + SENTIMENT_WINDOW_TOTALS + ")")
@@ -577,6 +583,7 @@ def all_sql() -> dict[str, str]:
         "sentiment_window_shares": SENTIMENT_WINDOW_SHARES,
         "posts_per_minute": POSTS_PER_MINUTE,
         "rising_hashtags": RISING_HASHTAGS,
+        "author_mention_pairs": AUTHOR_MENTION_PAIRS,
         "post_main_sentiment_utf16": POST_MAIN_SENTIMENT_UTF16,
         "redelivery_dedup": REDELIVERY_DEDUP,
         "deduplicated_sentiment_totals": DEDUPLICATED_SENTIMENT_TOTALS,

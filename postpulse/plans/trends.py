@@ -53,6 +53,17 @@ def rising_hashtags(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> Dat
         "window_start", "window_end", "rank", "label", "total", "previous_total", "growth")
 
 
+def author_mention_pairs(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFrame:
+    """Per sliding window, the k (author, mentioned user) pairs seen most, with their sentiment split.
+
+    Ties go to the pair label (author, a space, the mention) by code point.
+    """
+    entries = T.author_mention_entries(base.scored(spark, data_dir))
+    top = T.top_k(T.sliding_tallies(entries), k)
+    return top.select("window_start", "window_end", "rank", T.pair_author(F.col("label")).alias("author"),
+                      T.pair_mention(F.col("label")).alias("mention"), *T.TALLY_COLUMNS)
+
+
 def sentiment_window_totals(spark: SparkSession, data_dir: str, length: int = T.WINDOW_LENGTH,
                             slide: int = T.SLIDE) -> DataFrame:
     """Per sliding window, analysed posts counted by sentiment."""

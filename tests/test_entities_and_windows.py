@@ -101,3 +101,11 @@ def test_top_k_ties_and_limit(spark):
     assert [r["label"] for r in top[:4]] == ["#c", "#a", "#b", "#z00"]
     assert len(top) == 10 and [r["rank"] for r in top] == list(range(1, 11))
     assert "WindowGroupLimit" in T.top_k(tallies, 10)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_author_mention_pair_splits_at_last_space(spark):
+    # Made-up names; the second author holds a space, which no mention does.
+    rows = [("alice", "@bob"), ("big cat", "@x_1"), ("", "@y")]
+    df = spark.createDataFrame(rows, "a string, m string").select(F.concat_ws(" ", "a", "m").alias("label"))
+    got = [tuple(r) for r in df.select(T.pair_author(F.col("label")), T.pair_mention(F.col("label"))).collect()]
+    assert got == rows
