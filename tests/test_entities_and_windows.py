@@ -109,3 +109,20 @@ def test_author_mention_pair_splits_at_last_space(spark):
     df = spark.createDataFrame(rows, "a string, m string").select(F.concat_ws(" ", "a", "m").alias("label"))
     got = [tuple(r) for r in df.select(T.pair_author(F.col("label")), T.pair_mention(F.col("label"))).collect()]
     assert got == rows
+
+
+def test_top_rising_compares_with_the_window_one_length_earlier(spark):
+    w0 = T0
+    w1 = T0 + dt.timedelta(seconds=900)
+    rows = [("hashtags", w0, "#a", 5), ("hashtags", w1, "#a", 7),   # grew by 2
+            ("hashtags", w0, "#b", 9), ("hashtags", w1, "#b", 3),   # shrank: left out
+            ("hashtags", w1, "#c", 2),                              # new: grew by 2, smaller total
+            ("hashtags", w1, "#d", 4),                              # new: grew by 4
+            ("hashtags", w0 + dt.timedelta(seconds=6), "#e", 1)]    # no window 900 s before it
+    tallies = (spark.createDataFrame(rows, "board string, window_start timestamp, label string, total bigint")
+               .withColumn("window_end", F.col("window_start") + F.make_dt_interval(secs=F.lit(900))))
+    got = {(r["window_start"], r["rank"], r["label"], r["previous_total"], r["growth"])
+           for r in T.top_rising(tallies, k=2).collect()}
+    assert got == {(w0, 1, "#b", 0, 9), (w0, 2, "#a", 0, 5),
+                   (w1, 1, "#d", 0, 4), (w1, 2, "#a", 5, 2),
+                   (w0 + dt.timedelta(seconds=6), 1, "#e", 0, 1)}
