@@ -31,7 +31,8 @@ def test_flagship_top_k_is_limited_before_shuffle(spark, data_root):
 
 @pytest.mark.parametrize("job", [trends.hashtag_window_counts, trends.board_ranks, trends.dashboard_push_messages,
                                  trends.window_snapshot_as_of, delivery.deduplicated_sentiment_totals,
-                                 extras.sampled_sentiment_shares])
+                                 extras.sampled_sentiment_shares, extras.approx_top_hashtags,
+                                 trends.rising_hashtags, trends.author_mention_pairs])
 def test_window_jobs_read_the_feed_once(spark, data_root, job):
     plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
     assert len(re.findall(r"FileScan parquet [^\n]*feed\.parquet", plan)) == 1
