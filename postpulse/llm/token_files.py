@@ -100,7 +100,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, key: st
             if writer is None:
                 store, path = opened(folder)
                 store.create_dir(path, recursive=True)
-                encode, writer = encoder(tokenizer).encode, FrameWriter(store.open_output_stream(f"{path}/{name}"))
+                encode, writer = encoder(tokenizer).encode, FrameWriter(
+                    store.open_output_stream(f"{path}/{name}", compression=None))
             rows = []
             for words in batch.column(1):
                 ids = encode(words.as_py())

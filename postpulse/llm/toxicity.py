@@ -171,15 +171,18 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
                  toxic: str = "toxic") -> ToxicityModel:
     """Learn from all ``documents`` that ``labels`` marks with 0 or 1; rows with other labels or null keys are passed over.
 
-    The driver holds one table of fixed size. Without labels of both classes,
+    What a difference of the log-likelihoods means is learned on one half of
+    the marked texts from counts of the other half, as a model flatters texts
+    that it has counted. The driver holds tables of fixed size. Without labels of both classes,
     every text gets the class there is, or 0.
     """
     marked = labels.filter(F.col(toxic).isin(0, 1)).groupBy(key).agg(F.max(toxic).alias("is_toxic"))
     training = documents.select(key, text).join(marked, key)
-    raw = ToxicityModel(log_ratios(count_expressions(training, text, "is_toxic")), 1.0, 0.0)
-    scored = documents.select(key, raw.difference(text).alias("value")).join(marked, key)
+    first_half = F.pmod(F.xxhash64(key), F.lit(2)) == 0
+    half = ToxicityModel(log_ratios(count_expressions(training.filter(first_half), text, "is_toxic")), 1.0, 0.0)
+    scored = training.filter(~first_half).select("is_toxic", half.difference(text).alias("value"))
     steps = scored.groupBy(F.round("value", 3).alias("value")).agg(
         F.sum("is_toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toPandas()
     slope, middle = fit_logistic(steps["value"].to_numpy(), steps["toxic"].to_numpy(),
                                  (steps["all"] - steps["toxic"]).to_numpy())
-    return raw._replace(slope=slope, middle=middle)
+    return ToxicityModel(log_ratios(count_expressions(training, text, "is_toxic")), slope, middle)
