@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.DOTALL)
+CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is no markup.
@@ -119,7 +120,7 @@ def parse(page: str) -> Block:
             inner = Block(tag, now, now.left_out or is_around(tag, m[3], now))
             now.parts.append(inner)
             now = inner
-    add(page[at:] if not re.match(r"<[a-zA-Z/!]", page[at:]) else "")
+    add(CUT_OFF_TAG.sub("", page[at:]))
     return root
 
 

@@ -11,6 +11,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2.0
 SEEDS = 64
+ADDED = ("source_size", "target", "copies")
 
 
 def words(text: str) -> Column:
@@ -42,38 +43,36 @@ def mixed(documents: DataFrame, key: str = "doc_id", source: str = "source", siz
     source uses the one whose draw comes nearest its target, so runs agree and
     small sources come near it too. Rows of size 0 are taken like the others.
 
-    The driver holds one row per source. ``documents`` is read three times.
+    Columns that have the names of the new ones are replaced. The driver holds
+    one row per source. ``documents`` is read three times.
     """
-    per_source = documents.groupBy(F.col(source).alias("of"))
-    found = per_source.agg(F.sum(size).alias("size")).collect()
+    rows = documents.select(F.struct(*(documents[c] for c in documents.columns if c not in ADDED)).alias("row"),
+                            F.col(key).alias("key"), F.col(source).alias("of"), F.col(size).alias("size"))
+    found = rows.groupBy("of").agg(F.sum("size").alias("size")).collect()
     found.sort(key=lambda r: (r["of"] is None, r["of"] or ""))
     sizes = [r["size"] or 0 for r in found]
-    by_turn = [weights[i % len(weights)] for i in range(len(sizes))]
-    goals = targets(sizes, by_turn, share * sum(sizes), most)
-    schema = f"of {documents.schema[source].dataType.simpleString()}, source_size long, target double, rate double"
+    goals = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
     rates = [(r["of"], n, goal, goal / n if n else 0.0) for r, n, goal in zip(found, sizes, goals)]
-    spark = documents.sparkSession
+    schema = f"source {documents.schema[source].dataType.simpleString()}, source_size long, target double, rate double"
 
-    def with_rates(rows: list[tuple], schema: str) -> DataFrame:
-        named = spark.createDataFrame(rows, schema)
-        return documents.join(F.broadcast(named), F.col(source).eqNullSafe(F.col("of")))
+    def with_rates(sources: list[tuple], schema: str) -> DataFrame:
+        named = documents.sparkSession.createDataFrame(sources, schema)
+        return rows.join(F.broadcast(named), F.col("of").eqNullSafe(F.col("source")))
 
-    def drawn(seed: Column | int) -> Column:
+    def drawn(seed: Column) -> Column:
         """A number from 0 up to 1 by key and seed."""
-        return F.pmod(F.xxhash64(key, F.lit(seed) if isinstance(seed, int) else seed), F.lit(1 << 30)) / float(1 << 30)
+        return F.pmod(F.xxhash64("key", seed), F.lit(1 << 30)) / float(1 << 30)
 
     fraction = F.col("rate") - F.floor("rate")
-    extra = [F.sum(F.when(drawn(seed) < fraction, F.col(size)).otherwise(0)).alias(f"s{seed}") for seed in range(SEEDS)]
+    extra = [F.sum(F.when(drawn(F.lit(seed)) < fraction, F.col("size")).otherwise(0)).alias(f"{seed}") for seed in range(SEEDS)]
     draws = {r["of"]: r for r in with_rates(rates, schema).groupBy("of").agg(*extra).collect()}
 
-    def best(row: tuple) -> int:
-        of, n, goal, rate = row
-        return min(range(SEEDS), key=lambda seed: abs(int(rate) * n + draws[of][f"s{seed}"] - goal))
+    def best(of: str | None, size: int, target: float, rate: float) -> int:
+        return min(range(SEEDS), key=lambda seed: abs(int(rate) * size + draws[of][f"{seed}"] - target))
 
-    seeded = [(*row, best(row)) for row in rates]
+    seeded = with_rates([(*row, best(*row)) for row in rates], schema + ", seed int")
     taken = F.floor("rate") + F.when(drawn(F.col("seed")) < fraction, 1).otherwise(0)
-    return (with_rates(seeded, schema + ", seed int").withColumn("copies", taken.cast("int"))
-            .select(*(documents[c] for c in documents.columns), "source_size", "target", "copies"))
+    return seeded.select("row.*", "source_size", "target", taken.cast("int").alias("copies"))
 
 
 def repeated(documents: DataFrame) -> DataFrame:
