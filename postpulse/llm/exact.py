@@ -29,7 +29,8 @@ def exact_groups(rows: DataFrame, key: str, text: str) -> DataFrame:
     Rows with equal ``text`` form a group; the one with the smallest key is
     kept, and only one row if that key is repeated. Nulls equal nulls. Null keys
     come after all others. Counts are summed before they are shuffled, so a
-    text that fills a third of the table is no hot spot.
+    text that fills a third of the table is no hot spot. The texts are shuffled
+    once at any size, by a merge join whose large partitions Spark can split.
     """
     others = [c for c in rows.columns if c != text]
     left = rows.select(F.struct(*others).alias("row"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
@@ -39,7 +40,7 @@ def exact_groups(rows: DataFrame, key: str, text: str) -> DataFrame:
         groups = split.groupBy("size", "head").agg(F.count("*").alias("rows"), F.min(f"row.{key}").alias("least"))
         shared = written(groups.filter("rows > 1"), "exact-groups")
         ended = F.col("rows").isNull() | (F.col("size") <= width)
-        joined = split.join(shared, ["size", "head"], "left").withColumn("ended", ended)
+        joined = split.hint("merge").join(shared, ["size", "head"], "left").withColumn("ended", ended)
         step = written(joined.select("row", "rows", "least", "ended", F.when(~F.col("ended"), F.col("text")).alias("text"),
                                      F.when(F.col("rows") > 1, F.struct("size", "head")).alias("group")), "exact-rows")
         parts.append(step.filter("ended"))
