@@ -17,9 +17,12 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 
 WORD_START = re.compile(r"(?<=\S)(?= )")
+#: Latin letters, then marks: two pieces for the pre-tokenizer.
+MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]+)")
+LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def default_tokenizer() -> str:
@@ -39,30 +42,39 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Packed ids by word, found on first use; ``lead`` precedes every word."""
+    """Packed ids by word, found on first use; ``lead`` precedes every word.
+
+    When full, the table starts anew and takes words back from the old one as they recur.
+    """
 
     def __init__(self, tokenizer: Tokenizer, lead: str):
         self.lead = lead
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ids = tokenizer.model.tokenize
         self.alphabet = byte_alphabet()
+        self.before: dict[str, bytes | None] = {}
 
     def __missing__(self, word: str) -> bytes | None:
-        if self.lead and (not word or word[-1].isspace()):
+        if word in self.before:
+            packed = self.before[word]
+        elif self.lead and (not word or word[-1].isspace()):
             packed = None  # white space before the next space: the cut there would be wrong
+        elif LATIN_WORD.fullmatch(word):
+            packed = self.packed([(self.lead + word).encode().decode("latin-1").translate(self.alphabet)])
+        elif marked := MARKED_WORD.fullmatch(word):
+            packed = self[marked[1]] + self.packed([marked[2]])
         else:
-            text = self.lead + word
-            if word.isalpha() and word < "ɐ" and max(word) < "ɐ":  # Latin letters only: one piece
-                pieces = [text.encode().decode("latin-1").translate(self.alphabet)]
-            else:
-                pieces = [piece for piece, _ in self.pieces(text)]
-            ids = [token.id for piece in pieces for token in self.ids(piece)]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
+            packed = self.packed([piece for piece, _ in self.pieces(self.lead + word)])
         if len(self) >= KEPT_WORDS:
+            self.before = dict(self)
             self.clear()
         self[word] = packed
         return packed
 
+    def packed(self, pieces: list[str]) -> bytes:
+        ids = [token.id for piece in pieces for token in self.ids(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
 
 class Encoder:
     """Encodes texts with a byte-level BPE file; strings of special tokens are ordinary text."""
