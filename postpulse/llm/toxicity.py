@@ -1,9 +1,10 @@
 """Toxicity of texts by two Kneser-Ney character models, one of toxic and one of ordinary texts.
 
 Both models predict a letter from the three before it. Where a class has seen
-little, its probability leans on counts that both classes share, so rare words
-say little and only letters that toxic texts favour raise the score. The score
-is the difference of the two log-likelihoods per letter.
+little, its probability leans on counts that both share and that come from the
+whole corpus, so rare words say little and only letters that toxic texts favour
+raise the score. The score is the difference of the two log-likelihoods per
+letter.
 """
 
 from __future__ import annotations
@@ -18,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.tables import written
+
 ORDER = 4
 DISCOUNT = 0.75
 LETTER_BITS = 10
 SLOTS = 1 << 20  # of the table that is sent to every task
-BATCH_LETTERS = 4_000_000
+BLOCK_LETTERS = 1_000_000
+MOST_LABELS = 100_000  # texts that the classes are learned from; their keys are sent to every task
+#: Kinds of texts: half of the labelled ones to count for the scale, the other half, and all others.
+ORDINARY, TOXIC, ORDINARY_SCALED, TOXIC_SCALED, UNLABELLED = range(5)
 
 
 @lru_cache(maxsize=1)
@@ -40,13 +46,13 @@ def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     gap = " " * (ORDER - 1)
     joined = [gap + (t or "").lower() for t in texts]
-    points = np.frombuffer("".join([*joined, " "]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.frombuffer("".join([*joined, gap]).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = letters()[points]
     begins = np.cumsum([0, *map(len, joined)])
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
     for k in range(ORDER - 1):
-        keep[begins[:-1] + k] = True
+        keep[begins + k] = True
     codes = codes[keep]
     runs = np.zeros(max(0, len(codes) - ORDER + 1), np.int64)
     for k in range(ORDER):
@@ -58,7 +64,7 @@ def blocks(texts: pd.Series | list) -> Iterator[list]:
     """The texts in blocks of bounded length, or one long text alone."""
     block, size = [], 0
     for text in texts:
-        if block and size + len(text or "") > BATCH_LETTERS:
+        if block and size + len(text or "") > BLOCK_LETTERS:
             yield block
             block, size = [], 0
         block.append(text)
@@ -67,20 +73,20 @@ def blocks(texts: pd.Series | list) -> Iterator[list]:
         yield block
 
 
-def count_expressions(training: DataFrame, text: str, toxic: str) -> pd.DataFrame:
-    """(run, ordinary, toxic): how often each run of letters occurs in either class."""
+def count_expressions(texts: DataFrame) -> DataFrame:
+    """(run, uses) of (text, kind) rows; ``uses`` holds how often the run occurs in texts of each kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.to_pandas()
-            for is_toxic, group in frame.groupby(frame.columns[1]):
-                for block in blocks(group.iloc[:, 0]):
-                    runs, n = np.unique(expressions(block)[0], return_counts=True)
-                    none = np.zeros(len(n), np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(none if is_toxic else n),
-                                                      pa.array(n if is_toxic else none)], ["run", "ordinary", "toxic"])
+            for kind, group in batch.to_pandas().groupby("kind"):
+                for block in blocks(group["text"]):
+                    found = pa.array(expressions(block)[0]).value_counts()
+                    yield pa.RecordBatch.from_arrays(
+                        [found.field("values"), pa.array(np.full(len(found), kind, np.int32)), found.field("counts")],
+                        ["run", "kind", "uses"])
 
-    counted = training.select(text, F.col(toxic).cast("int")).mapInArrow(count, "run long, ordinary long, toxic long")
-    return counted.groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    counted = texts.select("text", "kind").mapInArrow(count, "run long, kind int, uses long")
+    return counted.groupBy("run").agg(F.array(*(
+        F.sum(F.when(F.col("kind") == kind, F.col("uses")).otherwise(0)) for kind in range(5))).alias("uses"))
 
 
 def slot(runs: np.ndarray) -> np.ndarray:
@@ -88,15 +94,18 @@ def slot(runs: np.ndarray) -> np.ndarray:
     return ((runs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
 
 
-def log_ratios(counts: DataFrame) -> np.ndarray:
+def log_ratios(counts: DataFrame, ordinary: list[int], toxic: list[int]) -> np.ndarray:
     """For each slot, log P(toxic model) - log P(ordinary model) of the letter that ends the run.
 
     P(letter | context) = (max(n - D, 0) + D * kinds * shared) / all, where n
     and all count the class's uses after the context, kinds its different
-    letters there, and ``shared`` is the part of all different runs, in either
-    class, that end in this letter after the context without its first letter.
+    letters there, and ``shared`` is the part of all different runs, in any
+    text, that end in this letter after the context without its first letter.
+    ``ordinary`` and ``toxic`` are the kinds of texts that make up the classes.
     Runs that share a slot add their evidence by use.
     """
+    of = lambda kinds: sum(F.element_at("uses", k + 1) for k in kinds)
+    counts = counts.select("run", of(ordinary).alias("ordinary"), of(toxic).alias("toxic"))
     context = F.shiftright("run", LETTER_BITS)
     ending = F.col("run").bitwiseAND((1 << LETTER_BITS * (ORDER - 1)) - 1)
     runs = counts.withColumns({"context": context, "ending": ending})
@@ -116,7 +125,7 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     def place(runs: pd.Series) -> pd.Series:
         return pd.Series(slot(runs.to_numpy()))
 
-    uses = F.col("ordinary") + F.col("toxic")
+    uses = F.col("ordinary") + F.col("toxic") + 1e-9
     ratio = F.log(probability("toxic") / probability("ordinary"))
     found = (runs.join(after, "context").join(shared, "ending").groupBy(place("run").alias("slot"))
              .agg((F.sum(ratio * uses) / F.sum(uses)).alias("ratio")).toArrow())
@@ -131,7 +140,7 @@ class ToxicityModel(NamedTuple):
     middle: float
 
     def difference(self, text: str) -> Column:
-        """The difference of the log-likelihoods per letter; 0 for texts without letters."""
+        """The difference of the log-likelihoods per letter; minus infinity for texts without letters."""
         ratios = self.ratios
 
         @F.pandas_udf("double")
@@ -141,13 +150,14 @@ class ToxicityModel(NamedTuple):
                 runs, begins = expressions(block)
                 values = np.r_[ratios[slot(runs)].astype(np.float64), 0.0]
                 ends = np.r_[begins[1:], len(runs)]
-                found.append(np.add.reduceat(values, begins) / np.maximum(ends - begins, 1))
+                mean = np.add.reduceat(values, begins) / np.maximum(ends - begins, 1)
+                found.append(np.where(ends - begins >= ORDER, mean, -np.inf))
             return pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
         return score(text)
 
     def score(self, text: str) -> Column:
-        """From 0 to 1; at least 0.5 if the text is likelier toxic than not."""
+        """From 0 to 1; at least 0.5 if the text is likelier toxic than not, 0 for texts without letters."""
         return 1 / (1 + F.exp(-self.slope * (self.difference(text) - self.middle)))
 
 
@@ -168,21 +178,28 @@ def fit_logistic(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) ->
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 toxic: str = "toxic") -> ToxicityModel:
-    """Learn from all ``documents`` that ``labels`` marks with 0 or 1; rows with other labels or null keys are passed over.
-
-    What a difference of the log-likelihoods means is learned on one half of
-    the marked texts from counts of the other half, as a model flatters texts
-    that it has counted. The driver holds tables of fixed size. Without labels of both classes,
-    every text gets the class there is, or 0.
+                 toxic: str = "toxic", most_labels: int = MOST_LABELS) -> ToxicityModel:
+    """Learn the classes from documents that ``labels`` marks with 0 or 1, the shared counts from all.
+
+    Rows with other labels or null keys are passed over. Of more than
+    ``most_labels`` labels, those with the smallest hashes of their keys are
+    used. What a difference of the log-likelihoods means is learned on one half
+    of the labelled texts from counts of the other half, as a model flatters
+    texts that it has counted. The driver holds tables of fixed size. Without
+    labels of both classes, every text gets the class there is, or 0.
     """
-    marked = labels.filter(F.col(toxic).isin(0, 1)).groupBy(key).agg(F.max(toxic).alias("is_toxic"))
-    training = documents.select(key, text).join(marked, key)
-    first_half = F.pmod(F.xxhash64(key), F.lit(2)) == 0
-    half = ToxicityModel(log_ratios(count_expressions(training.filter(first_half), text, "is_toxic")), 1.0, 0.0)
-    scored = training.filter(~first_half).select("is_toxic", half.difference(text).alias("value"))
-    steps = scored.groupBy(F.round("value", 3).alias("value")).agg(
-        F.sum("is_toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toPandas()
+    marked = (labels.filter(F.col(toxic).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
+              .agg(F.max(toxic).alias("toxic")).orderBy(F.xxhash64("key"), "key").limit(most_labels))
+    half = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(2))
+    kinds = F.broadcast(written(marked.select("key", (F.col("toxic") + 2 * half).cast("int").alias("kind")), "toxicity-labels"))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    known = rows.join(kinds, "key", "left").withColumn("kind", F.coalesce("kind", F.lit(UNLABELLED)))
+    counts = written(count_expressions(known), "toxicity-counts")
+    first = ToxicityModel(log_ratios(counts, [ORDINARY], [TOXIC]), 1.0, 0.0)
+    scored = rows.join(kinds.filter(F.col("kind").isin(ORDINARY_SCALED, TOXIC_SCALED)), "key").select(
+        first.difference("text").alias("value"), (F.col("kind") == TOXIC_SCALED).cast("int").alias("toxic"))
+    steps = scored.filter(F.col("value") > float("-inf")).groupBy(F.round("value", 3).alias("value")).agg(
+        F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toPandas()
     slope, middle = fit_logistic(steps["value"].to_numpy(), steps["toxic"].to_numpy(),
                                  (steps["all"] - steps["toxic"]).to_numpy())
-    return ToxicityModel(log_ratios(count_expressions(training, text, "is_toxic")), slope, middle)
+    return ToxicityModel(log_ratios(counts, [ORDINARY, ORDINARY_SCALED], [TOXIC, TOXIC_SCALED]), slope, middle)
