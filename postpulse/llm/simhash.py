@@ -61,17 +61,17 @@ def remainder(words: np.ndarray) -> np.ndarray:
     """Of 23-bit words divided by the generator: 11 bits that are 0 for codewords."""
     words = words.copy()
     for bit in range(22, 10, -1):
-        words ^= np.where(words >> bit & 1, GENERATOR << (bit - 11), 0)
+        words ^= np.where(words >> bit & 1, np.int32(GENERATOR << (bit - 11)), np.int32(0))
     return words
 
 
 @lru_cache(maxsize=1)
 def nearest_codewords() -> np.ndarray:
     """The number (its 12 leading bits) of the codeword nearest to each 23-bit word."""
-    errors = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(23), n)])
-    error_of = np.zeros(2048, np.int64)
+    errors = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(23), n)], np.int32)
+    error_of = np.zeros(2048, np.int32)
     error_of[remainder(errors)] = errors
-    words = np.arange(1 << 23)
+    words = np.arange(1 << 23, dtype=np.int32)
     return ((words ^ error_of[remainder(words)]) >> 11).astype(np.int16)
 
 

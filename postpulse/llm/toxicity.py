@@ -9,7 +9,7 @@ letter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -35,7 +35,7 @@ ORDINARY, TOXIC, ORDINARY_SCALED, TOXIC_SCALED, UNLABELLED = range(5)
 def letters() -> np.ndarray:
     """A number from 1 to 1023 for each code point that is a letter, 0 for others."""
     codes = np.arange(0x110000)
-    return np.where([chr(c).isalpha() for c in codes], np.maximum(codes & 1023, 1), 0).astype(np.int64)
+    return np.where([chr(c).isalpha() for c in codes], np.maximum(codes & 1023, 1), 0).astype(np.int16)
 
 
 def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +47,7 @@ def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     gap = " " * (ORDER - 1)
     joined = [gap + (t or "").lower() for t in texts]
     points = np.frombuffer("".join([*joined, gap]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = letters()[points]
+    codes = letters()[points].astype(np.int64)
     begins = np.cumsum([0, *map(len, joined)])
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
@@ -60,7 +60,7 @@ def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.r_[0, np.cumsum(keep)][begins[:-1]]
 
 
-def blocks(texts: pd.Series | list) -> Iterator[list]:
+def blocks(texts: Iterable[str | None]) -> Iterator[list]:
     """The texts in blocks of bounded length, or one long text alone."""
     block, size = [], 0
     for text in texts:
@@ -77,8 +77,9 @@ def count_expressions(texts: DataFrame) -> DataFrame:
     """(run, uses) of (text, kind) rows; ``uses`` holds how often the run occurs in texts of each kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind, group in batch.to_pandas().groupby("kind"):
-                for block in blocks(group["text"]):
+            kinds = batch["kind"].to_numpy()
+            for kind in np.unique(kinds):
+                for block in blocks(t.as_py() for t in batch["text"].filter(pa.array(kinds == kind))):
                     found = pa.array(expressions(block)[0]).value_counts()
                     yield pa.RecordBatch.from_arrays(
                         [found.field("values"), pa.array(np.full(len(found), kind, np.int32)), found.field("counts")],
