@@ -32,11 +32,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
     and so gives one piece with the end id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
+        words_to_ids = encoder(tokenizer)
+        for batch in words_to_ids.small_batches(batches):
             rows, pieces, starts, ids = [], [], [], []
             for row, words in enumerate(batch.column(1)):
-                packed = encode(words.as_py())
+                packed = words_to_ids.encode(words.as_py())
                 total = len(packed) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity else [0, total]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

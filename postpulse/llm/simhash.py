@@ -71,8 +71,11 @@ def nearest_codewords() -> np.ndarray:
     errors = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(23), n)], np.int32)
     error_of = np.zeros(2048, np.int32)
     error_of[remainder(errors)] = errors
-    words = np.arange(1 << 23, dtype=np.int32)
-    return ((words ^ error_of[remainder(words)]) >> 11).astype(np.int16)
+    nearest = np.empty(1 << 23, np.int16)
+    for at in range(0, len(nearest), 1 << 16):
+        words = np.arange(at, at + (1 << 16), dtype=np.int32)
+        nearest[words] = (words ^ error_of[remainder(words)]) >> 11
+    return nearest
 
 
 def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,8 +100,8 @@ def golay_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch.column(0).to_numpy()
-        for at in range(0, len(prints), 5_000):
-            block = prints[at:at + 5_000]
+        for at in range(0, len(prints), 1_000):
+            block = prints[at:at + 1_000]
             rows, keys = golay_keys(block)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(block[rows])], ["bucket", "member"])
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from postpulse.llm.tables import written
-from postpulse.llm.tokens import encoder
+from postpulse.llm.tokens import BATCH_ROWS, encoder
 
 SKIPPED_FRAME = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
@@ -38,7 +38,7 @@ def checksum(ids: bytes) -> int:
 class FrameWriter:
     """Appends frames to an open file; ``close`` adds the seek table."""
 
-    def __init__(self, out, level: int = 3):
+    def __init__(self, out, level: int = 1):
         self.out = out
         self.compress = zstandard.ZstdCompressor(level=level).compress
         self.entries: list[tuple[int, int, int]] = []
@@ -96,15 +96,16 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, key: st
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name, writer, start = f"tokens-{part:06d}-{uuid4().hex}.zst", None, 0
-        for batch in batches:
+        words_to_ids = encoder(tokenizer)
+        for batch in words_to_ids.small_batches(batches):
             if writer is None:
                 store, path = opened(folder)
                 store.create_dir(path, recursive=True)
-                encode, writer = encoder(tokenizer).encode, FrameWriter(
+                writer = FrameWriter(
                     store.open_output_stream(f"{path}/{name}", compression=None))
             rows = []
             for words in batch.column(1):
-                ids = encode(words.as_py())
+                ids = words_to_ids.encode(words.as_py())
                 rows.append((writer.add(ids), start, len(ids) // 4))
                 start += len(ids) // 4
             numbers = np.array(rows, np.int64).reshape(-1, 3)
@@ -133,11 +134,12 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
         name, reader = None, None
         store, path = opened(folder)
         for batch in batches:
-            ids = []
-            for file, frame in zip(batch["file"].to_pylist(), batch["frame"].to_pylist()):
-                if file != name:
-                    name, reader = file, FrameReader(store.open_input_file(f"{path}/{file}"))
-                ids.append(reader.read(frame))
-            yield batch.append_column("ids", pa.array(ids, pa.binary()))
+            for part in (batch.slice(at, BATCH_ROWS) for at in range(0, batch.num_rows, BATCH_ROWS)):
+                ids = []
+                for file, frame in zip(part["file"].to_pylist(), part["frame"].to_pylist()):
+                    if file != name:
+                        name, reader = file, FrameReader(store.open_input_file(f"{path}/{file}"))
+                    ids.append(reader.read(frame))
+                yield part.append_column("ids", pa.array(ids, pa.binary()))
 
     return index.mapInArrow(read, StructType([*index.schema, StructField("ids", BinaryType())]))

@@ -11,13 +11,18 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
+KEPT_BETWEEN_TASKS = 50_000
+BATCH_ROWS = 500
 
 WORD_START = re.compile(r"(?<=\S)(?= )")
 #: Latin letters, then marks: two pieces for the pre-tokenizer.
@@ -52,6 +57,7 @@ class WordIds(dict):
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ids = tokenizer.model.tokenize
         self.alphabet = byte_alphabet()
+        self.shown_lead = lead.translate(self.alphabet)
         self.before: dict[str, bytes | None] = {}
 
     def __missing__(self, word: str) -> bytes | None:
@@ -59,8 +65,10 @@ class WordIds(dict):
             packed = self.before[word]
         elif self.lead and (not word or word[-1].isspace()):
             packed = None  # white space before the next space: the cut there would be wrong
+        elif word.isascii() and word.isalpha():
+            packed = self.packed([self.shown_lead + word])
         elif LATIN_WORD.fullmatch(word):
-            packed = self.packed([(self.lead + word).encode().decode("latin-1").translate(self.alphabet)])
+            packed = self.packed([self.shown_lead + word.encode().decode("latin-1").translate(self.alphabet)])
         elif marked := MARKED_WORD.fullmatch(word):
             packed = self[marked[1]] + self.packed([marked[2]])
         else:
@@ -71,6 +79,13 @@ class WordIds(dict):
         self[word] = packed
         return packed
 
+    def shrink(self) -> None:
+        """Keep the words met first, which are mostly common ones."""
+        first = dict(islice(self.items(), KEPT_BETWEEN_TASKS))
+        self.clear()
+        self.update(first)
+        self.before = {}
+
     def packed(self, pieces: list[str]) -> bytes:
         ids = [token.id for piece in pieces for token in self.ids(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -96,6 +111,14 @@ class Encoder:
             ids = b"".join(map(self.plain.__getitem__, WORD_START.split(text)))
         return ids + struct.pack("<I", END_ID)
 
+    def small_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of ``batches`` in batches whose ids take little memory; frees most words at the end."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                yield batch.slice(at, BATCH_ROWS)
+        self.after_space.shrink()
+        self.plain.shrink()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

@@ -26,6 +26,7 @@ DISCOUNT = 0.75
 LETTER_BITS = 10
 SLOTS = 1 << 20  # of the table that is sent to every task
 BLOCK_LETTERS = 1_000_000
+SCORED_LETTERS = 200_000
 MOST_LABELS = 100_000  # texts that the classes are learned from; their keys are sent to every task
 #: Kinds of texts: half of the labelled ones to count for the scale, the other half, and all others.
 ORDINARY, TOXIC, ORDINARY_SCALED, TOXIC_SCALED, UNLABELLED = range(5)
@@ -47,7 +48,7 @@ def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     gap = " " * (ORDER - 1)
     joined = [gap + (t or "").lower() for t in texts]
     points = np.frombuffer("".join([*joined, gap]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = letters()[points].astype(np.int64)
+    codes = letters()[points]
     begins = np.cumsum([0, *map(len, joined)])
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != 0) | (codes[:-1] != 0)
@@ -56,15 +57,16 @@ def expressions(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     codes = codes[keep]
     runs = np.zeros(max(0, len(codes) - ORDER + 1), np.int64)
     for k in range(ORDER):
-        runs = runs << LETTER_BITS | codes[k:k + len(runs)]
+        runs <<= LETTER_BITS
+        runs |= codes[k:k + len(runs)]
     return runs, np.r_[0, np.cumsum(keep)][begins[:-1]]
 
 
-def blocks(texts: Iterable[str | None]) -> Iterator[list]:
+def blocks(texts: Iterable[str | None], most: int) -> Iterator[list]:
     """The texts in blocks of bounded length, or one long text alone."""
     block, size = [], 0
     for text in texts:
-        if block and size + len(text or "") > BLOCK_LETTERS:
+        if block and size + len(text or "") > most:
             yield block
             block, size = [], 0
         block.append(text)
@@ -79,7 +81,7 @@ def count_expressions(texts: DataFrame) -> DataFrame:
         for batch in batches:
             kinds = batch["kind"].to_numpy()
             for kind in np.unique(kinds):
-                for block in blocks(t.as_py() for t in batch["text"].filter(pa.array(kinds == kind))):
+                for block in blocks((t.as_py() for t in batch["text"].filter(pa.array(kinds == kind))), BLOCK_LETTERS):
                     found = pa.array(expressions(block)[0]).value_counts()
                     yield pa.RecordBatch.from_arrays(
                         [found.field("values"), pa.array(np.full(len(found), kind, np.int32)), found.field("counts")],
@@ -147,7 +149,7 @@ class ToxicityModel(NamedTuple):
         @F.pandas_udf("double")
         def score(texts: pd.Series) -> pd.Series:
             found = []
-            for block in blocks(texts):
+            for block in blocks(texts, SCORED_LETTERS):
                 runs, begins = expressions(block)
                 values = np.r_[ratios[slot(runs)].astype(np.float64), 0.0]
                 ends = np.r_[begins[1:], len(runs)]
