@@ -13,4 +13,4 @@ def truncated_percent(part: Column, total: Column) -> Column:
     """
     ratio = part.cast("double") / total.cast("double") * F.lit(100.0)
     return F.when(total > 0, F.when(ratio >= 0, F.floor(ratio)).otherwise(F.ceil(ratio))) \
-        .otherwise(F.lit(0)).cast("int")
+        .otherwise(F.lit(0)).try_cast("int")

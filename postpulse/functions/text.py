@@ -36,7 +36,7 @@ def space_tokens(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Empty, or only spaces, tabs, newlines and carriage returns."""
-    return F.regexp_like(text, F.lit(r"^[ \t\n\r]*$"))
+    return F.regexp_like(text, F.lit(r"^[ \t\n\r]*\z"))
 
 
 def json_string_literal(s: Column) -> Column:

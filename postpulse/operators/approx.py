@@ -1,10 +1,9 @@
 """Approximate top labels per sliding window with bounded memory.
 
-Each pane keeps a Misra-Gries summary of its label counts: its ``capacity``
-most frequent labels, each reduced by the count of the next one. Such
-summaries add up (Agarwal et al., "Mergeable Summaries", PODS 2012): the
-sum of the pane summaries of a window undercounts each label by at most
-N / (capacity + 1), N being the window's occurrences, and holds at most
+Each pane keeps the counts of its ``capacity`` most frequent labels. A label
+left out of a pane occurs there at most n / (capacity + 1) times, n being the
+pane's occurrences. So a window's sums undercount each label by at most
+N / (capacity + 1), N being the window's occurrences, and hold at most
 150 x capacity labels however many distinct labels the window has.
 """
 
@@ -20,18 +19,10 @@ CAPACITY = 250
 
 
 def pane_summaries(panes: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Per (board, pane) the ``capacity`` largest labels, each less the next count.
-
-    Labels reduced to zero are kept, so a window never shows fewer labels
-    than it has, up to the capacity.
-    """
+    """Per (board, pane) the ``capacity`` largest labels with their counts."""
     w = Window.partitionBy("board", "pane_start").orderBy(F.desc("total"), F.asc("label"))
-    ranked = panes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= capacity + 1)
-    cut = F.max(F.when(F.col("_r") == capacity + 1, F.col("total"))).over(
-        Window.partitionBy("board", "pane_start"))
-    return (ranked.withColumn("_cut", F.coalesce(cut, F.lit(0)))
-            .filter(F.col("_r") <= capacity)
-            .select("board", "pane_start", "label", (F.col("total") - F.col("_cut")).alias("total"),
+    return (panes.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= capacity)
+            .select("board", "pane_start", "label", "total",
                     F.lit(0).cast("bigint").alias("negative"), F.lit(0).cast("bigint").alias("neutral"),
                     F.lit(0).cast("bigint").alias("positive")))
 

@@ -118,13 +118,13 @@ def text_quarantine(records: DataFrame) -> DataFrame:
 
 
 def require_analysable(records: DataFrame) -> DataFrame:
-    """Fails the job on the first unanalysable gate-passing record.
+    """Gate-passing records; the job fails on the first one that cannot be analysed.
 
-    The strict alternative to quarantine: a record with a reason raises an
-    error naming its key and reason when the plan runs.
+    The strict alternative to quarantine. The error names the record's key and
+    reason. It is raised by a filter, so it comes whichever columns are used.
     """
     r = quarantine_reason(records)
     message = F.concat_ws(" ", F.lit("unanalysable record"), F.col("topic"),
                           F.col("record_partition").cast("string"),
                           F.col("record_offset").cast("string"), F.col("reason"))
-    return r.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(message)))
+    return r.filter(F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))

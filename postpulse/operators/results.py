@@ -153,7 +153,7 @@ def decode_updates(updates: DataFrame) -> DataFrame:
                                       | (F.size("s_positive") != n_label))
     counts = F.concat(F.coalesce(F.col("s_total"), F.array().cast("array<string>")),
                       F.col("s_negative"), F.col("s_neutral"), F.col("s_positive"))
-    bad_number = F.exists(counts, lambda x: ~F.regexp_like(x, F.lit(r"^[0-9]+$")))
+    bad_number = F.exists(counts, lambda x: ~F.regexp_like(x, F.lit(r"^[0-9]+\z")))
     reason = (F.when(F.col(body).isNull(), F.lit("no_body"))
               .when(~has_form_field(body, FORM_FIELD), F.lit("no_json_field"))
               .when(~F.col("_obj"), F.lit("bad_json"))
@@ -181,14 +181,17 @@ def update_message_audit(decoded: DataFrame) -> DataFrame:
 
 
 def counter_message_shares(decoded: DataFrame) -> DataFrame:
-    """Percentages from each valid counter message holding exactly one integer per field."""
+    """Percentages from each valid counter message holding exactly one integer per field.
+
+    A total beyond 64 bits is NULL, as is a percentage beyond 32 bits.
+    """
     def one_int(c: str) -> Column:
-        return (F.size(c) == 1) & F.regexp_like(F.col(c)[0], F.lit(r"^[0-9]+$"))
+        return (F.size(c) == 1) & F.regexp_like(F.col(c)[0], F.lit(r"^[0-9]+\z"))
     c = decoded.filter(is_valid_message(decoded) & (F.col("route") == COUNTER_ROUTE)
                        & one_int("s_total") & one_int("s_negative") & one_int("s_neutral")
                        & one_int("s_positive"))
-    nums = {k: F.col(f"s_{k}")[0].cast("decimal(38,0)") for k in ("total", "negative", "neutral", "positive")}
-    return c.select("dashboard_id", "received_at", nums["total"].cast("bigint").alias("total"),
+    nums = {k: F.col(f"s_{k}")[0].try_cast("decimal(38,0)") for k in ("total", "negative", "neutral", "positive")}
+    return c.select("dashboard_id", "received_at", nums["total"].try_cast("bigint").alias("total"),
                     *[truncated_percent(nums[k], nums["total"]).alias(f"{k}_pct")
                       for k in ("negative", "neutral", "positive")])
 

@@ -29,6 +29,23 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return reader.parquet(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def stream_feed_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feed table at ``path`` as a stream, be it one file or a folder of part files.
+
+    A file stream watches a folder, so a single file is picked by name out of its own.
+    """
+    if is_folder(spark, path):
+        return read_feed_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    folder, name = path.rsplit("/", 1)
+    return read_feed_stream(spark, folder, name, max_files_per_trigger)
+
+
 def select_topics(records: DataFrame, topics: Iterable[str]) -> DataFrame:
     """Records of the listed topics (exact names); a list, not one name."""
     return records.filter(F.col("topic").isin(list(topics)))
@@ -107,10 +124,9 @@ def write_folder(records: DataFrame, folder: str, checkpoint: str, available_now
     return w.start(folder)
 
 
-def write_console(records: DataFrame, checkpoint: str | None = None, rows: int = 20,
-                  available_now: bool = False):
-    """Print a stream for people watching the job."""
-    w = records.writeStream.format("console").option("truncate", "false").option("numRows", str(rows))
+def write_console(records: DataFrame, checkpoint: str | None = None, available_now: bool = False):
+    """Print every row of a stream for people watching the job."""
+    w = records.writeStream.format("console").option("truncate", "false").option("numRows", str(2**31 - 1))
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     if available_now:
@@ -128,13 +144,15 @@ def http_form_post(url: str, body: str, timeout: float = 10.0) -> None:
 
 def push_results(messages: DataFrame, base_url: str,
                  transport: Callable[[str, str], None] = http_form_post) -> None:
-    """Send each message as form field JSON to ``base_url`` + route, from the executors.
+    """Send each route's newest message as form field JSON to ``base_url`` + route.
 
-    ``messages`` has ``route`` and ``payload``. Every window's messages are
-    whole snapshots, so sending one again after a restart is harmless.
+    ``messages`` has ``route``, ``window_end`` and ``payload``. A dashboard shows
+    the last message it received, and each is a whole snapshot, so only that of
+    the newest window is sent; sending it again after a restart is harmless.
     """
     base = base_url.rstrip("/") + "/"
-    bodies = messages.select(F.concat(F.lit(base), F.col("route")).alias("url"),
+    newest = messages.groupBy("route").agg(F.max_by("payload", "window_end").alias("payload"))
+    bodies = newest.select(F.concat(F.lit(base), F.col("route")).alias("url"),
                              F.concat(F.lit("JSON="), F.url_encode(F.col("payload"))).alias("body"))
 
     def send(rows):

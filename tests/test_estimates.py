@@ -35,6 +35,13 @@ def test_approx_top_hashtags_within_bounds(spark, data_root):
                 F.col("count").isNull() | (F.col("count") != F.col("want"))).count() == 0
 
 
+def test_approx_board_is_full_when_every_label_is_used_once(spark):
+    panes = spark.range(300).selectExpr("'hashtags' board", "timestamp'2026-03-14 09:00:00' pane_start",
+                                        "concat('#', id) label", "1L total", "0L negative", "1L neutral", "0L positive")
+    top = AP.approx_top_labels(panes)
+    assert {r["count"] for r in top.groupBy("window_start").count().collect()} == {10}
+
+
 def test_sampled_shares_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     est = extras.sampled_sentiment_shares(spark, d).alias("e")

@@ -75,3 +75,22 @@ def test_strict_mode_raises(spark):
     recs = R.inspect_records(feed(spark, ['{"lang":"en","text":" "}']))
     with pytest.raises(Exception):
         R.require_analysable(recs).collect()
+
+
+def test_strict_mode_raises_whichever_columns_are_used(spark):
+    import pytest
+    recs = R.inspect_records(feed(spark, ['{"id":1,"lang":"en","text":null}']))
+    with pytest.raises(Exception, match="unanalysable record"):
+        R.require_analysable(recs).select("post_id").collect()
+
+
+def test_only_plain_white_space_is_blank(spark):
+    from postpulse.functions.text import is_blank
+    texts = spark.createDataFrame([("", True), (" \t\r\n", True), ("\u2028", False), (" \u0085", False)], "t string, blank boolean")
+    assert texts.filter(is_blank(F.col("t")) != F.col("blank")).count() == 0
+
+
+def test_percentages_beyond_their_type_are_null(spark):
+    from postpulse.functions.shares import truncated_percent
+    rows = spark.createDataFrame([(29, 100, 28), (99999999999, 1, None), (1, 0, 0)], "part long, total long, percent int")
+    assert rows.filter(~truncated_percent(F.col("part"), F.col("total")).eqNullSafe(F.col("percent"))).count() == 0

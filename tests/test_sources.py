@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+from postpulse.plans import streams
 from postpulse.sources.queue import push_results, read_posts
 
 # Made-up landed lines: posts, a notice, a cut document and a blank line.
@@ -37,11 +38,13 @@ class FolderTransport:
             json.dump({"url": url, "body": body}, f)
 
 
-def test_push_results_sends_each_message(spark, tmp_path):
-    msgs = spark.createDataFrame([("update_tweet_counters", '{"total":"1","negative":"0","neutral":"1",'
+def test_push_results_sends_the_newest_message_of_each_route(spark, tmp_path):
+    msgs = spark.createDataFrame([("update_tweet_counters", 6, '{"total":"1","negative":"0","neutral":"1",'
                                    '"positive":"0"}'),
-                                  ("update_most_used_hashtags", '{"label":"#a,#b","negative":"1,0",'
-                                   '"neutral":"0,1","positive":"0,0"}')], "route string, payload string")
+                                  ("update_most_used_hashtags", 12, '{"label":"#a,#b","negative":"1,0",'
+                                   '"neutral":"0,1","positive":"0,0"}'),
+                                  ("update_most_used_hashtags", 6, '{"label":"#old"}')],
+                                 "route string, window_end int, payload string")
     push_results(msgs.repartition(2), "http://dashboard.invalid:5001", transport=FolderTransport(str(tmp_path)))
     sent = [json.load(open(f)) for f in glob.glob(str(tmp_path / "*.json"))]
     assert sorted(s["url"] for s in sent) == ["http://dashboard.invalid:5001/update_most_used_hashtags",
@@ -49,3 +52,13 @@ def test_push_results_sends_each_message(spark, tmp_path):
     bodies = {s["url"].rsplit("/", 1)[1]: s["body"] for s in sent}
     from urllib.parse import parse_qs
     assert json.loads(parse_qs(bodies["update_most_used_hashtags"])["JSON"][0])["label"] == "#a,#b"
+
+
+def test_streams_read_a_feed_in_one_file_or_in_parts_alike(spark, data_root, tmp_path):
+    whole = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(f"{whole}/feed.parquet").repartition(3).write.parquet(str(tmp_path / "feed.parquet"))
+    spark.read.parquet(f"{whole}/lexicon.parquet").write.parquet(str(tmp_path / "lexicon.parquet"))
+    for job in (streams.read_queue_topics, streams.publish_accepted_posts, streams.stream_scored_posts,
+                streams.live_trend_boards):
+        parts, one = job(spark, str(tmp_path)), job(spark, whole)
+        assert one.count() > 0 and parts.exceptAll(one).isEmpty() and one.exceptAll(parts).isEmpty(), job.__name__
