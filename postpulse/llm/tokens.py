@@ -118,6 +118,7 @@ class Encoder:
                 yield batch.slice(at, BATCH_ROWS)
         self.after_space.shrink()
         self.plain.shrink()
+        pa.default_memory_pool().release_unused()  # workers live on, beside those of later steps
 
 
 @lru_cache(maxsize=2)

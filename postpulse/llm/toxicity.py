@@ -79,9 +79,9 @@ def count_expressions(texts: DataFrame) -> DataFrame:
     """(run, uses) of (text, kind) rows; ``uses`` holds how often the run occurs in texts of each kind."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kinds = batch["kind"].to_numpy()
+            texts, kinds = batch["text"], batch["kind"].to_numpy()
             for kind in np.unique(kinds):
-                for block in blocks((t.as_py() for t in batch["text"].filter(pa.array(kinds == kind))), BLOCK_LETTERS):
+                for block in blocks((texts[int(i)].as_py() for i in np.flatnonzero(kinds == kind)), BLOCK_LETTERS):
                     found = pa.array(expressions(block)[0]).value_counts()
                     yield pa.RecordBatch.from_arrays(
                         [found.field("values"), pa.array(np.full(len(found), kind, np.int32)), found.field("counts")],
