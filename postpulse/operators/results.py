@@ -7,7 +7,7 @@ comma-joined string form. Counter messages carry four counts as strings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.forms import form_field, has_form_field
@@ -209,6 +209,23 @@ def dashboard_latest_state(decoded: DataFrame) -> DataFrame:
     return latest.select("dashboard_id", "route", "m.received_at", *[f"m.{c}" for c in SERIES])
 
 
+def dashboard_state_history(decoded: DataFrame) -> DataFrame:
+    """Periods in which a dashboard's route showed the same arrays.
+
+    Messages received at the same time count once, as the greatest body. A message
+    starts a period if its arrays differ from those shown before it; the period
+    lasts until the next one starts, and the last has no end.
+    """
+    shown = (decoded.filter(is_valid_message(decoded))
+             .groupBy("dashboard_id", "route", "received_at")
+             .agg(F.max_by(F.struct(*SERIES), "form_body").alias("series")))
+    w = Window.partitionBy("dashboard_id", "route").orderBy("received_at")
+    starts = (shown.withColumn("_before", F.lag("series").over(w))
+              .filter(~F.col("series").eqNullSafe(F.col("_before"))))
+    return starts.select("dashboard_id", "route", F.col("received_at").alias("shown_from"),
+                         F.lead("received_at").over(w).alias("shown_until"), *[f"series.{c}" for c in SERIES])
+
+
 def snapshot_window(boards: DataFrame, window_start, window_end) -> DataFrame:
     """Rows of one window, with a zero totals row when the window has no posts.
 

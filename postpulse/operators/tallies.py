@@ -129,10 +129,16 @@ def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
     start_s = F.unix_seconds("pane_start")
-    # Both changes of a pane come out of one generator, so the panes are read once.
-    add = F.struct((start_s - F.lit(length - slide)).alias("ws"), *[F.col(c).alias(c) for c in TALLY_COLUMNS])
-    drop = F.struct((start_s + F.lit(slide)).alias("ws"), *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
-    changes = (panes.select("board", "label", F.inline(F.array(add, drop)))
+    return windows_from_spans(panes.withColumn("first_ws", start_s - F.lit(length - slide))
+                              .withColumn("last_ws", start_s), length, slide)
+
+
+def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+    """Window tallies from tallies that count in the windows starting from ``first_ws`` to ``last_ws``."""
+    # Both changes of a span come out of one generator, so the spans are read once.
+    add = F.struct(F.col("first_ws").alias("ws"), *[F.col(c).alias(c) for c in TALLY_COLUMNS])
+    drop = F.struct((F.col("last_ws") + F.lit(slide)).alias("ws"), *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
+    changes = (spans.select("board", "label", F.inline(F.array(add, drop)))
                .repartition("board", "label")
                .groupBy("board", "label", "ws").agg(*tally_sums()))
     w = Window.partitionBy("board", "label").orderBy("ws")
@@ -219,3 +225,41 @@ def top_k_with_totals(tallies: DataFrame, k: int = TOP_K) -> DataFrame:
     """
     top = top_k(tallies, k)
     return top.withColumn("rank", F.when(F.col("board") != TOTALS, F.col("rank"))).select(*BOARD_COLUMNS)
+
+
+FIRST, FINAL = "first", "final"
+
+
+def late_board_changes(scored: DataFrame, allowance: int = SLIDE, k: int = TOP_K, length: int = WINDOW_LENGTH,
+                       slide: int = SLIDE) -> DataFrame:
+    """Per board and window, what the final top k has that the board first shown had not.
+
+    The first board is made ``allowance`` seconds after the window's end, from the
+    posts that have arrived before then. A post counts on the final boards of all
+    windows that hold it, and on the first boards of those that were still open when
+    it came: these are the later ones, so both are spans of window starts, and one
+    pass over the posts serves both.
+    """
+    step = slide * 1_000_000
+    pane_s = F.unix_seconds(pane_start(F.col("t.event_time"), slide))
+    # The first window whose first board is made after the post's arrival.
+    closed = F.unix_micros("t.arrival_time") - F.lit((length + allowance) * 1_000_000)
+    open_ws = (F.floor(closed / F.lit(step)) + 1) * F.lit(slide)
+    earliest = pane_s - F.lit(length - slide)
+    timed = (scored.filter(F.col("event_time").isNotNull())
+             .withColumn("times", F.struct("event_time", "arrival_time")))
+    views = F.array(F.struct(F.lit(FINAL).alias("view"), earliest.alias("first_ws")),
+                    F.struct(F.lit(FIRST).alias("view"), F.greatest(earliest, open_ws).alias("first_ws")))
+    spans = (board_entries(timed, BOARDS, "times")
+             .select("board", "label", "negative", "neutral", "positive", pane_s.alias("last_ws"), F.inline(views))
+             .filter(F.col("first_ws") <= F.col("last_ws"))
+             .groupBy(F.concat_ws(" ", "board", "view").alias("board"), "label", "first_ws", "last_ws").agg(*mood_sums()))
+    top = top_k(windows_from_spans(spans, length, slide), k)
+    view = F.substring_index("board", " ", -1)
+    ranks = (top.groupBy(F.substring_index("board", " ", 1).alias("board"), "window_start", "window_end", "label")
+             .agg(F.max(F.when(view == FINAL, F.col("rank"))).alias("final"),
+                  F.max(F.when(view == FIRST, F.col("rank"))).alias("first")))
+    return (ranks.filter(F.col("final").isNotNull()).groupBy("board", "window_start", "window_end")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("labels"),
+                 F.count_if(F.col("first").isNull()).cast("bigint").alias("missing"),
+                 F.count_if(F.col("first") != F.col("final")).cast("bigint").alias("moved")))

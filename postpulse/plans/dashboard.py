@@ -30,3 +30,8 @@ def counter_message_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each dashboard shows: the newest valid message per route."""
     return RS.dashboard_latest_state(_decoded(spark, data_dir))
+
+
+def dashboard_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dashboard showed at any past moment, as periods of unchanged display."""
+    return RS.dashboard_state_history(_decoded(spark, data_dir))

@@ -1,0 +1,43 @@
+"""Result tables that grow by merging, kept as numbered versions.
+
+Every merge writes the whole table as a new version beside the old one, so readers
+never see half a merge and a failed one leaves the last version in place. Old
+versions are left to whoever owns the folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(int(n[1:]) for n in names if n[:1] == "v" and n[1:].isdigit()
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/_SUCCESS")))
+
+
+def read_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest complete version, or None before the first merge."""
+    versions = _versions(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/v{versions[-1]}") if versions else None
+
+
+def write_version(df: DataFrame, table_dir: str) -> DataFrame:
+    """``df`` as the next version, read back."""
+    spark = df.sparkSession
+    path = f"{table_dir}/v{max(_versions(spark, table_dir), default=0) + 1}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def merge_rows(new: DataFrame, table_dir: str, key: list[str]) -> DataFrame:
+    """The table with ``new`` in place of the stored rows of equal key."""
+    stored = read_version(new.sparkSession, table_dir)
+    if stored is not None:
+        new = stored.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+    return write_version(new, table_dir)
