@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.scoring import sentiment_label
+from postpulse.operators.records import RECORD_KEY
+from postpulse.operators.sentiment import main_sentiment
 
 FEATURE_BITS = 16
 # Training rows per partition: each optimizer pass is one Spark job, so tiny
@@ -28,14 +30,17 @@ def holdout(post_id) -> F.Column:
     return F.pmod(post_id, F.lit(5)) == 0
 
 
-def training_rows(labels: DataFrame, scored: DataFrame) -> DataFrame:
-    """Distinct human labels joined to the post's text and lexicon class by post id."""
+def training_rows(labels: DataFrame, posts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Distinct human labels with the post's text and lexicon class, for every labelled post with text.
+
+    Labelled posts are picked before anything is scored or shuffled.
+    """
     lab = labels.filter(F.col("label").isNotNull()).distinct()
-    posts = (scored.filter(F.col("post_id").isNotNull())
+    texts = (main_sentiment(posts.join(lab.select("post_id").distinct(), "post_id", "left_semi"), entries)
              .groupBy("post_id").agg(F.min(F.struct("text", "class")).alias("p"))
              .select("post_id", F.col("p.text").alias("text"), F.col("p.class").alias("lex_class")))
     target = F.when(F.col("label") <= 1, 0.0).when(F.col("label") == 2, 1.0).otherwise(2.0)
-    return lab.join(posts, "post_id").select("post_id", "text", "lex_class", target.alias("label"))
+    return lab.join(texts, "post_id").select("post_id", "text", "lex_class", target.alias("label"))
 
 
 def build_pipeline() -> Pipeline:
@@ -55,11 +60,10 @@ def build_pipeline() -> Pipeline:
 def fit(rows: DataFrame) -> PipelineModel:
     """Fit on the rows outside the hold-out.
 
-    The training rows are checkpointed to the shared checkpoint folder first:
-    every pipeline stage and optimizer pass reads them again, and without the
-    cut each read would re-parse and re-score the whole feed.
+    Every pipeline stage and optimizer pass reads the rows again, so pass rows that
+    are stored or checkpointed; otherwise each read parses and scores the feed.
     """
-    train = rows.filter(~holdout(F.col("post_id"))).checkpoint(eager=True)
+    train = rows.filter(~holdout(F.col("post_id")))
     parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
     return build_pipeline().fit(train.coalesce(parts))
 
@@ -72,6 +76,12 @@ def predict(model: PipelineModel, scored: DataFrame) -> DataFrame:
             .withColumn("model_sentiment", sentiment_label(F.col("model_class"))))
 
 
+def model_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
+    """Per analysed post record, the model's class and sentiment."""
+    return predict(model, scored).select(*RECORD_KEY, "post_id", F.col("model_class").alias("class"),
+                                         F.col("model_sentiment").alias("sentiment"))
+
+
 def majority_sentiment(labels: DataFrame) -> DataFrame:
     """Per post, the sentiment of its most frequent label (ties: NEUTRAL)."""
     lab = labels.filter(F.col("label").isNotNull())

@@ -91,16 +91,16 @@ def with_main_sentence(posts: DataFrame, utf16: bool = False) -> DataFrame:
 
     Length is in code points, or in UTF-16 code units with ``utf16=True``.
     Posts without sentences (NULL or blank text) are dropped. No shuffle: the
-    choice is an array maximum inside the row.
+    choice is an array maximum inside the row, handed on by a generator: a filter
+    on it would be pushed down and split the sentences a second time.
     """
     sents = sentences(F.col("text"))
     measure = utf16_length if utf16 else F.length
     ranked = F.transform(sents, lambda s, i: F.struct(measure(s).alias("n"), (-i).alias("neg_pos"),
                                                       s.alias("sentence")))
-    best = F.array_max(ranked)
+    best = F.filter(F.array(F.array_max(ranked)), lambda b: b.isNotNull())
     return (posts.filter(F.col("text").isNotNull())
-            .withColumn("_best", best)
-            .filter(F.col("_best").isNotNull())
+            .select("*", F.explode(best).alias("_best"))
             .withColumn("main_pos", (-F.col("_best.neg_pos")).cast("int"))
             .withColumn("main_sentence", F.col("_best.sentence"))
             .drop("_best"))

@@ -60,11 +60,18 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str,
                          "negative_pct", "neutral_pct", "positive_pct")
 
 
-def _model_rows(spark, data_dir):
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
-    scored = base.scored(spark, data_dir)
-    labels = read_table(spark, data_dir, "labeled_posts")
-    return scored, labels, M.training_rows(labels, scored)
+    return M.training_rows(read_table(spark, data_dir, "labeled_posts"), base.full_posts(spark, data_dir),
+                           base.lexicon(spark, data_dir)).checkpoint()
+
+
+def stored_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> PipelineModel:
+    """The model stored in ``model_dir``; without one, a model is fitted and stored first."""
+    if model_dir is None:
+        model_dir = os.path.join(run_dir(spark, "sentiment_model"), "model")
+        M.fit(_training_rows(spark, data_dir)).write().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -73,11 +80,11 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str | N
     Returns one row: where the model is stored, the training rows used and
     the agreement with the majority label on the held-out posts.
     """
-    scored, labels, rows = _model_rows(spark, data_dir)
+    rows = _training_rows(spark, data_dir)
     model = M.fit(rows)
     path = model_dir or os.path.join(run_dir(spark, "sentiment_model"), "model")
     model.write().overwrite().save(path)
-    held = _held_out_agreement(model, scored, labels)
+    held = _held_out_agreement(model, base.scored(spark, data_dir), read_table(spark, data_dir, "labeled_posts"))
     n_train = rows.filter(~M.holdout(F.col("post_id"))).count()
     return spark.createDataFrame([(path, n_train, *held)],
                                  "model_path string, training_rows bigint, held_out_posts bigint, "
@@ -85,9 +92,9 @@ def train_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str | N
 
 
 def _held_out_agreement(model: PipelineModel, scored: DataFrame, labels: DataFrame):
-    pred = M.predict(model, scored.filter(F.col("post_id").isNotNull() & M.holdout(F.col("post_id"))))
-    per_post = pred.groupBy("post_id").agg(F.first("model_sentiment").alias("predicted"))
     ref = M.majority_sentiment(labels.filter(M.holdout(F.col("post_id"))))
+    pred = M.predict(model, scored.join(ref.select("post_id"), "post_id", "left_semi"))
+    per_post = pred.groupBy("post_id").agg(F.first("model_sentiment").alias("predicted"))
     j = per_post.join(ref, "post_id")
     row = j.agg(F.count(F.lit(1)).alias("n"),
                 F.avg(F.when(F.col("predicted") == F.col("reference"), 1.0).otherwise(0.0)).alias("acc")).first()
@@ -95,9 +102,5 @@ def _held_out_agreement(model: PipelineModel, scored: DataFrame, labels: DataFra
 
 
 def model_sentiment_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every analysed post labelled by the learned classifier (fitted here unless given)."""
-    scored, labels, rows = _model_rows(spark, data_dir)
-    model = PipelineModel.load(model_dir) if model_dir else M.fit(rows)
-    pred = M.predict(model, scored)
-    return pred.select(*RECORD_KEY, "post_id", F.col("model_class").alias("class"),
-                       F.col("model_sentiment").alias("sentiment"))
+    """Every analysed post labelled by the stored classifier (fitted and stored here unless given)."""
+    return M.model_labels(stored_model(spark, data_dir, model_dir), base.scored(spark, data_dir))

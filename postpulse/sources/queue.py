@@ -11,10 +11,11 @@ from __future__ import annotations
 import urllib.request
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import json_fields as J
+from postpulse.functions.forms import encode_form
 from postpulse.sources.tables import FEED_SCHEMA
 
 
@@ -58,11 +59,6 @@ def drop_notices(records: DataFrame) -> DataFrame:
     return with_doc.filter(~J.is_notice("_doc", is_object)).drop("_doc")
 
 
-def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed JSON-lines files as raw text lines (one record per line), unchanged."""
-    return spark.read.option("lineSep", "\n").text(folder)
-
-
 def read_posts(spark: SparkSession, folder: str, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON-lines post files, one raw record per line, notices dropped.
@@ -142,24 +138,17 @@ def http_form_post(url: str, body: str, timeout: float = 10.0) -> None:
         resp.read()
 
 
-def push_results(messages: DataFrame, base_url: str,
+def push_results(messages: DataFrame, base_url: str | None,
                  transport: Callable[[str, str], None] = http_form_post) -> None:
-    """Send each route's newest message as form field JSON to ``base_url`` + route.
+    """Print each route's newest message and send it as form field JSON to ``base_url`` + route.
 
     ``messages`` has ``route``, ``window_end`` and ``payload``. A dashboard shows
     the last message it received, and each is a whole snapshot, so only that of
-    the newest window is sent; sending it again after a restart is harmless.
+    the newest window is sent; sending it again after a restart is harmless. With
+    no ``base_url`` messages are only printed. There is one message per route.
     """
-    base = base_url.rstrip("/") + "/"
     newest = messages.groupBy("route").agg(F.max_by("payload", "window_end").alias("payload"))
-    bodies = newest.select(F.concat(F.lit(base), F.col("route")).alias("url"),
-                             F.concat(F.lit("JSON="), F.url_encode(F.col("payload"))).alias("body"))
-
-    def send(rows):
-        for r in rows:
-            transport(r["url"], r["body"])
-    bodies.foreachPartition(send)
-
-
-def form_body(payload: Column) -> Column:
-    return F.concat(F.lit("JSON="), F.url_encode(payload))
+    for m in newest.select("route", "payload", encode_form("JSON", F.col("payload")).alias("body")).collect():
+        print(m["route"], m["payload"], flush=True)
+        if base_url:
+            transport(f"{base_url.rstrip('/')}/{m['route']}", m["body"])

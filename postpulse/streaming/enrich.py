@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from postpulse.operators.model import model_labels
 from postpulse.operators.sentiment import SCORED_COLUMNS
-from postpulse.streaming.trends import _overwrite_partitions, analyse_batch
+from postpulse.streaming.trends import analyse_batch, parsed_batch
 
 STREAM_SCORED_COLUMNS = [c for c in SCORED_COLUMNS if c != "text"]
 
 
 class ScoredPostWriter:
-    def __init__(self, out_dir: str, entries: DataFrame):
+    """``foreachBatch`` handler; a stored ``model``, if given, labels the posts."""
+
+    def __init__(self, out_dir: str, entries: DataFrame, model: PipelineModel | None = None):
         self.out_dir = out_dir
         self.entries = entries
+        self.model = model
 
     @property
     def scored_path(self) -> str:
@@ -32,17 +36,21 @@ class ScoredPostWriter:
         return os.path.join(self.out_dir, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        scored, quarantine = analyse_batch(batch, self.entries)
-        _overwrite_partitions(scored.select(*STREAM_SCORED_COLUMNS).withColumn("batch_id", F.lit(batch_id)),
-                              self.scored_path, ["batch_id"])
-        _overwrite_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), self.quarantine_path,
-                              ["batch_id"])
+        records = parsed_batch(batch).persist()
+        try:
+            scored, quarantine = analyse_batch(records, self.entries)
+            rows = model_labels(self.model, scored) if self.model else scored.select(*STREAM_SCORED_COLUMNS)
+            rows.write.mode("overwrite").parquet(f"{self.scored_path}/batch_id={batch_id}")
+            quarantine.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+        finally:
+            records.unpersist()
 
 
 def run_scored_posts(stream: DataFrame, out_dir: str, checkpoint: str, entries: DataFrame,
-                     available_now: bool = True, processing_time: str | None = None):
+                     available_now: bool = True, processing_time: str | None = None,
+                     model: PipelineModel | None = None):
     """Start the enrichment job; returns (query, writer)."""
-    writer = ScoredPostWriter(out_dir, entries)
+    writer = ScoredPostWriter(out_dir, entries, model)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if processing_time:
         w = w.trigger(processingTime=processing_time)

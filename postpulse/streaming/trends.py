@@ -1,27 +1,33 @@
 """Live trend boards over a stream of feed records.
 
-Each micro-batch is gated, scored once and cut into 6-second pane tallies
-for all four results. The pane tallies are kept in a pane table, one folder
-per (pane hour, batch); a replayed batch overwrites its own folders, so it
-never counts twice. The hours whose windows the batch touched are then
-recomputed from all stored panes and replace their partitions of the result
-table. Windows therefore stay exact for rows of any lateness, and the table
-after any sequence of batches, restarts and replays equals the batch answer.
+Each micro-batch is gated, scored once and cut into 6-second pane tallies for all
+four results. Time is divided into slots of one window length. The pane tallies are
+kept in a pane table, one folder per (slot, batch); a replayed batch overwrites its
+own folders, so it never counts twice. The few slots with windows that the batch
+touched are then rebuilt from the stored panes and replace their part of the result
+table. Windows therefore stay exact for rows of any lateness, and the table after any
+sequence of batches, restarts and replays equals the batch answer. A batch reads only
+the folders of its slots, so its cost doesn't grow with the age of the job.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import tallies as T
-from postpulse.operators.records import (RECORD_KEY, inspect_records, quarantine_reason, with_event_time)
+from postpulse.operators.records import RECORD_KEY, inspect_records, non_notice, quarantine_reason, with_event_time
+from postpulse.operators.results import push_messages
 from postpulse.operators.sentiment import scored_posts
 from postpulse.sources.tables import spread
 
-HOUR = 3600
+PANE_SCHEMA = ("board string, pane_start timestamp, label string, total bigint, negative bigint, neutral bigint, "
+               "positive bigint, slot bigint, batch_id bigint")
+BOARD_SCHEMA = ("board string, window_start timestamp, window_end timestamp, rank bigint, label string, total bigint, "
+                "negative bigint, neutral bigint, positive bigint, slot bigint")
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -29,33 +35,52 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored_slots(spark: SparkSession, path: str) -> set[int]:
+    """The slots that a table has folders for."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return {int(n.removeprefix("slot=")) for n in names if n.startswith("slot=")}
 
 
-def analyse_batch(batch: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(analysed posts, quarantined records) of one batch of raw records."""
-    records = inspect_records(spread(batch))
+def _read_slots(spark: SparkSession, path: str, schema: str, slots: set[int]) -> DataFrame:
+    """The given slots of a table; only their folders are listed."""
+    folders = [f"{path}/slot={s}" for s in sorted(slots & _stored_slots(spark, path))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def parsed_batch(batch: DataFrame) -> DataFrame:
+    """The records of one batch that are no notices, parsed, for use by scoring and quarantine."""
+    return with_event_time(non_notice(inspect_records(spread(batch)))).drop("value")
+
+
+def analyse_batch(records: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(analysed posts, quarantined records) of a parsed batch."""
     quarantine = (quarantine_reason(records).filter(F.col("reason").isNotNull())
                   .select(*RECORD_KEY, "reason"))
-    posts = with_event_time(records.filter(F.col("is_object") & ~F.col("is_notice")))
-    return scored_posts(posts, entries), quarantine
+    return scored_posts(records.filter("is_object"), entries), quarantine
 
 
 class TrendBoardWriter:
     """``foreachBatch`` handler that keeps the pane table and the result table.
 
-    ``results`` holds per window the top-k rows of the three boards and one
-    totals row, partitioned by the hour of ``window_start``.
+    ``results`` holds per window the top-k rows of the three boards and one totals
+    row. ``publish``, if given, gets the messages of the current window after each
+    batch: the window that ends with the newest pane, whatever the batch held.
     """
 
     def __init__(self, out_dir: str, entries: DataFrame, k: int = T.TOP_K,
-                 length: int = T.WINDOW_LENGTH, slide: int = T.SLIDE, time_col: str = "event_time"):
+                 length: int = T.WINDOW_LENGTH, slide: int = T.SLIDE, time_col: str = "event_time",
+                 publish: Callable[[DataFrame], None] | None = None):
         self.out_dir = out_dir
         self.entries = entries
         self.k, self.length, self.slide, self.time_col = k, length, slide, time_col
+        self.publish = publish
 
     @property
     def panes_path(self) -> str:
@@ -71,53 +96,53 @@ class TrendBoardWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        scored, quarantine = analyse_batch(batch, self.entries)
-        _overwrite_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), self.quarantine_path,
-                              ["batch_id"])
-        panes = (T.pane_tallies(T.board_entries(scored, time_col=self.time_col), self.slide)
-                 .withColumn("pane_hour", F.floor(F.unix_seconds("pane_start") / HOUR))
-                 .withColumn("batch_id", F.lit(batch_id)))
-        panes = panes.persist()
+        records = parsed_batch(batch).persist()
+        scored, quarantine = analyse_batch(records, self.entries)
+        panes = T.pane_tallies(T.board_entries(scored, time_col=self.time_col), self.slide).persist()
         try:
-            _overwrite_partitions(panes, self.panes_path, ["pane_hour", "batch_id"])
-            # Hours holding a window start that one of this batch's panes falls into.
-            reach = (self.length - self.slide)
-            hours = (panes.select(F.explode(F.sequence(
-                F.floor((F.unix_seconds("pane_start") - F.lit(reach)) / HOUR),
-                F.floor(F.unix_seconds("pane_start") / HOUR))).alias("h")).distinct())
-            touched = sorted(r["h"] for r in hours.collect())
+            quarantine.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+            seconds = F.unix_seconds("pane_start")
+            _overwrite_partitions(panes.withColumn("slot", F.floor(seconds / self.length))
+                                  .withColumn("batch_id", F.lit(batch_id)), self.panes_path, ["slot", "batch_id"])
+            # Slots holding a window start that one of this batch's panes falls into.
+            first = F.floor((seconds - F.lit(self.length - self.slide)) / self.length)
+            slots = {r["slot"] for r in panes.select(
+                F.explode(F.sequence(first, F.floor(seconds / self.length))).alias("slot")).distinct().collect()}
         finally:
             panes.unpersist()
-        if not touched:
-            return
-        self._recompute(spark, touched)
-
-    def _recompute(self, spark: SparkSession, hours: list[int]) -> None:
-        """Rebuild the result partitions of the given window-start hours from all panes."""
-        span = -(-self.length // HOUR)
-        pane_hours = sorted({h + d for h in hours for d in range(0, span + 1)})
-        stored = spark.read.parquet(self.panes_path).filter(F.col("pane_hour").isin(pane_hours))
+            records.unpersist()
+        if slots:
+            self._rebuild(spark, slots)
+            if self.publish:
+                self.publish(push_messages(self.current_boards(spark)))
+
+    def _rebuild(self, spark: SparkSession, slots: set[int]) -> None:
+        """Replace the windows that start in the given slots, from all their panes."""
+        stored = _read_slots(spark, self.panes_path, PANE_SCHEMA, slots | {s + 1 for s in slots})
         merged = stored.groupBy("board", "pane_start", "label").agg(*T.tally_sums())
-        tallies = T.windows_from_panes(merged, self.length, self.slide)
-        tallies = tallies.withColumn("window_hour", F.floor(F.unix_seconds("window_start") / HOUR)) \
-            .filter(F.col("window_hour").isin(hours))
-        boards = T.top_k_with_totals(tallies, self.k).withColumn(
-            "window_hour", F.floor(F.unix_seconds("window_start") / HOUR))
-        _overwrite_partitions(boards, self.results_path, ["window_hour"])
+        slot = F.floor(F.unix_seconds("window_start") / self.length)
+        tallies = T.windows_from_panes(merged, self.length, self.slide).filter(slot.isin(sorted(slots)))
+        boards = T.top_k_with_totals(tallies, self.k).withColumn("slot", slot)
+        _overwrite_partitions(boards.repartition("slot"), self.results_path, ["slot"])
+
+    def current_boards(self, spark: SparkSession) -> DataFrame:
+        """The boards of the window that ends with the newest pane."""
+        newest = max(_stored_slots(spark, self.results_path))
+        boards = _read_slots(spark, self.results_path, BOARD_SCHEMA, {newest - 1, newest})
+        # The newest pane starts the last window.
+        pane = boards.agg(F.max(F.unix_seconds("window_start")).alias("s")).first()["s"]
+        return boards.filter(F.unix_seconds("window_end") == pane + self.slide)
 
     def read_results(self, spark: SparkSession) -> DataFrame:
-        if not _exists(spark, self.results_path):
-            return spark.createDataFrame([], "board string, window_start timestamp, window_end timestamp, "
-                                             "rank bigint, label string, total bigint, negative bigint, "
-                                             "neutral bigint, positive bigint")
-        return spark.read.parquet(self.results_path).select(*T.BOARD_COLUMNS)
+        return _read_slots(spark, self.results_path, BOARD_SCHEMA,
+                           _stored_slots(spark, self.results_path)).select(*T.BOARD_COLUMNS)
 
 
 def run_trend_boards(stream: DataFrame, out_dir: str, checkpoint: str, entries: DataFrame,
                      k: int = T.TOP_K, available_now: bool = True, processing_time: str | None = None,
-                     time_col: str = "event_time"):
+                     time_col: str = "event_time", publish: Callable[[DataFrame], None] | None = None):
     """Start the live trend job; returns (query, writer)."""
-    writer = TrendBoardWriter(out_dir, entries, k, time_col=time_col)
+    writer = TrendBoardWriter(out_dir, entries, k, time_col=time_col, publish=publish)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if processing_time:
         w = w.trigger(processingTime=processing_time)

@@ -64,6 +64,8 @@ def test_model_agreement_on_held_out_posts(spark, data_root, tmp_path):
     per_post = labels.filter(F.col("post_id").isNotNull()).groupBy("post_id").agg(
         F.countDistinct("sentiment").alias("k"))
     assert per_post.filter("k > 1").count() == 0
+    streamed = streams.stream_model_labels(spark, d, model_dir=out["model_path"])
+    assert streamed.exceptAll(labels).count() == 0 and streamed.count() == labels.count()
 
 
 def test_quoted_field_entities(spark):

@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 import tempfile
+import urllib.parse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from postpulse.operators import tallies as T
 from postpulse.operators.records import RECORD_KEY
 from postpulse.operators.sentiment import SCORED_COLUMNS
-from postpulse.plans import base
+from postpulse.operators.results import push_messages
+from postpulse.plans import base, streams
 from postpulse.plans.trends import trend_boards_of
 from postpulse.sources.queue import read_feed_stream, select_topics, write_folder
 from postpulse.sources.tables import read_feed
@@ -111,3 +113,34 @@ def test_queue_reader_resumes_exactly_once(spark, split):
     got = spark.read.parquet(os.path.join(run, "out"))
     assert got.count() == read_feed(spark, data).count()
     assert got.select(*RECORD_KEY).distinct().count() == got.count()
+
+
+class Sent:
+    """Keeps what would be posted to the dashboard."""
+
+    def __init__(self):
+        self.messages = []
+
+    def __call__(self, url, body):
+        self.messages.append((url, body))
+
+
+def test_live_push_sends_the_current_window_and_resumes(spark, split, capsys):
+    data, work, files = split
+    run = tempfile.mkdtemp(prefix="run-", dir=work)
+    src = os.path.join(run, "feed.parquet")
+    shutil.copy(os.path.join(data, "lexicon.parquet"), run)
+    sent = Sent()
+    for landed in (files[:2], files, files):
+        _land(src, landed)
+        got = streams.live_dashboard_push(spark, run, base_url="http://dashboard.invalid/", transport=sent,
+                                          run=os.path.join(run, "job"))
+    want = push_messages(trend_boards_of(base.scored(spark, data), time_col="arrival_time"))
+    assert _rows(got) == _rows(want)
+    # One batch for each of the first two runs; the third finds nothing new.
+    assert len(sent.messages) == 8
+    newest = base.scored(spark, data).agg(F.max(F.unix_seconds("arrival_time"))).first()[0] // 6 * 6 + 6
+    current = want.filter(F.unix_seconds("window_end") == newest).collect()
+    assert {(u, urllib.parse.parse_qs(b)["JSON"][0]) for u, b in sent.messages[4:]} == {
+        ("http://dashboard.invalid/" + r["route"], r["payload"]) for r in current}
+    assert "update_tweet_counters" in capsys.readouterr().out
