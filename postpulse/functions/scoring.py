@@ -7,6 +7,8 @@ folds into NEGATIVE (0, 1), NEUTRAL (2) or POSITIVE (3, 4).
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,17 +22,22 @@ NEGATIVE, NEUTRAL, POSITIVE = "NEGATIVE", "NEUTRAL", "POSITIVE"
 
 
 def lexicon_map(entries: Iterable[tuple[str, int]]) -> Column:
-    """A constant ``map<string,int>`` from (word, weight) pairs.
+    """A constant lookup table from (word, weight) pairs: small maps, picked by the word's checksum.
 
-    Built from two array literals, which Catalyst folds into one map constant,
-    so every task carries the table once in its plan.
+    Spark searches a map from its start, so one map of all words would cost more the
+    longer the lexicon is. The table is one JSON literal that Spark folds into a constant.
     """
     pairs = list(entries)
-    words = [w for w, _ in pairs]
-    weights = [int(x) for _, x in pairs]
-    if not pairs:
-        return F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<int>"))
-    return F.map_from_arrays(F.lit(words).cast("array<string>"), F.lit(weights).cast("array<int>"))
+    maps: list[dict[str, int]] = [{} for _ in range(max(1, len(pairs)))]
+    for word, weight in pairs:
+        maps[zlib.crc32(word.encode()) % len(maps)][word] = int(weight)
+    return F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
+
+
+def word_weight(lexicon: Column, word: Column) -> Column:
+    """The word's weight in a ``lexicon_map``; 0 for other words."""
+    place = F.pmod(F.crc32(F.encode(word, "UTF-8")), F.size(lexicon)).cast("int")
+    return F.coalesce(F.try_element_at(lexicon[place], word), F.lit(0))
 
 
 def negated_flags(words: Column) -> Column:
@@ -53,7 +60,7 @@ def lexicon_score(words: Column, lexicon: Column) -> Column:
     start = F.struct(F.lit(0).alias("score"), F.lit(False).alias("flip"))
 
     def step(acc: Column, w: Column) -> Column:
-        weight = F.coalesce(F.try_element_at(lexicon, w), F.lit(0))
+        weight = word_weight(lexicon, w)
         signed = F.when(acc["flip"], -weight).otherwise(weight)
         return F.struct((acc["score"] + signed).alias("score"),
                         F.array_contains(negators, w).alias("flip"))

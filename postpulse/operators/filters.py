@@ -9,16 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.records import RECORD_KEY
-from postpulse.operators.small import broadcast_if_small, fits, small_rows
 
-# Phrases up to this count are matched inside each row with no join.
-INLINE_PHRASE_LIMIT = 10_000
-# Followed ids up to this count are matched as a hash set inside each row.
-INLINE_ID_LIMIT = 100_000
-# Valid boxes up to this count are tested inside each row.
-INLINE_BOX_LIMIT = 1_000
-# Grid cell size, in degrees, for the box range join of longer box lists.
-CELL_DEGREES = 1.0
+# Box sides are rounded up to a power of two degrees between these exponents.
+BOX_LEVELS = (-2, 9)
 
 # ---------------------------------------------------------------- keywords
 
@@ -37,38 +30,31 @@ def post_words(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{Nd}_#@]+"), lambda w: w != F.lit("")))
 
 
-def _matched_inline(words: Column, phrases: list[tuple[str, list[str]]]) -> Column:
-    lit_phrases = F.array(*[F.struct(F.lit(p).alias("phrase"), F.lit(ws).cast("array<string>").alias("words"))
-                            for p, ws in phrases]) if phrases else \
-        F.array().cast("array<struct<phrase:string,words:array<string>>>")
-    hits = F.filter(lit_phrases, lambda p: F.forall(p["words"], lambda w: F.array_contains(words, w)))
-    return F.array_sort(F.transform(hits, lambda p: p["phrase"]))
+def phrase_rules(phrases: DataFrame) -> DataFrame:
+    """Each phrase's words under its longest word, by which posts are looked up."""
+    longest = F.array_max(F.transform("words", lambda w: F.struct(F.length(w).alias("n"), w.alias("word"))))
+    return phrases.select(longest["word"].alias("anchor"), "phrase", F.col("words").alias("phrase_words"))
 
 
-def keyword_matches(posts: DataFrame, phrases: DataFrame, limit: int | None = None) -> DataFrame:
+def has_words(words: Column, phrase_words: Column) -> Column:
+    """Whether all of a phrase's words are among a post's words."""
+    return F.size(F.array_except(phrase_words, words)) == 0
+
+
+def keyword_matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Posts with text that match at least one phrase, with the sorted matching phrases.
 
-    A phrase matches when all of its words are among the post's words. Up to
-    ``limit`` phrases are matched inside each row; a longer list is joined on
-    the word, counted per (post, phrase) and kept when all words were seen.
+    Posts meet a phrase at one of its words only, and the rest is checked in the
+    row, so the work doesn't grow with the length of the phrase list. Spark sends
+    the phrases to the posts, or shuffles both, by their size in bytes.
     """
-    limit = INLINE_PHRASE_LIMIT if limit is None else limit
-    with_text = posts.filter(F.col("text").isNotNull())
-    rows = small_rows(phrases.select("phrase", "words"), limit)
-    if rows is not None:
-        matched = _matched_inline(post_words(F.col("text")), [(r["phrase"], list(r["words"])) for r in rows])
-        return (with_text.withColumn("matched", matched)
-                .filter(F.size("matched") > 0))
-    phrase_words = (phrases.select("phrase", F.size("words").alias("n_words"),
-                                   F.explode(F.array_distinct("words")).alias("word")))
-    need = phrase_words.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_needed"))
-    pw = (with_text.select(*RECORD_KEY, F.explode(post_words(F.col("text"))).alias("word"))
-          .join(phrase_words.select("phrase", "word"), "word"))
-    hits = (pw.groupBy(*RECORD_KEY, "phrase").agg(F.count(F.lit(1)).alias("n_seen"))
-            .join(F.broadcast(need) if fits(need, 1_000_000) else need, "phrase")
-            .filter(F.col("n_seen") == F.col("n_needed"))
-            .groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_set("phrase")).alias("matched")))
-    return with_text.join(hits, RECORD_KEY, "inner")
+    words = (posts.filter(F.col("text").isNotNull())
+             .select(F.struct(*posts.columns).alias("post"), post_words(F.col("text")).alias("words"),
+                     F.monotonically_increasing_id().alias("row")))
+    hits = (words.select("*", F.explode("words").alias("anchor")).join(phrase_rules(phrases), "anchor")
+            .filter(has_words(F.col("words"), F.col("phrase_words")))
+            .groupBy("row").agg(F.any_value("post").alias("post"), F.array_sort(F.collect_set("phrase")).alias("matched")))
+    return hits.select("post.*", "matched")
 
 
 # ---------------------------------------------------------------- authors
@@ -79,23 +65,9 @@ def followed_ids(follows: DataFrame) -> DataFrame:
             .filter(F.col("user_id").isNotNull()).distinct())
 
 
-def inline_ids(follows: DataFrame, limit: int | None = None) -> list[int] | None:
-    """The followed ids when there are at most ``limit`` of them, else None."""
-    limit = INLINE_ID_LIMIT if limit is None else limit
-    rows = small_rows(followed_ids(follows), limit)
-    return None if rows is None else [r["user_id"] for r in rows]
-
-
 def followed_posts(posts: DataFrame, follows: DataFrame) -> DataFrame:
-    """Posts whose 64-bit author id is followed; a repeated id does not repeat posts.
-
-    A short list is a hash-set test in the row; a long one a semi-join.
-    """
-    ids = inline_ids(follows)
-    with_id = posts.filter(F.col("user_id").isNotNull())
-    if ids is not None:
-        return with_id.filter(F.col("user_id").isin(ids))
-    return with_id.join(broadcast_if_small(followed_ids(follows)), "user_id", "left_semi")
+    """Posts whose 64-bit author id is followed; a repeated id does not repeat posts."""
+    return posts.join(followed_ids(follows), "user_id", "left_semi")
 
 
 # ---------------------------------------------------------------- boxes
@@ -112,57 +84,50 @@ def valid_boxes(boxes: DataFrame) -> DataFrame:
     return boxes.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
-def _cells(lo: Column, hi: Column) -> Column:
-    return F.sequence(F.floor(lo / CELL_DEGREES).cast("int"), F.floor(hi / CELL_DEGREES).cast("int"))
+def _cell(level: Column, x: Column, y: Column) -> Column:
+    return F.concat_ws(" ", level, x, y)
 
 
-_BOX = "struct<box_id:int,west:double,south:double,east:double,north:double>"
+def box_rules(boxes: DataFrame) -> DataFrame:
+    """Valid boxes under the grid cells they touch.
 
+    A box is filed in the grid whose cells are at least as large as the box, so it
+    touches at most four, be it a street or the world.
+    """
+    good = valid_boxes(boxes).filter("valid")
+    extent = F.greatest(F.col("east") - F.col("west"), F.col("north") - F.col("south"))
+    level = F.least(F.greatest(F.ceil(F.log2(extent)), F.lit(BOX_LEVELS[0])), F.lit(BOX_LEVELS[1])).cast("int")
 
-def inline_boxes(boxes: DataFrame, limit: int | None = None) -> Column | None:
-    """The valid boxes as a constant array when there are at most ``limit``, else None."""
-    limit = INLINE_BOX_LIMIT if limit is None else limit
-    rows = small_rows(valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north"), limit)
-    return None if rows is None else box_literal(rows)
+    def touched(low: str, high: str) -> Column:
+        side = F.pow(F.lit(2.0), F.col("level"))
+        return F.explode(F.sequence(F.floor(F.col(low) / side), F.floor(F.col(high) / side)))
+    cells = (good.withColumn("level", level).withColumn("x", touched("west", "east"))
+             .withColumn("y", touched("south", "north")))
+    return cells.select(_cell(F.col("level"), F.col("x"), F.col("y")).alias("cell"),
+                        F.struct("box_id", "west", "south", "east", "north").alias("box"))
 
 
-def box_literal(rows) -> Column:
-    """A constant array of box structs from fetched rows."""
-    items = [F.struct(F.lit(r["box_id"]).cast("int").alias("box_id"),
-                      *[F.lit(float(r[c])).alias(c) for c in ("west", "south", "east", "north")])
-             for r in rows]
-    return F.array(*items) if items else F.array().cast(f"array<{_BOX}>")
+def post_cells(lon: Column, lat: Column) -> Column:
+    """The cell that holds a place in each of the grids."""
+    levels = F.array(*[F.lit(level) for level in range(BOX_LEVELS[0], BOX_LEVELS[1] + 1)])
+    return F.transform(levels, lambda n: _cell(n, F.floor(lon / F.pow(F.lit(2.0), n)), F.floor(lat / F.pow(F.lit(2.0), n))))
 
 
-def boxes_containing(box_array: Column) -> Column:
-    """The boxes of a constant array that contain the row's (lon, lat), edges included."""
-    return F.filter(box_array, lambda b: F.col("lon").between(b["west"], b["east"])
-                    & F.col("lat").between(b["south"], b["north"]))
+def inside(box: str = "box") -> Column:
+    """Whether the row's (lon, lat) lies in its box, edges included."""
+    return (F.col("lon").between(F.col(f"{box}.west"), F.col(f"{box}.east"))
+            & F.col("lat").between(F.col(f"{box}.south"), F.col(f"{box}.north")))
 
 
 def posts_in_boxes(posts: DataFrame, boxes: DataFrame) -> DataFrame:
     """Pairs of posts and valid boxes that contain the post, edges included.
 
-    A short box list is tested inside each row. A long one is a range join:
-    boxes are cut into grid cells, posts fall into one cell, and the
-    equi-join on the cell is followed by the exact edge test; no pair of post
-    and box is formed unless they share a cell.
+    Posts and boxes meet in a grid cell; no other pairs are formed.
     """
     located = posts.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    small = inline_boxes(boxes)
-    if small is not None:
-        return (located.withColumn("_box", F.explode(boxes_containing(small)))
-                .withColumn("box_id", F.col("_box.box_id")).drop("_box"))
-    good = valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north")
-    box_cells = (good.withColumn("cx", F.explode(_cells(F.col("west"), F.col("east"))))
-                 .withColumn("cy", F.explode(_cells(F.col("south"), F.col("north")))))
-    located = (located
-               .withColumn("cx", F.floor(F.col("lon") / CELL_DEGREES).cast("int"))
-               .withColumn("cy", F.floor(F.col("lat") / CELL_DEGREES).cast("int")))
-    joined = located.join(broadcast_if_small(box_cells), ["cx", "cy"])
-    inside = (F.col("lon").between(F.col("west"), F.col("east"))
-              & F.col("lat").between(F.col("south"), F.col("north")))
-    return joined.filter(inside).drop("cx", "cy", "west", "south", "east", "north")
+    pairs = (located.select("*", F.explode(post_cells(F.col("lon"), F.col("lat"))).alias("cell"))
+             .join(box_rules(boxes), "cell").filter(inside()))
+    return pairs.select(*posts.columns, "box.box_id")
 
 
 def in_box(posts: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
@@ -177,36 +142,40 @@ def subscription_match(posts: DataFrame, phrases: DataFrame, follows: DataFrame,
                        boxes: DataFrame) -> DataFrame:
     """Posts matching any keyword, followed author or box, each once, with the rule kinds.
 
-    With rule lists of the usual size all three tests run inside each row in
-    one pass, with no join or shuffle. Longer lists fall back to the joins of
-    the single rules, whose record keys are grouped once per record. With no
-    rules at all every post matches with no kinds.
+    The rules of all kinds form one table, looked up by a key: a word, an account or a
+    grid cell. Posts are read once and meet their candidates in one join. With no rules
+    at all every post matches with no kinds.
     """
-    key_cols = RECORD_KEY
-    phrase_rows = small_rows(phrases.select("phrase", "words"), INLINE_PHRASE_LIMIT)
-    ids = inline_ids(follows)
-    box_rows = small_rows(valid_boxes(boxes).filter("valid").select("box_id", "west", "south", "east", "north"),
-                          INLINE_BOX_LIMIT)
-    if phrase_rows is not None and ids is not None and box_rows is not None:
-        if not phrase_rows and not ids and not box_rows:
-            return posts.select(*key_cols, "post_id", F.array().cast("array<string>").alias("matched_by"))
-        kw = F.size(_matched_inline(post_words(F.col("text")),
-                                    [(r["phrase"], list(r["words"])) for r in phrase_rows])) > 0
-        kw = F.coalesce(kw & F.col("text").isNotNull(), F.lit(False))
-        au = F.coalesce(F.col("user_id").isin(ids) if ids else F.lit(False), F.lit(False))
-        lo = F.coalesce(F.size(boxes_containing(box_literal(box_rows))) > 0, F.lit(False))
-        kinds = F.filter(F.array(F.when(kw, F.lit("keyword")), F.when(au, F.lit("author")),
-                                 F.when(lo, F.lit("location"))), lambda k: k.isNotNull())
-        return (posts.select(*key_cols, "post_id", kinds.alias("matched_by"))
-                .filter(F.size("matched_by") > 0))
-    kw_rows = keyword_matches(posts, phrases).select(*key_cols, F.lit(0).alias("kind"))
-    au_rows = followed_posts(posts, follows).select(*key_cols, F.lit(1).alias("kind"))
-    lo_rows = posts_in_boxes(posts, boxes).select(*key_cols, F.lit(2).alias("kind"))
-    names = F.array(F.lit("keyword"), F.lit("author"), F.lit("location"))
-    hits = (kw_rows.unionByName(au_rows).unionByName(lo_rows)
-            .groupBy(*key_cols).agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
-            .withColumn("matched_by", F.transform("kinds", lambda k: names[k])))
-    return posts.select(*key_cols, "post_id").join(hits.select(*key_cols, "matched_by"), key_cols)
+    kinds = ["keyword", "author", "location"]
+    no_words, no_box = F.lit(None).cast("array<string>"), F.lit(None).cast(
+        "struct<box_id:int,west:double,south:double,east:double,north:double>")
+
+    def rule(kind: int, key: Column, words: Column = no_words, box: Column = no_box) -> list[Column]:
+        return [F.concat(F.lit(f"{kind} "), key).alias("key"), F.lit(kind).alias("kind"),
+                words.alias("phrase_words"), box.cast("struct<box_id:int,west:double,south:double,east:double,north:double>").alias("box")]
+
+    rules = (phrase_rules(phrases).select(*rule(0, F.col("anchor"), words=F.col("phrase_words")))
+             .unionByName(followed_ids(follows).select(*rule(1, F.col("user_id").cast("string"))))
+             .unionByName(box_rules(boxes).select(*rule(2, F.col("cell"), box=F.col("box")))))
+    if rules.isEmpty():
+        return posts.select(*RECORD_KEY, "post_id", F.array().cast("array<string>").alias("matched_by"))
+
+    def keys(kind: int, values: Column, present: Column) -> Column:
+        named = F.transform(values, lambda v: F.concat(F.lit(f"{kind} "), v.cast("string")))
+        return F.when(present, named).otherwise(F.array().cast("array<string>"))
+    found = (posts.select(*RECORD_KEY, "post_id", "user_id", "lon", "lat", "text", post_words(F.col("text")).alias("words"),
+                          F.monotonically_increasing_id().alias("row"))
+             .select(F.struct(*RECORD_KEY, "post_id").alias("post"), "row", "lon", "lat", "words", F.explode(F.concat(
+                 keys(0, F.col("words"), F.col("text").isNotNull()),
+                 keys(1, F.array("user_id"), F.col("user_id").isNotNull()),
+                 keys(2, post_cells(F.col("lon"), F.col("lat")), F.col("lon").isNotNull() & F.col("lat").isNotNull())
+             )).alias("key")))
+    holds = (F.when(F.col("kind") == 0, has_words(F.col("words"), F.col("phrase_words")))
+             .when(F.col("kind") == 2, inside()).otherwise(True))
+    names = F.array(*[F.lit(k) for k in kinds])
+    return (found.join(rules, "key").filter(holds)
+            .groupBy("row").agg(F.any_value("post").alias("post"), F.array_sort(F.collect_set("kind")).alias("kinds"))
+            .select("post.*", F.transform("kinds", lambda k: names[k]).alias("matched_by")))
 
 
 # ---------------------------------------------------------------- sampling

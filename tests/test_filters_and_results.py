@@ -36,34 +36,44 @@ def rules(spark):
     return FL.normalized_keywords(kw), follows, boxes
 
 
-def test_keywords(posts, rules, monkeypatch):
+def test_keywords(posts, rules):
     phrases, _, _ = rules
     assert sorted(r["phrase"] for r in phrases.collect()) == ["#dealwatch", "cafe", "crash", "great coffee"]
-    inline = {r["record_offset"]: r["matched"] for r in FL.keyword_matches(posts, phrases).collect()}
-    joined = {r["record_offset"]: r["matched"] for r in FL.keyword_matches(posts, phrases, limit=0).collect()}
-    assert inline == joined == {0: ["#dealwatch", "crash"], 1: ["great coffee"], 2: ["great coffee"]}
+    matched = {r["record_offset"]: r["matched"] for r in FL.keyword_matches(posts, phrases).collect()}
+    assert matched == {0: ["#dealwatch", "crash"], 1: ["great coffee"], 2: ["great coffee"]}
 
 
-def test_boxes(posts, rules, monkeypatch):
+def test_boxes(posts, rules):
     _, _, boxes = rules
     v = {r["box_id"]: r["reason"] for r in FL.valid_boxes(boxes).collect()}
     assert v == {1: None, 5: "west_not_below_east", 7: "null_corner", 8: "latitude_range", 9: None,
                  10: "west_not_below_east"}
-    inline = sorted((r["record_offset"], r["box_id"]) for r in FL.posts_in_boxes(posts, boxes).collect())
-    monkeypatch.setattr(FL, "INLINE_BOX_LIMIT", 0)
-    joined = sorted((r["record_offset"], r["box_id"]) for r in FL.posts_in_boxes(posts, boxes).collect())
-    assert inline == joined == [(0, 1), (0, 9), (1, 1), (1, 9), (2, 1), (2, 9)]
+    pairs = sorted((r["record_offset"], r["box_id"]) for r in FL.posts_in_boxes(posts, boxes).collect())
+    assert pairs == [(0, 1), (0, 9), (1, 1), (1, 9), (2, 1), (2, 9)]
 
 
-def test_authors_and_subscription(posts, rules, monkeypatch):
+def test_authors_and_subscription(posts, rules):
     phrases, follows, boxes = rules
     assert sorted(r["record_offset"] for r in FL.followed_posts(posts, follows).collect()) == [1, 3]
-    inline = {r["record_offset"]: r["matched_by"] for r in FL.subscription_match(posts, *rules).collect()}
-    for name in ("INLINE_ID_LIMIT", "INLINE_BOX_LIMIT", "INLINE_PHRASE_LIMIT"):
-        monkeypatch.setattr(FL, name, 0)
-    joined = {r["record_offset"]: r["matched_by"] for r in FL.subscription_match(posts, *rules).collect()}
-    assert inline == joined == {0: ["keyword", "location"], 1: ["keyword", "author", "location"],
-                                2: ["keyword", "location"], 3: ["author"]}
+    matched = {r["record_offset"]: r["matched_by"] for r in FL.subscription_match(posts, *rules).collect()}
+    assert matched == {0: ["keyword", "location"], 1: ["keyword", "author", "location"],
+                       2: ["keyword", "location"], 3: ["author"]}
+    none = FL.subscription_match(posts, phrases.limit(0), follows.limit(0), boxes.limit(0)).collect()
+    assert len(none) == 6 and all(r["matched_by"] == [] for r in none)
+
+
+def test_long_rule_lists_with_a_common_word_and_a_crowded_cell(spark):
+    values = [post(i, f"the word{i} is common", lon=10.0 + i / 1000, lat=5.0) for i in range(50)]
+    posts = R.parse_posts(R.inspect_records(feed(spark, values)))
+    phrases = FL.normalized_keywords(spark.range(10_000).selectExpr("concat('the word', id) keyword").union(
+        spark.createDataFrame([("the",), ("common is",)], "keyword string")))
+    matched = {r["record_offset"]: r["matched"] for r in FL.keyword_matches(posts, phrases).collect()}
+    assert matched == {i: ["common is", "the", f"the word{i}"] for i in range(50)}
+    boxes = spark.range(2_000).selectExpr("int(id) box_id", "'b' box_name", "10.0D + id / 1000 west", "4.0D south",
+                                          "10.0D + id / 1000 + 0.0005 east", "5.0D north").union(
+        spark.createDataFrame([(-1, "world", -180.0, -90.0, 180.0, 90.0)], "a int, b string, c double, d double, e double, f double"))
+    pairs = {(r["record_offset"], r["box_id"]) for r in FL.posts_in_boxes(posts, boxes).collect()}
+    assert pairs == {(i, b) for i in range(50) for b in (i, -1)}
 
 
 def test_sample_is_a_function_of_id(spark):
