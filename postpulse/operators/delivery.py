@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-
 _ORDER = ["arrival_time", "topic", "record_partition", "record_offset"]
 
 
@@ -15,18 +13,21 @@ def first_delivery_order():
     return F.struct(*_ORDER)
 
 
-def redelivery_dedup(posts: DataFrame) -> DataFrame:
-    """One row per post id: first delivery, number of deliveries, distinct documents.
+def deliveries(posts: DataFrame) -> DataFrame:
+    """One row per delivered post with an id, its document as a 64-bit hash.
 
-    Documents are compared by a 64-bit hash of the raw value within one post
-    id only (a handful of copies), so a collision there is not a concern, and
-    only 8 bytes per copy are shuffled instead of the document.
+    Hashes are compared within one post id only (a handful of copies), so a
+    collision is not a concern, and 8 bytes a copy are kept instead of the document.
     """
-    p = posts.filter(F.col("post_id").isNotNull())
-    agg = p.groupBy("post_id").agg(
+    return posts.filter(F.col("post_id").isNotNull()).select("post_id", *_ORDER, F.xxhash64("value").alias("value_hash"))
+
+
+def redelivery_dedup(delivered: DataFrame) -> DataFrame:
+    """One row per post id: first delivery, number of deliveries, distinct documents."""
+    agg = delivered.groupBy("post_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("deliveries"),
         F.min(first_delivery_order()).alias("first"),
-        F.count_distinct(F.xxhash64("value")).cast("bigint").alias("value_variants"))
+        F.count_distinct("value_hash").cast("bigint").alias("value_variants"))
     return agg.select("post_id", "deliveries", "first.topic", "first.record_partition", "first.record_offset",
                       F.col("first.arrival_time").alias("first_arrival"), "value_variants")
 
@@ -78,5 +79,3 @@ def verdict_minute_counts(records: DataFrame) -> DataFrame:
     r = records.filter(~F.col("is_notice"))
     return (r.groupBy(F.date_trunc("minute", "arrival_time").alias("minute_start"), "verdict")
             .agg(F.count(F.lit(1)).cast("bigint").alias("records")))
-
-

@@ -10,7 +10,9 @@ from postpulse.operators import records as R
 from postpulse.operators import sentiment as S
 from postpulse.operators.tallies import mood_tally
 from postpulse.plans import base
+from postpulse.session import run_dir
 from postpulse.sources.tables import read_table
+from postpulse.sources.versions import merge_rows
 
 
 def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +35,15 @@ def post_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.posts(spark, data_dir).select(*R.RECORD_KEY, "post_id", "event_time", "event_ms")
 
 
-def text_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate-passing records that cannot be analysed, with the first reason."""
-    return R.text_quarantine(base.records(spark, data_dir))
+def text_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Gate-passing records that cannot be analysed, with the first reason, merged into a side table.
+
+    With ``strict`` the first such record fails the job instead.
+    """
+    records = base.records(spark, data_dir)
+    if strict:
+        R.require_analysable(records).write.format("noop").mode("overwrite").save()
+    return merge_rows(R.text_quarantine(records), table_dir or run_dir(spark, "text_quarantine"), R.RECORD_KEY)
 
 
 def lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:

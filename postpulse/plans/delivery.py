@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.operators import delivery as D
 from postpulse.operators import tallies as T
+from postpulse.operators.records import RECORD_KEY
 from postpulse.plans import base
+from postpulse.session import run_dir
+from postpulse.sources.versions import merge_rows, write_version
+
 
+def redelivery_dedup(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One row per post id with its first delivery and delivery count, in a table that later runs merge into.
 
-def redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per post id with its first delivery and delivery count."""
-    return D.redelivery_dedup(base.full_posts(spark, data_dir))
+    Deliveries are stored by record, so reading a record again doesn't count it twice.
+    """
+    table_dir = table_dir or run_dir(spark, "redelivery_dedup")
+    delivered = merge_rows(D.deliveries(base.full_posts(spark, data_dir)), os.path.join(table_dir, "deliveries"), RECORD_KEY)
+    return write_version(D.redelivery_dedup(delivered), os.path.join(table_dir, "posts"))
 
 
 def deduplicated_sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from postpulse.operators.entities import hashtag_occurrences
 from postpulse.operators.filters import in_box, valid_boxes
 from postpulse.functions.scoring import mood_columns
 from postpulse.plans import base
+from postpulse.session import run_dir
+from postpulse.sources.queue import http_form_post, push_results
 from postpulse.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -145,15 +148,37 @@ def trend_boards_of(scored: DataFrame, k: int = T.TOP_K, time_col: str = "event_
     return T.trend_boards(T.board_entries(scored, time_col=time_col), k)
 
 
-def trend_tally_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All windowed tallies of the four boards, without the top-k cut."""
-    t = T.sliding_tallies(T.board_entries(base.scored(spark, data_dir)))
-    return t.select("board", *WINDOW_COLUMNS)
+def trend_tally_backfill(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                         hours: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
+    """All windowed tallies of the four boards, without the top-k cut, written to a result table.
 
-
-def dashboard_push_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per window, the four messages the dashboard's routes receive."""
-    return RS.push_messages(trend_boards_of(base.scored(spark, data_dir)))
+    The table is divided by the hour in which windows start, and a run replaces the
+    hours that it rebuilds: all of them, or those from the first of ``hours`` up to
+    the second (both full hours).
+    """
+    table_dir = table_dir or run_dir(spark, "trend_tally_backfill")
+    scored = base.scored(spark, data_dir)
+    if hours:
+        first, end = hours
+        scored = scored.filter((F.col("event_time") >= F.lit(first))
+                               & (F.col("event_time") < F.lit(end + dt.timedelta(seconds=T.WINDOW_LENGTH))))
+    tallies = T.sliding_tallies(T.board_entries(scored))
+    if hours:
+        tallies = tallies.filter((F.col("window_start") >= F.lit(first)) & (F.col("window_start") < F.lit(end)))
+    by_hour = tallies.withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600))
+    # Spark evens out the files of an hour: neither one huge file nor one from every task.
+    (by_hour.hint("rebalance", F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour").parquet(table_dir))
+    return spark.read.parquet(table_dir).select("board", *WINDOW_COLUMNS)
+
+
+def dashboard_push_messages(spark: SparkSession, data_dir: str, base_url: str | None = None,
+                            transport: Callable[[str, str], None] = http_form_post) -> DataFrame:
+    """Per window, the four messages the dashboard's routes receive; the newest are sent to ``base_url``, if given."""
+    messages = RS.push_messages(trend_boards_of(base.scored(spark, data_dir)))
+    if base_url:
+        push_results(messages, base_url, transport)
+    return messages
 
 
 def keyword_trend_boards(spark: SparkSession, data_dir: str) -> DataFrame:
