@@ -22,6 +22,8 @@ END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 200_000
 KEPT_BETWEEN_TASKS = 50_000
+#: Runs of marks at the end of words are few, and most words are met with several.
+KEPT_MARKS = 5_000
 BATCH_ROWS = 500
 
 WORD_START = re.compile(r"(?<=\S)(?= )")
@@ -59,6 +61,7 @@ class WordIds(dict):
         self.alphabet = byte_alphabet()
         self.shown_lead = lead.translate(self.alphabet)
         self.before: dict[str, bytes | None] = {}
+        self.marks = lru_cache(KEPT_MARKS)(lambda marks: self.packed([marks]))
 
     def __missing__(self, word: str) -> bytes | None:
         if word in self.before:
@@ -70,7 +73,7 @@ class WordIds(dict):
         elif LATIN_WORD.fullmatch(word):
             packed = self.packed([self.shown_lead + word.encode().decode("latin-1").translate(self.alphabet)])
         elif marked := MARKED_WORD.fullmatch(word):
-            packed = self[marked[1]] + self.packed([marked[2]])
+            packed = self[marked[1]] + self.marks(marked[2])
         else:
             packed = self.packed([piece for piece, _ in self.pieces(self.lead + word)])
         if len(self) >= KEPT_WORDS:
