@@ -1,9 +1,9 @@
 """Token ids of whole texts, as packed little-endian unsigned 32-bit integers.
 
 Encoding a text word by word gives the same ids as encoding it whole, because
-the byte-level pre-tokenizer always starts a new piece at a space that follows
-a character that is no white space. Words repeat, so their ids are kept in a
-bounded table per Python worker, which makes encoding several times faster.
+the byte-level pre-tokenizer never joins a word to anything but one space before
+it. Words repeat, so their ids are kept in a bounded table per Python worker,
+which makes encoding several times faster.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ KEPT_WORDS = 200_000
 KEPT_BETWEEN_TASKS = 50_000
 BATCH_ROWS = 500
 
-WORD_START = re.compile(r"(?<=\S)(?= )")
-#: Latin letters, then marks: two pieces for the pre-tokenizer.
-MARKED_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]+)")
-LATIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]+")
+LONGEST_KEPT = 100
+
+#: All characters with the Unicode property White_Space.
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the space before it, or white space without the one character next to a word.
+WORD = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
+#: Latin letters, then perhaps marks: at most two pieces for the pre-tokenizer.
+LATIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 
 def default_tokenizer() -> str:
@@ -47,37 +51,36 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Packed ids by word, found on first use; ``lead`` precedes every word.
+    """Packed ids by word, found on first use.
 
     When full, the table starts anew and takes words back from the old one as they recur.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
-        self.lead = lead
+    def __init__(self, tokenizer: Tokenizer):
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ids = tokenizer.model.tokenize
+        self.packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
         self.alphabet = byte_alphabet()
-        self.shown_lead = lead.translate(self.alphabet)
-        self.before: dict[str, bytes | None] = {}
-
-    def __missing__(self, word: str) -> bytes | None:
-        if word in self.before:
-            packed = self.before[word]
-        elif self.lead and (not word or word[-1].isspace()):
-            packed = None  # white space before the next space: the cut there would be wrong
-        elif word.isascii() and word.isalpha():
-            packed = self.packed([self.shown_lead + word])
-        elif LATIN_WORD.fullmatch(word):
-            packed = self.packed([self.shown_lead + word.encode().decode("latin-1").translate(self.alphabet)])
-        elif marked := MARKED_WORD.fullmatch(word):
-            packed = self[marked[1]] + self.packed([marked[2]])
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word) or self.encoded(word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= KEPT_WORDS:
+                self.before = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def encoded(self, word: str) -> bytes:
+        if latin := LATIN_WORD.fullmatch(word):
+            letters, marks = latin.groups()
+            tokens = self.ids(letters.encode().decode("latin-1").translate(self.alphabet))
+            if marks:
+                tokens += self.ids(marks)
         else:
-            packed = self.packed([piece for piece, _ in self.pieces(self.lead + word)])
-        if len(self) >= KEPT_WORDS:
-            self.before = dict(self)
-            self.clear()
-        self[word] = packed
-        return packed
+            tokens = [token for piece, _ in self.pieces(word) for token in self.ids(piece)]
+        return b"".join([self.packed[token.id] for token in tokens])
 
     def shrink(self) -> None:
         """Keep the words met first, which are mostly common ones."""
@@ -86,10 +89,6 @@ class WordIds(dict):
         self.update(first)
         self.before = {}
 
-    def packed(self, pieces: list[str]) -> bytes:
-        ids = [token.id for piece in pieces for token in self.ids(piece)]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
 
 class Encoder:
     """Encodes texts with a byte-level BPE file; strings of special tokens are ordinary text."""
@@ -97,27 +96,18 @@ class Encoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
-        self.after_space = WordIds(tokenizer, " ")
-        self.plain = WordIds(tokenizer, "")
+        self.words = WordIds(tokenizer)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids and the end id, four bytes each; null counts as empty."""
-        first, *rest = (text or "").split(" ")
-        try:
-            if rest and (not first or first[-1].isspace()):
-                raise TypeError
-            ids = self.plain[first] + b"".join(map(self.after_space.__getitem__, rest))
-        except TypeError:  # runs of white space: cut only where a space follows a visible character
-            ids = b"".join(map(self.plain.__getitem__, WORD_START.split(text)))
-        return ids + struct.pack("<I", END_ID)
+        return b"".join(map(self.words.__getitem__, WORD.findall(text or ""))) + struct.pack("<I", END_ID)
 
     def small_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of ``batches`` in batches whose ids take little memory; frees most words at the end."""
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 yield batch.slice(at, BATCH_ROWS)
-        self.after_space.shrink()
-        self.plain.shrink()
+        self.words.shrink()
         pa.default_memory_pool().release_unused()  # workers live on, beside those of later steps
 
 
