@@ -105,14 +105,14 @@ def write_kafka(records: DataFrame, brokers: str, topic: str, checkpoint: str):
 
 
 def write_folder(records: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None):
+                 processing_time: str | None = None, partition_by: tuple[str, ...] = ()):
     """Publish a stream to a queue folder with the file sink (exactly once).
 
     The sink's own log lists committed files, so a restarted or replayed
     batch never adds a file twice, and readers of the folder see only
     committed files.
     """
-    w = records.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    w = records.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy(*partition_by)
     if processing_time:
         w = w.trigger(processingTime=processing_time)
     elif available_now:

@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.filters import in_box
-from postpulse.operators.records import RECORD_KEY, WRONG_LANGUAGE, inspect_records
+from postpulse.operators.records import RECORD_KEY, WRONG_LANGUAGE, inspect_records, non_notice
 from postpulse.sources.queue import write_folder
 
 
@@ -16,27 +15,25 @@ def gate(records: DataFrame) -> DataFrame:
     return records.filter(~F.col("is_notice") & (F.col("verdict") != F.lit(WRONG_LANGUAGE)))
 
 
-def verdict_log(stream: DataFrame) -> DataFrame:
-    """One verdict row per non-notice record, for monitoring."""
-    r = inspect_records(stream)
-    return r.filter(~F.col("is_notice")).select(*RECORD_KEY, "arrival_time", "verdict")
-
-
 def accepted_values(stream: DataFrame) -> DataFrame:
     """Gate-passing records, unchanged, in the feed layout."""
     r = inspect_records(stream)
     return gate(r).select(*RECORD_KEY, "arrival_time", "value")
 
 
-def subscribed_values(stream: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
-    """Gate-passing posts inside one location box, unchanged, in the feed layout.
+def judged_values(stream: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """Every non-notice record with its verdict and whether it is ``published``.
 
-    The shipped subscription has no keywords or accounts and one box, so
-    records that are not posts or have no coordinates are not published.
+    Published are posts that pass the gate and lie inside one location box; only
+    they keep their ``value``, unchanged. The shipped subscription has no keywords
+    or accounts, so records that are not posts or have no coordinates stay out.
     """
-    r = gate(inspect_records(stream)).filter(F.col("is_object"))
     west, south, east, north = box
-    return in_box(r, west, south, east, north).select(*RECORD_KEY, "arrival_time", "value")
+    inside = F.col("lon").between(west, east) & F.col("lat").between(south, north)
+    published = F.coalesce(F.col("is_object") & (F.col("verdict") != F.lit(WRONG_LANGUAGE)) & inside, F.lit(False))
+    return (non_notice(inspect_records(stream)).withColumn("published", published)
+            .select(*RECORD_KEY, "arrival_time", "verdict", F.when(F.col("published"), F.col("value")).alias("value"),
+                    "published"))
 
 
 def run_publish(values: DataFrame, queue_dir: str, checkpoint: str, available_now: bool = True):

@@ -144,3 +144,26 @@ def test_live_push_sends_the_current_window_and_resumes(spark, split, capsys):
     assert {(u, urllib.parse.parse_qs(b)["JSON"][0]) for u, b in sent.messages[4:]} == {
         ("http://dashboard.invalid/" + r["route"], r["payload"]) for r in current}
     assert "update_tweet_counters" in capsys.readouterr().out
+
+
+def test_ingest_logs_every_verdict_and_publishes_the_box_once(spark, split):
+    data, work, _ = split
+    run = tempfile.mkdtemp(prefix="run-", dir=work)
+    published = streams.ingest_gate_publish(spark, data, run)
+    records = base.records(spark, data).filter(~F.col("is_notice"))
+    inside = records.filter("is_object AND verdict != 'wrong_language' AND lon BETWEEN -124.48 AND -114.13 "
+                            "AND lat BETWEEN 32.53 AND 42.01")
+    expected = _rows(inside.select(*RECORD_KEY, "value"))
+    assert expected and _rows(published) == expected
+    log = spark.read.parquet(os.path.join(run, "judged"))
+    assert _rows(log.select(*RECORD_KEY, "verdict")) == _rows(records.select(*RECORD_KEY, "verdict"))
+    assert log.filter("NOT published AND value IS NOT NULL").isEmpty()
+    assert _rows(streams.ingest_gate_publish(spark, data, run)) == expected  # resumed: nothing twice
+
+
+def test_california_boards_equal_batch(spark, split):
+    data, _, _ = split
+    inside = base.scored(spark, data).filter("lon BETWEEN -124.48 AND -114.13 AND lat BETWEEN 32.53 AND 42.01")
+    got = streams.california_trend_boards(spark, data)
+    expected = trend_boards_of(inside)
+    assert _rows(got.select(*T.BOARD_COLUMNS)) == _rows(expected.select(*T.BOARD_COLUMNS)) != []
