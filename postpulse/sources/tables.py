@@ -20,6 +20,8 @@ FEED_SCHEMA = T.StructType([
 
 RECORD_KEY = ["topic", "record_partition", "record_offset"]
 
+SPLIT_BYTES = 128 << 20  # Spark's default for a file split
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,17 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores.
+    """Spread records smaller than one file split over the cluster's cores.
 
-    A large feed arrives in many files and splits, and is left alone. A feed
-    stored as a single row group reads as one task, which would leave all but
-    one core idle through parsing and scoring; only then it is spread
-    round-robin, a shuffle of a small input.
+    A small feed or micro-batch often lies in a single row group, which one task
+    would parse and score while all other cores idle. Anything larger is never
+    shuffled, however many cores there are.
     """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if size <= SPLIT_BYTES and df.rdd.getNumPartitions() < cores else df
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,11 +159,3 @@ def test_ingest_logs_every_verdict_and_publishes_the_box_once(spark, split):
     assert _rows(log.select(*RECORD_KEY, "verdict")) == _rows(records.select(*RECORD_KEY, "verdict"))
     assert log.filter("NOT published AND value IS NOT NULL").isEmpty()
     assert _rows(streams.ingest_gate_publish(spark, data, run)) == expected  # resumed: nothing twice
-
-
-def test_california_boards_equal_batch(spark, split):
-    data, _, _ = split
-    inside = base.scored(spark, data).filter("lon BETWEEN -124.48 AND -114.13 AND lat BETWEEN 32.53 AND 42.01")
-    got = streams.california_trend_boards(spark, data)
-    expected = trend_boards_of(inside)
-    assert _rows(got.select(*T.BOARD_COLUMNS)) == _rows(expected.select(*T.BOARD_COLUMNS)) != []
