@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.operators import delivery as D
 from postpulse.operators import results as RS
 from postpulse.operators.records import inspect_records, with_event_time
-from postpulse.plans import delivery, trends
+from postpulse.plans import delivery, subscription, trends
 from tests.helpers import T0, feed, post
 
 
@@ -95,3 +95,17 @@ def test_posting_rate_is_cut_to_whole_posts(spark):
     totals = spark.createDataFrame([(T0, T0 + seconds(900), n) for n in (14, 15, 44)],
                                    "window_start timestamp, window_end timestamp, total long")
     assert rows(RS.posts_per_minute(totals, 900), "total", "posts_per_minute") == {(14, 0), (15, 1), (44, 2)}
+
+
+def test_sentiment_of_boxes_and_keywords(spark, tmp_path):
+    feed(spark, [post(1, "a good day", lon=1.0, lat=1.0), post(2, "a bad Day", lon=0.0, lat=2.0), post(3, "good", lon=9.0, lat=9.0)]
+         ).write.parquet(f"{tmp_path}/feed.parquet")
+    spark.createDataFrame([("good", 2), ("bad", -2)], "word string, weight int").write.parquet(f"{tmp_path}/lexicon.parquet")
+    spark.createDataFrame([("DAY",), ("good day",), ("night",)], "keyword string").write.parquet(f"{tmp_path}/keywords.parquet")
+    spark.createDataFrame([(1, "near", 0.0, 0.0, 2.0, 2.0), (2, "empty", 20.0, 20.0, 21.0, 21.0), (3, "turned", 2.0, 0.0, 0.0, 2.0)],
+                          "box_id int, box_name string, west double, south double, east double, north double"
+                          ).write.parquet(f"{tmp_path}/boxes.parquet")
+    counts = ["total", "negative", "neutral", "positive"]
+    assert rows(subscription.box_sentiment_totals(spark, str(tmp_path)), "box_id", *counts) == {(1, 2, 1, 0, 1), (2, 0, 0, 0, 0)}
+    assert rows(subscription.keyword_sentiment_totals(spark, str(tmp_path)), "phrase", *counts) == {
+        ("day", 2, 1, 0, 1), ("good day", 1, 0, 0, 1), ("night", 0, 0, 0, 0)}
