@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -125,11 +125,32 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Other columns are not returned.
     """
     rows = written(fingerprints(documents.select(key, text), text, width).select(key, "simhash"), "simhash")
-    distinct = written(rows.groupBy("simhash").agg(F.min(key).alias("least")), "simhash-distinct")
-    keyed = distinct.select("simhash").mapInArrow(with_keys, "bucket long, member long")
-    links = cells(keyed, "simhash-buckets").mapInArrow(links_in_cells, "a long, b long")
-    roots = connected_components(links, "simhash-links").withColumnRenamed("node", "simhash")
-    placed = distinct.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+    placed = with_roots(rows.groupBy("simhash").agg(F.min(key).alias("least")))
     least = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     named = written(placed.join(least, "root").select("simhash", "component_id"), "simhash-components")
     return rows.join(named, "simhash").select(key, "simhash", "component_id")
+
+
+def with_roots(prints: DataFrame) -> DataFrame:
+    """Rows of different fingerprints in ``simhash`` with ``root``, which those of a component share."""
+    distinct = written(prints, "simhash-distinct")
+    keyed = distinct.select("simhash").mapInArrow(with_keys, "bucket long, member long")
+    links = cells(keyed, "simhash-buckets").mapInArrow(links_in_cells, "a long, b long")
+    roots = connected_components(links, "simhash-links").withColumnRenamed("node", "simhash")
+    return distinct.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
+
+
+def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4) -> DataFrame:
+    """One row of each component: that with the smallest key, null keys last.
+
+    Rows are told apart by a hash of all their columns, as keys may be null or
+    repeated. Of rows that are equal in all columns, one is kept.
+    """
+    hashed = documents.withColumn("row_hash", F.xxhash64(*documents.columns, *(F.isnull(c) for c in documents.columns)))
+    place = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), "row_hash").alias("place")
+    rows = written(fingerprints(hashed, text, width).select(place, "simhash"), "simhash")
+    placed = with_roots(rows.groupBy("simhash").agg(F.min("place").alias("least")))
+    kept = written(placed.groupBy("root").agg(F.min("least").alias("least")).select("least.row_hash"), "simhash-kept")
+    equal = Window.partitionBy("row_hash", key).orderBy("row_hash")
+    return (hashed.hint("merge").join(kept, "row_hash", "left_semi").withColumn("equal_row", F.row_number().over(equal))
+            .filter("equal_row = 1").select(*documents.columns))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from corpus_pipeline import drop_near_copies
 from postpulse.llm import simhash, vectors
 from postpulse.llm.buckets import cells, close_pairs, whole_cells
 from postpulse.llm.components import connected_components
@@ -78,6 +79,19 @@ def test_simhash_keeps_repeated_rows_and_empty_tables(spark):
     assert simhash.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_one_row_of_each_near_copy_group_stays_whatever_its_id(spark):
+    text = lambda n: " ".join(hashlib.sha256(f"{n} {i}".encode()).hexdigest()[:6] for i in range(400))
+    near = lambda n: f"{text(n)} end"
+    assert (simhash.fingerprint(text(1)) ^ simhash.fingerprint(near(1))).bit_count() <= simhash.MOST_BITS
+    rows = [(None, text(0), "clean"), (None, text(1), "all null"), (None, near(1), "all null"), (7, text(2), "null and 7"),
+            (None, near(2), "null and 7"), (5, text(3), "repeated id"), (5, near(3), "repeated id"), (5, text(4), "other text of 5"),
+            (9, text(5), "equal rows"), (9, text(5), "equal rows"), (None, None, "no text"), (3, "", "no text")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = [(r["source"], r["doc_id"]) for r in drop_near_copies(spark, documents, "").collect()]
+    assert sorted(kept, key=str) == sorted([("clean", None), ("all null", None), ("null and 7", 7), ("repeated id", 5),
+                                            ("other text of 5", 5), ("equal rows", 9), ("no text", 3)], key=str)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(200, 260)]
