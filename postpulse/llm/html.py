@@ -3,7 +3,8 @@
 For each block element the density is its characters per tag, adjusted by how
 much of them stands in links. The element whose children's densities sum to
 most holds the article; other elements at least as dense as the sparsest one on
-the way from the body to it belong to it too.
+the way from the body to it belong to it too. Elements whose names mark them as
+parts around an article are left out, unless the article stands in them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import html as references
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -46,6 +48,7 @@ class Block:
     tag: str
     parent: Block | None = None
     left_out: bool = False
+    names: set[str] = field(default_factory=set)
     parts: list[str | Block] = field(default_factory=list)
     tags: int = 1
     chars: int = 0
@@ -58,17 +61,19 @@ class Block:
         return [p for p in self.parts if isinstance(p, Block)]
 
 
-def is_around(tag: str, attributes: str, inside: Block) -> bool:
-    """Whether an element is left out with all it holds."""
-    if tag in LEFT_OUT:
-        return True
-    if tag in ("body", "html", "article", "main"):
-        return False
+def is_left_out(tag: str, inside: Block) -> bool:
+    """Whether an element of this kind is left out with all it holds."""
     if tag == "header":
         while inside and inside.tag not in ("article", "main"):
             inside = inside.parent
         return inside is None
-    return any(AROUND & set(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in NAMES.finditer(attributes))
+    return tag in LEFT_OUT
+
+
+def names_around(attributes: str) -> set[str]:
+    """The names in class, id and role that have a word for parts around an article."""
+    names = {name for m in NAMES.finditer(attributes) for name in "".join(m.groups("")).lower().split()}
+    return {name for name in names if AROUND & set(re.split(r"[^a-z]+", name))}
 
 
 def parse(page: str) -> Block:
@@ -101,7 +106,7 @@ def parse(page: str) -> Block:
                 add(" " if tag == "br" else "")
             elif inline_left_out and tag == inline_left_out[0]:
                 inline_left_out.pop() if closing else inline_left_out.append(tag)
-            elif not closing and not inline_left_out and is_around(tag, m[3], now):
+            elif not closing and not inline_left_out and names_around(m[3]):
                 inline_left_out.append(tag)
         elif tag in VOID:
             now.parts.append(Block(tag, now))
@@ -117,7 +122,7 @@ def parse(page: str) -> Block:
             while block is not root and block.tag in ended:
                 block = block.parent
             now, links, inline_left_out = block, 0, []
-            inner = Block(tag, now, now.left_out or is_around(tag, m[3], now))
+            inner = Block(tag, now, now.left_out or is_left_out(tag, now), names_around(m[3]))
             now.parts.append(inner)
             now = inner
     add(CUT_OFF_TAG.sub("", page[at:]))
@@ -135,6 +140,12 @@ def in_order(root: Block) -> list[Block]:
     return found
 
 
+def above(block: Block) -> Iterator[Block]:
+    """The blocks that hold this one, the innermost first."""
+    while block := block.parent:
+        yield block
+
+
 def measure(blocks: list[Block]) -> None:
     """Set the densities; the list holds the outermost block first."""
     for block in reversed(blocks):
@@ -152,12 +163,42 @@ def measure(blocks: list[Block]) -> None:
         block.sum = sum(inner.density for inner in block.blocks()) or block.density
 
 
+def leave_out_by_name(root: Block) -> None:
+    """Leave out the elements named as parts around an article, except those that hold it.
+
+    The article is the densest subtree, sought in <article> and <main> if the
+    page has them. Readers' comments can outweigh it, so it is not sought in
+    elements named as such first of all, like ``comment-list``, unless an
+    <article> or <main> without a name of this kind stands in them.
+    """
+    blocks = in_order(root)
+    named = [b for b in blocks if b.names and b.tag not in ("body", "html", "article", "main")]
+    if not named:
+        return
+    inside, around = set(), set()
+    for block in blocks:
+        if block.tag in ("article", "main") and not block.names:
+            around.update(above(block))
+            inside.add(block)
+        elif block.parent in inside:
+            inside.add(block)
+    for block in named:
+        block.left_out = block not in around and any(name.startswith("comment") for name in block.names)
+    sought = in_order(root)
+    counts = [(b.tags, b.chars, b.link_tags, b.link_chars) for b in sought]
+    measure(sought)
+    best = max([b for b in sought if b in inside and b.chars] or sought, key=lambda b: b.sum)
+    for block, own in zip(sought, counts):
+        block.tags, block.chars, block.link_tags, block.link_chars = own
+    holding = {best, *above(best)}
+    for block in named:
+        block.left_out = block not in holding
+
+
 def article(blocks: list[Block]) -> Block:
     """The smallest element that holds the densest subtree and all others that are dense enough."""
     best = max(blocks, key=lambda b: b.sum)
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = [best, *above(best)]
     threshold = min(b.density for b in path)
     held = set(path)
     for block in blocks:
@@ -187,7 +228,9 @@ def texts(block: Block) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; empty if the page has none."""
-    blocks = in_order(parse(page or ""))
+    root = parse(page or "")
+    leave_out_by_name(root)
+    blocks = in_order(root)
     measure(blocks)
     return "\n\n".join(texts(article(blocks))) if blocks[0].chars else ""
 

@@ -107,6 +107,18 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "Title & more\n\nFirst bold text with a link. Next line.\n\nSecond <p> part"
 
 
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="layout has-sidebar"', 'id="page-with-nav"',
+                                     'class="comments-open"'])
+def test_article_in_an_element_named_after_its_surroundings(wrapper):
+    text = "A long first part, with commas and more than a few words in it."
+    around = '<div class="sidebar"><p>Other news of the day</p></div><div id="comments"><p>' + "A reader disagrees. " * 50 + "</p></div>"
+    for tag in ("article", "main"):
+        assert main_text(f"<body><div {wrapper}><{tag}><p>{text}</p><p>{text}</p></{tag}>{around}</div>") == f"{text}\n\n{text}"
+    if "comments" not in wrapper:
+        assert main_text(f"<body><div {wrapper}><div><p>{text}</p><p>{text}</p></div>{around}</div>") == f"{text}\n\n{text}"
+        assert main_text(f"<body><div {wrapper}><p>{text}</p><p>{text}</p></div>{around}") == f"{text}\n\n{text}"
+
+
 def test_odd_pages(spark):
     pages = {None: "", "": "", "just text": "just text", "<p>a<p>b": "a\n\nb", "<nav>x</nav>": "", "<p>1 < 2 &amp 3": "1 < 2 & 3",
              "<article><p>cut off <b": "cut off", "<div>" * 3000 + "deep": "deep", "<script>never closed": ""}
