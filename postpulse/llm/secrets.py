@@ -25,6 +25,7 @@ STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 IDENTIFIER = re.compile(r"[-_/+=]*(?:(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+=]+)*(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+=]*")
+LETTERS = re.compile(r"[A-Za-z]+")
 MOST_CHARS_PER_TOKEN = 2.0
 
 
@@ -40,9 +41,21 @@ def vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("secrets", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+def is_identifier(string: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string is made of numbers and words; random letters have few characters per token in any case.
+
+    Where letters are no more than half of the string, they are too few to tell.
+    """
+    if not IDENTIFIER.fullmatch(string):
+        return False
+    parts = LETTERS.findall(string.lower())
+    letters = sum(map(len, parts))
+    return 2 * letters <= len(string) or letters > MOST_CHARS_PER_TOKEN * sum(len(encoding.encode_ordinary(p)) for p in parts)
+
+
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
     """Whether a string has few characters per token and is no digest, UUID or identifier made of words and numbers."""
-    if DIGEST.fullmatch(string) or UUID.fullmatch(string) or IDENTIFIER.fullmatch(string):
+    if DIGEST.fullmatch(string) or UUID.fullmatch(string) or is_identifier(string, encoding):
         return False
     return len(string) <= MOST_CHARS_PER_TOKEN * len(encoding.encode_ordinary(string))
 

@@ -36,6 +36,13 @@ def test_random_strings_are_told_from_digests_and_names(encoding):
         assert not is_random(known, encoding), known
 
 
+def test_random_letters_in_one_case_are_no_identifier(encoding):
+    for made_up in ("qzkvwplmbtrhgdsyncjxfqwzkvpbtmrx", "QXZKV-WPLMB-TRHGD-SYNCJ", "xkqzp_wvbtm_2024_rhgdq_zjfkx"):
+        assert find_secrets(f"see {made_up} there", encoding) == [("random", 4, 4 + len(made_up))], made_up
+    for known in ("MAXIMUM_CONNECTION_TIMEOUT_SECONDS", "user-profile-settings-page", "part-00000-2024-01-02-x", "Internationalization-Guide"):
+        assert not is_random(known, encoding), known
+
+
 def test_spans_of_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, f"{'long text ' * 50_000}{RANDOM}", 0), (3, RANDOM, 0)]
     got = secret_spans(spark.createDataFrame(rows, "doc_id long, text string, spans int"), default_ranks()).collect()
