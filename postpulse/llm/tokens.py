@@ -91,16 +91,24 @@ class WordIds(dict):
 
 
 class Encoder:
-    """Encodes texts with a byte-level BPE file; strings of special tokens are ordinary text."""
+    """Encodes texts with a byte-level BPE file; strings that the file adds as tokens get their own ids."""
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
         self.words = WordIds(tokenizer)
+        added = tokenizer.get_added_tokens_decoder()
+        if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
+            raise ValueError(f"{path} has added tokens that depend on the text around them")
+        self.added = {token.content: struct.pack("<I", i) for i, token in added.items()}
+        longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
+        self.around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids and the end id, four bytes each; null counts as empty."""
-        return b"".join(map(self.words.__getitem__, WORD.findall(text or ""))) + struct.pack("<I", END_ID)
+        parts = self.around_added.split(text or "")
+        ids = [b"".join(map(self.words.__getitem__, WORD.findall(part))) for part in parts[::2]]
+        ids[1:] = [self.added[token] + following for token, following in zip(parts[1::2], ids[1:])]
+        return b"".join(ids) + struct.pack("<I", END_ID)
 
     def small_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of ``batches`` in batches whose ids take little memory; frees most words at the end."""

@@ -15,13 +15,12 @@ from postpulse.llm.token_files import FrameReader, opened, read_token_files, wri
 from postpulse.llm.tokens import END_ID, default_tokenizer, encoder
 
 ODD = ["", None, " ", "a  b", " a", "a \n b", "a\n\n b c \n", "it's we'll 12 3a b4 ¡hola!", "日本 語 🙂 🙂", "a\x1c b", "end ",
-       "<|endoftext|> x", "Crème brûlée, déjà vu.", "　 wide", "word " * 3000]
+       "<|endoftext|> x", "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext|", "Crème brûlée, déjà vu.", "　 wide", "word " * 3000]
 
 
 @pytest.fixture(scope="module")
 def whole():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
 
 
