@@ -149,8 +149,13 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     hashed = documents.withColumn("row_hash", F.xxhash64(*documents.columns, *(F.isnull(c) for c in documents.columns)))
     place = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), "row_hash").alias("place")
     rows = written(fingerprints(hashed, text, width).select(place, "simhash"), "simhash")
-    placed = with_roots(rows.groupBy("simhash").agg(F.min("place").alias("least")))
-    kept = written(placed.groupBy("root").agg(F.min("least").alias("least")).select("least.row_hash"), "simhash-kept")
+    counted = rows.groupBy("simhash", "place").agg(F.count("*").alias("equal_rows"))
+    placed = with_roots(counted.groupBy("simhash").agg(F.min(F.struct("place", "equal_rows")).alias("least")))
+    kept = written(placed.groupBy("root").agg(F.min("least").alias("least"))
+                   .select("least.place.row_hash", "least.equal_rows"), "simhash-kept")
+    repeated = written(kept.filter("equal_rows > 1"), "simhash-kept-repeated")  # mostly empty, so that its join costs nothing
     equal = Window.partitionBy("row_hash", key).orderBy("row_hash")
-    return (hashed.hint("merge").join(kept, "row_hash", "left_semi").withColumn("equal_row", F.row_number().over(equal))
-            .filter("equal_row = 1").select(*documents.columns))
+    firsts = (hashed.join(repeated, "row_hash", "left_semi").withColumn("equal_row", F.row_number().over(equal))
+              .filter("equal_row = 1"))
+    single = hashed.join(kept.filter("equal_rows = 1"), "row_hash", "left_semi")
+    return single.select(*documents.columns).unionAll(firsts.select(*documents.columns))
