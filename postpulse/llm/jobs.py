@@ -1,4 +1,4 @@
-"""Jobs on the tables ``documents``, ``labels``, ``pages`` and ``embeddings`` of a data folder.
+"""Jobs on the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` of a data folder.
 
 Each takes (spark, data_dir), works on the whole table and returns a compact
 description of what its operator made, such as counts, places and checksums.
@@ -14,7 +14,9 @@ from postpulse.llm.exact import exact_groups, single_spaced
 from postpulse.llm.html import extracted
 from postpulse.llm.mixing import mixed, words
 from postpulse.llm.packing import pack, token_pieces
+from postpulse.llm.search import index_documents, search
 from postpulse.llm.secrets import default_ranks, secret_spans
+from postpulse.llm.shards import balanced_shards
 from postpulse.llm.token_files import read_token_files, write_token_files
 from postpulse.llm.tokens import default_tokenizer
 from postpulse.llm.toxicity import fit_toxicity
@@ -25,6 +27,9 @@ from postpulse.sources.tables import read_table
 #: Verdicts of the hosts and paths that the crawl distinguishes.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+SHARDS = 40
+ROW_BYTES = 16  # that a row takes in a shard beside its text
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of at most 1024 tokens."""
@@ -97,3 +102,17 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     text = single_spaced("text")
     rows = read_table(spark, data_dir, "documents").select("doc_id", text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
     return exact_groups(rows, "doc_id", "text").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search(index_documents(read_table(spark, data_dir, "documents")), read_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard of every document, contiguous by id and nearly equal in bytes; another number of shards would move any row."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return balanced_shards(rows, SHARDS, "size", ["doc_id", "text_crc32", "size"]).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
