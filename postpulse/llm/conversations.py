@@ -148,9 +148,11 @@ def with_faults(rows: DataFrame) -> DataFrame:
     it is shuffled.
     """
     blank = ~F.col("text").rlike(f"[^{WHITE}]")
-    digest = F.sha2(F.concat_ws(":", F.isnull("key").cast("string"), F.col("key").cast("string"), F.length("role"), "role", "text"), 256)
-    rows = rows.withColumn("digest", F.when(~blank, digest)).withColumn("place", F.struct(F.isnotnull("turn").alias("given"), "turn"))
-    repeated = (rows.filter("digest is not null").groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    # Blank rows match nothing; their turn keeps them from meeting in one task.
+    said = F.concat_ws(":", F.isnull("key").cast("string"), F.col("key").cast("string"), F.when(blank, F.col("turn")),
+                       F.length("role"), "role", "text")
+    rows = rows.withColumn("digest", F.sha2(said, 256)).withColumn("place", F.struct(F.isnotnull("turn").alias("given"), "turn"))
+    repeated = (rows.filter(~blank).groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
                 .filter("first != last").select("digest", "first"))
     fault = (F.when(blank, BLANK).when(F.col("place") > F.col("first"), DUPLICATE)
              .when(F.col("text").rlike(f"[^{WHITE}.!?][{WHITE}]*\\z"), TRUNCATED))

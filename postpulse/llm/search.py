@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import written
+from postpulse.llm.worker_memory import give_back
 
 #: ASCII letters in lower case, digits and all bytes of other characters; everything else parts words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -90,6 +91,8 @@ def index_documents(documents: DataFrame, key: str = "doc_id", text: str = "text
                     segment = Segment()
         if segment.keys:
             yield segment.batch(key_type)
+        del segment
+        give_back()
 
     kind = documents.schema[key].dataType.simpleString()
     return written(documents.select(key, text).mapInArrow(index, INDEX.format(key=kind)), "search-index")

@@ -6,12 +6,13 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
+from postpulse.llm.worker_memory import kept_alone
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the vocabulary.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,7 +35,7 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
-@lru_cache(maxsize=2)
+@kept_alone
 def vocabulary(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}

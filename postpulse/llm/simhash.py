@@ -11,7 +11,6 @@ key are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +23,7 @@ from xxhash import xxh64_intdigest
 from postpulse.llm.buckets import cells, close_pairs, forest, whole_cells
 from postpulse.llm.components import connected_components
 from postpulse.llm.tables import written
+from postpulse.llm.worker_memory import give_back, kept_alone
 
 SEED = 42
 MOST_BITS = 4
@@ -51,8 +51,10 @@ def fingerprint(text: str | None, width: int = 4) -> int:
 def fingerprints(documents: DataFrame, text: str = "text", width: int = 4) -> DataFrame:
     """``documents`` with the 64-bit fingerprint of each text in column ``simhash``."""
     @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
+    def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
+        give_back()
 
     return documents.withColumn("simhash", simhash(text))
 
@@ -65,7 +67,7 @@ def remainder(words: np.ndarray) -> np.ndarray:
     return words
 
 
-@lru_cache(maxsize=1)
+@kept_alone
 def nearest_codewords() -> np.ndarray:
     """The number (its 12 leading bits) of the codeword nearest to each 23-bit word."""
     errors = np.array([sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(23), n)], np.int32)
@@ -146,16 +148,17 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     Rows are told apart by a hash of all their columns, as keys may be null or
     repeated. Of rows that are equal in all columns, one is kept.
     """
-    hashed = documents.withColumn("row_hash", F.xxhash64(*documents.columns, *(F.isnull(c) for c in documents.columns)))
-    place = F.struct(F.isnull(key).alias("unnamed"), F.col(key).alias("key"), "row_hash").alias("place")
-    rows = written(fingerprints(hashed, text, width).select(place, "simhash"), "simhash")
+    row_hash = F.xxhash64(*documents.columns, *(F.isnull(c) for c in documents.columns))
+    hashed = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(text).alias("text"), row_hash.alias("row_hash"))
+    place = F.struct(F.isnull("key").alias("unnamed"), "key", "row_hash").alias("place")
+    rows = written(fingerprints(hashed, "text", width).select(place, "simhash"), "simhash")
     counted = rows.groupBy("simhash", "place").agg(F.count("*").alias("equal_rows"))
     placed = with_roots(counted.groupBy("simhash").agg(F.min(F.struct("place", "equal_rows")).alias("least")))
     kept = written(placed.groupBy("root").agg(F.min("least").alias("least"))
                    .select("least.place.row_hash", "least.equal_rows"), "simhash-kept")
     repeated = written(kept.filter("equal_rows > 1"), "simhash-kept-repeated")  # mostly empty, so that its join costs nothing
-    equal = Window.partitionBy("row_hash", key).orderBy("row_hash")
+    equal = Window.partitionBy("row_hash", "key").orderBy("row_hash")
     firsts = (hashed.join(repeated, "row_hash", "left_semi").withColumn("equal_row", F.row_number().over(equal))
               .filter("equal_row = 1"))
     single = hashed.join(kept.filter("equal_rows = 1"), "row_hash", "left_semi")
-    return single.select(*documents.columns).unionAll(firsts.select(*documents.columns))
+    return single.select("row.*").unionAll(firsts.select("row.*"))

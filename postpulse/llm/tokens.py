@@ -12,12 +12,13 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import islice
 
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from postpulse.llm.worker_memory import give_back, kept_alone
+
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 200_000
@@ -116,10 +117,10 @@ class Encoder:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 yield batch.slice(at, BATCH_ROWS)
         self.words.shrink()
-        pa.default_memory_pool().release_unused()  # workers live on, beside those of later steps
+        give_back()
 
 
-@lru_cache(maxsize=2)
+@kept_alone
 def encoder(path: str) -> Encoder:
     """One encoder per worker and file, shared by all its tasks."""
     return Encoder(path)

@@ -10,7 +10,6 @@ letter.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import written
+from postpulse.llm.worker_memory import give_back, kept_alone
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -32,7 +32,7 @@ MOST_LABELS = 100_000  # texts that the classes are learned from; their keys are
 ORDINARY, TOXIC, ORDINARY_SCALED, TOXIC_SCALED, UNLABELLED = range(5)
 
 
-@lru_cache(maxsize=1)
+@kept_alone
 def letters() -> np.ndarray:
     """A number from 1 to 1023 for each code point that is a letter, 0 for others."""
     codes = np.arange(0x110000)
@@ -86,6 +86,7 @@ def count_expressions(texts: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [found.field("values"), pa.array(np.full(len(found), kind, np.int32)), found.field("counts")],
                         ["run", "kind", "uses"])
+        give_back()
 
     counted = texts.select("text", "kind").mapInArrow(count, "run long, kind int, uses long")
     return counted.groupBy("run").agg(F.array(*(
@@ -147,15 +148,17 @@ class ToxicityModel(NamedTuple):
         ratios = self.ratios
 
         @F.pandas_udf("double")
-        def score(texts: pd.Series) -> pd.Series:
-            found = []
-            for block in blocks(texts, SCORED_LETTERS):
-                runs, begins = expressions(block)
-                values = np.r_[ratios[slot(runs)].astype(np.float64), 0.0]
-                ends = np.r_[begins[1:], len(runs)]
-                mean = np.add.reduceat(values, begins) / np.maximum(ends - begins, 1)
-                found.append(np.where(ends - begins >= ORDER, mean, -np.inf))
-            return pd.Series(np.concatenate(found) if found else [], dtype="float64")
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in batches:
+                found = [np.empty(0)]
+                for block in blocks(texts, SCORED_LETTERS):
+                    runs, begins = expressions(block)
+                    values = np.r_[ratios[slot(runs)].astype(np.float64), 0.0]
+                    ends = np.r_[begins[1:], len(runs)]
+                    mean = np.add.reduceat(values, begins) / np.maximum(ends - begins, 1)
+                    found.append(np.where(ends - begins >= ORDER, mean, -np.inf))
+                yield pd.Series(np.concatenate(found))
+            give_back()
 
         return score(text)
 
