@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first of the documents whose texts are equal, white space apart."""
-    groups = exact_groups(docs.withColumn("single_spaced_text", single_spaced("text")), "doc_id", "single_spaced_text")
-    return groups.filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", single_spaced("text").alias("text"))
+    return exact_groups(rows, "doc_id", "text").filter("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as a mix of their sources by weight takes them."""
-    sized = docs.withColumn("word_count", words("text"))
-    return repeated(mixed(sized, size="word_count")).select(*docs.columns)
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", words("text").alias("size"))
+    return repeated(mixed(sized)).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
