@@ -160,5 +160,6 @@ def without_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "
     equal = Window.partitionBy("row_hash", "key").orderBy("row_hash")
     firsts = (hashed.join(repeated, "row_hash", "left_semi").withColumn("equal_row", F.row_number().over(equal))
               .filter("equal_row = 1"))
-    single = hashed.join(kept.filter("equal_rows = 1"), "row_hash", "left_semi")
+    # Nearly all rows are kept, so the list of them is never small beside the table: the same join serves every size.
+    single = hashed.hint("merge").join(kept.filter("equal_rows = 1"), "row_hash", "left_semi")
     return single.select("row.*").unionAll(firsts.select("row.*"))
