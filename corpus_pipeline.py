@@ -14,7 +14,7 @@ from postpulse.llm import simhash
 from postpulse.llm.exact import exact_groups, single_spaced
 from postpulse.llm.jobs import packed
 from postpulse.llm.mixing import mixed, repeated, words
-from postpulse.llm.tables import written
+from postpulse.llm.tables import small_batches, written
 from postpulse.llm.toxicity import fit_toxicity
 from postpulse.sources.tables import read_table
 
@@ -58,6 +58,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages on the table ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
