@@ -22,6 +22,14 @@ def removal_notices(feed: DataFrame) -> DataFrame:
             .select("deleted_post", "withdrawn_user", "up_to_post").distinct())
 
 
+def removed_or_withdrawn(posts: DataFrame, notices: DataFrame) -> DataFrame:
+    """The posts that ``apply_removals`` would drop or change."""
+    deleted = notices.select(F.col("deleted_post").alias("post_id")).filter("post_id is not null").distinct()
+    up_to = notices.filter("withdrawn_user is not null").groupBy(F.col("withdrawn_user").alias("user_id")).agg(F.max("up_to_post").alias("_up_to"))
+    located = posts.filter("lon is not null or lat is not null").join(up_to, "user_id").filter("post_id <= _up_to")
+    return posts.join(deleted, "post_id", "left_semi").unionByName(located.select(*posts.columns))
+
+
 def apply_removals(posts: DataFrame, notices: DataFrame) -> DataFrame:
     """Posts without the deleted ones; withdrawn locations are NULL. Posts without ids stay."""
     deleted = notices.filter(F.col("deleted_post").isNotNull()).select(F.col("deleted_post").alias("post_id")).distinct()

@@ -10,9 +10,9 @@ from postpulse.operators import records as R
 from postpulse.operators import sentiment as S
 from postpulse.operators.tallies import mood_tally
 from postpulse.plans import base
-from postpulse.session import run_dir
+from postpulse.session import run_dir, written
 from postpulse.sources.tables import read_table
-from postpulse.sources.versions import merge_rows
+from postpulse.sources.parts import merge_rows
 
 
 def record_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def text_quarantine(spark: SparkSession, data_dir: str, table_dir: str | None =
     records = base.records(spark, data_dir)
     if strict:
         R.require_analysable(records).write.format("noop").mode("overwrite").save()
-    return merge_rows(R.text_quarantine(records), table_dir or run_dir(spark, "text_quarantine"), R.RECORD_KEY)
+    return merge_rows(written(R.text_quarantine(records), "quarantined"), table_dir or run_dir(spark, "text_quarantine"), R.RECORD_KEY)
 
 
 def lexicon_entries(spark: SparkSession, data_dir: str) -> DataFrame:

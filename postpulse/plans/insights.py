@@ -5,16 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.operators import network as N
 from postpulse.operators import tallies as T
 from postpulse.operators.agreement import rater_agreement as agreement_of
 from postpulse.operators.records import RECORD_KEY, parse_posts
-from postpulse.operators.removals import apply_removals, removal_notices
+from postpulse.operators.removals import apply_removals, removal_notices, removed_or_withdrawn
 from postpulse.plans import base
-from postpulse.session import run_dir, shared_dir
+from postpulse.session import run_dir, shared_dir, written
+from postpulse.sources.parts import PART, RECORDS_PER_PART, parts_of, read_parts, record_part, replace_parts
 from postpulse.sources.tables import read_feed, read_table
-from postpulse.sources.versions import read_version, write_version
 
 
 def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,21 +39,22 @@ def late_board_changes(spark: SparkSession, data_dir: str, allowance: int = T.SL
     return T.late_board_changes(base.scored(spark, data_dir), allowance)
 
 
-def compliant_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def compliant_posts(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                    records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """Stored posts after all removal notices, in a table that later runs add to.
 
-    Notices are stored too, so they also work on posts that arrive after them. Versions
-    of the table before the last hold removed posts; delete them as your terms require.
+    Notices are stored too, so they also work on posts that arrive after them. A run
+    writes the parts that its posts come into and those with stored posts that its
+    notices change. Removed posts are then in no file of the table.
     """
     table_dir = table_dir or run_dir(spark, "compliant_posts")
-    notices = removal_notices(read_feed(spark, data_dir))
-    earlier = read_version(spark, os.path.join(table_dir, "notices"))
-    if earlier is not None:
-        notices = notices.unionByName(earlier).distinct()
-    notices = write_version(notices, os.path.join(table_dir, "notices"))
-    posts = parse_posts(base.records(spark, data_dir))
-    folder = os.path.join(table_dir, "posts")
-    stored = read_version(spark, folder)
+    folder, known = os.path.join(table_dir, "posts"), os.path.join(table_dir, "notices")
+    notices = written(removal_notices(read_feed(spark, data_dir)), "notices")
+    posts = written(parse_posts(base.records(spark, data_dir)).withColumn(PART, record_part(records_per_part)), "posts")
+    stored, touched = read_parts(spark, folder), parts_of(posts)
     if stored is not None:
-        posts = stored.join(posts.select(*RECORD_KEY), RECORD_KEY, "left_anti").unionByName(posts)
-    return write_version(apply_removals(posts, notices), folder)
+        touched |= parts_of(removed_or_withdrawn(stored, notices))
+        others = stored.filter(F.col(PART).isin(sorted(touched))).join(posts.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+        posts = posts.unionByName(others)
+    notices.write.mode("append").parquet(known)
+    return replace_parts(apply_removals(posts, spark.read.schema(notices.schema).parquet(known).distinct()), folder, touched)

@@ -15,6 +15,7 @@ from postpulse.operators.filters import in_box, valid_boxes
 from postpulse.functions.scoring import mood_columns
 from postpulse.plans import base
 from postpulse.session import run_dir
+from postpulse.sources.parts import PART, folder_values, replace_parts
 from postpulse.sources.queue import http_form_post, push_results
 from postpulse.sources.tables import read_table
 
@@ -152,24 +153,23 @@ def trend_tally_backfill(spark: SparkSession, data_dir: str, table_dir: str | No
                          hours: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """All windowed tallies of the four boards, without the top-k cut, written to a result table.
 
-    The table is divided by the hour in which windows start, and a run replaces the
-    hours that it rebuilds: all of them, or those from the first of ``hours`` up to
-    the second (both full hours).
+    The table is divided by the hour in which windows start. A run replaces the hours
+    from the first of ``hours`` to the second, both rounded outwards to full hours, or
+    the whole table; hours that have lost all their posts become empty.
     """
     table_dir = table_dir or run_dir(spark, "trend_tally_backfill")
     scored = base.scored(spark, data_dir)
+    hour = F.floor(F.unix_seconds("window_start") / 3600)
     if hours:
-        first, end = hours
-        scored = scored.filter((F.col("event_time") >= F.lit(first))
-                               & (F.col("event_time") < F.lit(end + dt.timedelta(seconds=T.WINDOW_LENGTH))))
-    tallies = T.sliding_tallies(T.board_entries(scored))
+        first, end = int(hours[0].timestamp() // 3600), int(-(-hours[1].timestamp() // 3600))
+        seconds = F.unix_micros("event_time") / 1_000_000
+        scored = scored.filter((seconds >= first * 3600) & (seconds < end * 3600 + T.WINDOW_LENGTH))
+    tallies = T.sliding_tallies(T.board_entries(scored)).withColumn(PART, hour)
     if hours:
-        tallies = tallies.filter((F.col("window_start") >= F.lit(first)) & (F.col("window_start") < F.lit(end)))
-    by_hour = tallies.withColumn("hour", F.floor(F.unix_seconds("window_start") / 3600))
-    # Spark evens out the files of an hour: neither one huge file nor one from every task.
-    (by_hour.hint("rebalance", F.col("hour")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour").parquet(table_dir))
-    return spark.read.parquet(table_dir).select("board", *WINDOW_COLUMNS)
+        tallies, rebuilt = tallies.filter(F.col(PART).between(first, end - 1)), range(first, end)
+    else:
+        rebuilt = folder_values(spark, table_dir, PART)
+    return replace_parts(tallies, table_dir, rebuilt).select("board", *WINDOW_COLUMNS)
 
 
 def dashboard_push_messages(spark: SparkSession, data_dir: str, base_url: str | None = None,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "postpulse", master: str | None = None,
@@ -63,3 +63,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the shared folder."""
     base = shared_dir(spark)
     return os.path.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into a new folder under the shared one and read it back, so later steps don't compute it again."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,7 @@ from postpulse.operators import tallies as T
 from postpulse.operators.records import RECORD_KEY, inspect_records, non_notice, quarantine_reason, with_event_time
 from postpulse.operators.results import push_messages
 from postpulse.operators.sentiment import scored_posts
+from postpulse.sources.parts import folder_values
 from postpulse.sources.tables import spread
 
 PANE_SCHEMA = ("board string, pane_start timestamp, label string, total bigint, negative bigint, neutral bigint, "
@@ -37,13 +38,7 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -
 
 def _stored_slots(spark: SparkSession, path: str) -> set[int]:
     """The slots that a table has folders for."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return set()
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return {int(n.removeprefix("slot=")) for n in names if n.startswith("slot=")}
+    return folder_values(spark, path, "slot")
 
 
 def _read_slots(spark: SparkSession, path: str, schema: str, slots: set[int]) -> DataFrame:

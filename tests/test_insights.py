@@ -13,7 +13,7 @@ from postpulse.operators.agreement import rater_agreement
 from postpulse.operators.records import inspect_records, with_event_time
 from postpulse.operators.sentiment import scored_posts
 from postpulse.plans import insights
-from postpulse.sources.versions import merge_rows
+from postpulse.sources.parts import merge_rows
 from tests.helpers import T0, feed, post
 
 
@@ -101,7 +101,7 @@ def test_merging_twice_replaces_rows(spark, tmp_path):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
     b = spark.createDataFrame([(2, "z"), (3, "w")], "k int, v string")
     for df in (a, a, b):
-        out = merge_rows(df, str(tmp_path / "t"), ["k"])
+        out = merge_rows(df, str(tmp_path / "t"), ["k"], F.pmod("k", F.lit(2)).cast("long"))
     assert sorted(map(tuple, out.collect())) == [(1, "x"), (2, "z"), (3, "w")]
 
 
