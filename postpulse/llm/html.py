@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""", re.DOTALL)
 CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
@@ -31,6 +31,11 @@ LEFT_OUT = RAW | {"head", "nav", "footer", "aside", "form", "button", "select",
 AROUND = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
           "contentinfo", "cookie", "cookies", "consent", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
           "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar"}
+#: Words that go with those in an id; other ids, such as ``related-work``, are places that links lead to.
+WITH_AROUND = {"area", "articles", "bar", "block", "box", "container", "content", "form", "left", "links", "list", "main", "posts",
+               "right", "section", "top", "widget", "wrap", "wrapper"}
+#: Elements that hold others and so can be a part around an article; headings, paragraphs and inline elements are text.
+CONTAINERS = {"center", "details", "div", "dl", "ol", "section", "table", "ul"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that stand inside a line of text.
@@ -70,19 +75,26 @@ def is_left_out(tag: str, inside: Block) -> bool:
     return tag in LEFT_OUT
 
 
-def names_around(attributes: str) -> set[str]:
-    """The names in class, id and role that have a word for parts around an article."""
-    names = {name for m in NAMES.finditer(attributes) for name in "".join(m.groups("")).lower().split()}
-    return {name for name in names if AROUND & set(re.split(r"[^a-z]+", name))}
+def names_around(tag: str, attributes: str) -> set[str]:
+    """The names in class, id and role that mark an element as a part around an article."""
+    found = set()
+    for m in NAMES.finditer(attributes) if tag in CONTAINERS else ():
+        for name in (m[2] or m[3] or m[4] or "").lower().split():
+            words = set(re.findall("[a-z]+", name))
+            # A section is named after its heading, unless it holds what readers say.
+            marks = m[1].lower() != "id" or (words <= AROUND | WITH_AROUND and (tag != "section" or "comments" in words))
+            if marks and AROUND & words:
+                found.add(name)
+    return found
 
 
 def parse(page: str) -> Block:
     """The page's block elements. Inline tags are counted and leave their text to the block around them."""
     root = now = Block("html")
-    links, inline_left_out, at = 0, [], 0
+    links, at = 0, 0
 
     def add(text: str) -> None:
-        if text and not now.left_out and not inline_left_out:
+        if text and not now.left_out:
             now.parts.append(text)
             size = len(text) if not text.isspace() else 0
             now.chars += size
@@ -104,10 +116,6 @@ def parse(page: str) -> Block:
             now.tags += not closing
             if tag in ("br", "wbr", "img"):
                 add(" " if tag == "br" else "")
-            elif inline_left_out and tag == inline_left_out[0]:
-                inline_left_out.pop() if closing else inline_left_out.append(tag)
-            elif not closing and not inline_left_out and names_around(m[3]):
-                inline_left_out.append(tag)
         elif tag in VOID:
             now.parts.append(Block(tag, now))
         elif closing:
@@ -115,14 +123,14 @@ def parse(page: str) -> Block:
             while block is not root and block.tag != tag:
                 block = block.parent
             if block is not root:
-                now, links, inline_left_out = block.parent, 0, []
+                now, links = block.parent, 0
         else:
             ended = ENDED_BY_NEXT.get(tag, set()) | {"p"}
             block = now
             while block is not root and block.tag in ended:
                 block = block.parent
-            now, links, inline_left_out = block, 0, []
-            inner = Block(tag, now, now.left_out or is_left_out(tag, now), names_around(m[3]))
+            now, links = block, 0
+            inner = Block(tag, now, now.left_out or is_left_out(tag, now), names_around(tag, m[3]))
             now.parts.append(inner)
             now = inner
     add(CUT_OFF_TAG.sub("", page[at:]))

@@ -149,3 +149,20 @@ def test_urls_of_odd_rows(spark):
     frame = spark.createDataFrame([(u, "old") for u in urls], "url string, host string")
     got = {r["url"]: (r["host"], r["path"], r["verdict"]) for r in judged(frame, [("block", "net/")]).collect()}
     assert got == urls
+
+
+@pytest.mark.parametrize("part", [
+    '<h2 id="related-work">Kept words</h2>', '<h2 id="search">Kept words</h2>', '<p id="share-price">Kept words</p>',
+    '<p>Some <em class="notice">Kept words</em> here</p>', '<section id="search"><p>Kept words</p></section>',
+    '<div id="related-work"><p>Kept words</p></div>'])
+def test_parts_of_an_article_stay_whatever_links_call_them(part):
+    page = f"<html><body><article><p>{'A long story goes on. ' * 9}</p>{part}<p>{'It ends well. ' * 9}</p></article></body></html>"
+    assert "Kept words" in main_text(page)
+
+
+@pytest.mark.parametrize("part", [
+    '<div class="ad">Buy now</div>', '<div id="cookie-notice"><p>Buy now</p></div>', '<ul class="social-share"><li>Buy now</li></ul>',
+    '<section id="comments"><p>Buy now</p></section>', '<nav>Buy now</nav>'])
+def test_parts_around_an_article_go_from_inside_it_too(part):
+    page = f"<html><body><article><p>{'A long story goes on. ' * 9}</p>{part}<p>{'It ends well. ' * 9}</p></article></body></html>"
+    assert "Buy now" not in main_text(page) and "ends well" in main_text(page)
