@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.forms import form_field, has_form_field
 from postpulse.functions.shares import truncated_percent
-from postpulse.operators.tallies import AUTHORS, HASHTAGS, MENTIONS, TOTALS
+from postpulse.operators.tallies import AUTHORS, HASHTAGS, MENTIONS, TALLY_COLUMNS, TOTALS
 
 # Dashboard routes, one per result.
 ROUTES = {
@@ -112,6 +112,20 @@ def push_messages(boards: DataFrame) -> DataFrame:
             .select(F.col("m.route").alias("route"), "window_end", F.col("m.payload").alias("payload")))
 
 
+def with_emptied_windows(boards: DataFrame, slide: int) -> DataFrame:
+    """``boards`` with a totals row of zeros for each window that has no posts while the one before it had some.
+
+    That is when a dashboard has to be cleared; further empty windows change nothing.
+    Each window's successor gets zeros, which its totals row, if any, absorbs.
+    """
+    later = lambda c: F.timestamp_seconds(F.unix_seconds(c) + slide).alias(c)
+    zeros = boards.filter(F.col("board") == TOTALS).select(
+        "board", later("window_start"), later("window_end"), "rank", "label", *[F.lit(0).cast("bigint").alias(c) for c in TALLY_COLUMNS])
+    return (boards.select(*zeros.columns).unionByName(zeros)
+            .groupBy("board", "window_start", "window_end", "rank", "label")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in TALLY_COLUMNS]))
+
+
 # ---------------------------------------------------------------- received messages
 
 _BOARD_SCHEMA = "struct<label:variant,total:variant,negative:variant,neutral:variant,positive:variant>"

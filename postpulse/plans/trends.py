@@ -174,7 +174,7 @@ def trend_tally_backfill(spark: SparkSession, data_dir: str, table_dir: str | No
 
 def dashboard_push_messages(spark: SparkSession, data_dir: str, base_url: str | None = None,
                             transport: Callable[[str, str], None] = http_form_post) -> DataFrame:
-    """Per window, the four messages the dashboard's routes receive; the newest are sent to ``base_url``, if given."""
+    """Per window, the four messages the dashboard's routes receive; they are sent in order to ``base_url``, if given."""
     messages = RS.push_messages(trend_boards_of(base.scored(spark, data_dir)))
     if base_url:
         push_results(messages, base_url, transport)

@@ -18,6 +18,7 @@ from postpulse.functions import json_fields as J
 from postpulse.functions.forms import encode_form
 from postpulse.sources.tables import FEED_SCHEMA
 
+CLOCK = "clock"
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,11 +98,19 @@ def read_kafka(spark: SparkSession, brokers: str, topics: Iterable[str],
         F.col("timestamp").alias("arrival_time"), F.col("value").cast("string").alias("value"))
 
 
-def write_kafka(records: DataFrame, brokers: str, topic: str, checkpoint: str):
+def with_clock(records: DataFrame, ticks_per_second: int = 1) -> DataFrame:
+    """A stream of feed records and of clock ticks (topic ``CLOCK``, no value), so that batches also run while no posts come."""
+    ticks = records.sparkSession.readStream.format("rate").option("rowsPerSecond", str(ticks_per_second)).load()
+    return records.unionByName(ticks.select(F.lit(CLOCK).alias("topic"), F.lit(None).cast("int").alias("record_partition"),
+                                            F.lit(None).cast("bigint").alias("record_offset"),
+                                            F.col("timestamp").alias("arrival_time"), F.lit(None).cast("string").alias("value")))
+
+
+def write_kafka(records: DataFrame, brokers: str, topic: str, checkpoint: str, available_now: bool = False):
     """Publish the ``value`` column of a stream to a Kafka topic."""
-    return (records.select("value").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+    w = (records.select("value").writeStream.format("kafka")
+         .option("kafka.bootstrap.servers", brokers).option("topic", topic).option("checkpointLocation", checkpoint))
+    return (w.trigger(availableNow=True) if available_now else w).start()
 
 
 def write_folder(records: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
@@ -120,14 +129,10 @@ def write_folder(records: DataFrame, folder: str, checkpoint: str, available_now
     return w.start(folder)
 
 
-def write_console(records: DataFrame, checkpoint: str | None = None, available_now: bool = False):
-    """Print every row of a stream for people watching the job."""
-    w = records.writeStream.format("console").option("truncate", "false").option("numRows", str(2**31 - 1))
-    if checkpoint:
-        w = w.option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+def print_lines(lines: DataFrame) -> None:
+    """Print the column ``line`` for people watching the job; the driver holds one partition at a time."""
+    for row in lines.select("line").toLocalIterator():
+        print(row["line"], flush=True)
 
 
 def http_form_post(url: str, body: str, timeout: float = 10.0) -> None:
@@ -140,15 +145,15 @@ def http_form_post(url: str, body: str, timeout: float = 10.0) -> None:
 
 def push_results(messages: DataFrame, base_url: str | None,
                  transport: Callable[[str, str], None] = http_form_post) -> None:
-    """Print each route's newest message and send it as form field JSON to ``base_url`` + route.
+    """Print each message and send it as form field JSON to ``base_url`` + route, older windows first.
 
-    ``messages`` has ``route``, ``window_end`` and ``payload``. A dashboard shows
-    the last message it received, and each is a whole snapshot, so only that of
-    the newest window is sent; sending it again after a restart is harmless. With
-    no ``base_url`` messages are only printed. There is one message per route.
+    ``messages`` has ``route``, ``window_end`` and ``payload``. A dashboard shows the
+    last message it received, so it ends with the newest window; sending a window
+    again after a restart is harmless. With no ``base_url`` messages are only printed.
+    Messages are few: one per route and window, however many posts there are.
     """
-    newest = messages.groupBy("route").agg(F.max_by("payload", "window_end").alias("payload"))
-    for m in newest.select("route", "payload", encode_form("JSON", F.col("payload")).alias("body")).collect():
+    encoded = messages.select("route", "window_end", "payload", encode_form("JSON", F.col("payload")).alias("body"))
+    for m in encoded.orderBy("window_end", "route").toLocalIterator():
         print(m["route"], m["payload"], flush=True)
         if base_url:
             transport(f"{base_url.rstrip('/')}/{m['route']}", m["body"])

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import tallies as T
 from postpulse.operators.records import RECORD_KEY, inspect_records, non_notice, quarantine_reason, with_event_time
-from postpulse.operators.results import push_messages
+from postpulse.operators.results import push_messages, with_emptied_windows
 from postpulse.operators.sentiment import scored_posts
 from postpulse.sources.parts import folder_values
+from postpulse.sources.queue import CLOCK
 from postpulse.sources.tables import spread
 
 PANE_SCHEMA = ("board string, pane_start timestamp, label string, total bigint, negative bigint, neutral bigint, "
@@ -64,18 +65,23 @@ def analyse_batch(records: DataFrame, entries: DataFrame) -> tuple[DataFrame, Da
 class TrendBoardWriter:
     """``foreachBatch`` handler that keeps the pane table and the result table.
 
-    ``results`` holds per window the top-k rows of the three boards and one totals
-    row. ``publish``, if given, gets the messages of the current window after each
-    batch: the window that ends with the newest pane, whatever the batch held.
+    ``results`` holds per window the top-k rows of the three boards and one totals row.
+    After each batch ``publish``, if given, gets the messages of the windows that have
+    ended since the last one, and of the first that is empty again. Time is the latest arrival, so a
+    feed with clock ticks (``with_clock``) moves on while no posts come. How far messages
+    were sent is kept beside the results, so a restarted job goes on from there, at worst
+    repeating those of its last batch. ``echo``, if given, gets the analysed posts of
+    each batch.
     """
 
     def __init__(self, out_dir: str, entries: DataFrame, k: int = T.TOP_K,
                  length: int = T.WINDOW_LENGTH, slide: int = T.SLIDE, time_col: str = "event_time",
-                 publish: Callable[[DataFrame], None] | None = None):
+                 publish: Callable[[DataFrame], None] | None = None,
+                 echo: Callable[[DataFrame], None] | None = None):
         self.out_dir = out_dir
         self.entries = entries
         self.k, self.length, self.slide, self.time_col = k, length, slide, time_col
-        self.publish = publish
+        self.publish, self.echo = publish, echo
 
     @property
     def panes_path(self) -> str:
@@ -85,16 +91,30 @@ class TrendBoardWriter:
     def results_path(self) -> str:
         return os.path.join(self.out_dir, "results")
 
+    @property
+    def sent_path(self) -> str:
+        return os.path.join(self.out_dir, "sent")
+
     @property
     def quarantine_path(self) -> str:
         return os.path.join(self.out_dir, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        posts = batch.filter(~F.col("topic").eqNullSafe(CLOCK))
+        if not posts.isEmpty():
+            self._count(posts, batch_id)
+        if self.publish and (now := batch.agg(F.unix_seconds(F.max("arrival_time"))).first()[0]):
+            self._send(batch.sparkSession, now - now % self.slide, batch_id)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to the pane table and rebuild the windows that it touches."""
         spark = batch.sparkSession
         records = parsed_batch(batch).persist()
         scored, quarantine = analyse_batch(records, self.entries)
         panes = T.pane_tallies(T.board_entries(scored, time_col=self.time_col), self.slide).persist()
         try:
+            if self.echo:
+                self.echo(scored)
             quarantine.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
             seconds = F.unix_seconds("pane_start")
             _overwrite_partitions(panes.withColumn("slot", F.floor(seconds / self.length))
@@ -108,8 +128,6 @@ class TrendBoardWriter:
             records.unpersist()
         if slots:
             self._rebuild(spark, slots)
-            if self.publish:
-                self.publish(push_messages(self.current_boards(spark)))
 
     def _rebuild(self, spark: SparkSession, slots: set[int]) -> None:
         """Replace the windows that start in the given slots, from all their panes."""
@@ -120,13 +138,35 @@ class TrendBoardWriter:
         boards = T.top_k_with_totals(tallies, self.k).withColumn("slot", slot)
         _overwrite_partitions(boards.repartition("slot"), self.results_path, ["slot"])
 
-    def current_boards(self, spark: SparkSession) -> DataFrame:
-        """The boards of the window that ends with the newest pane."""
-        newest = max(_stored_slots(spark, self.results_path))
-        boards = _read_slots(spark, self.results_path, BOARD_SCHEMA, {newest - 1, newest})
-        # The newest pane starts the last window.
-        pane = boards.agg(F.max(F.unix_seconds("window_start")).alias("s")).first()["s"]
-        return boards.filter(F.unix_seconds("window_end") == pane + self.slide)
+    def _sent_until(self, spark: SparkSession) -> int | None:
+        """The end of the last window sent; before the first, that of the window before the first with posts."""
+        if folder_values(spark, self.sent_path, "turn"):
+            return spark.read.parquet(self.sent_path).agg(F.max("until")).first()[0]
+        if stored := _stored_slots(spark, self.results_path):
+            first = _read_slots(spark, self.results_path, BOARD_SCHEMA, {min(stored)})
+            return first.agg(F.min(F.unix_seconds("window_end"))).first()[0] - self.slide
+        return None
+
+    def _send(self, spark: SparkSession, until: int, batch_id: int) -> None:
+        """Publish the windows that end up to ``until`` and weren't sent yet."""
+        after = self._sent_until(spark)
+        if after is None or after >= until:
+            return
+        starts = (end - self.length for end in (after, until))
+        first, last = (start // self.length for start in starts)
+        end = F.unix_seconds("window_end")
+        boards = _read_slots(spark, self.results_path, BOARD_SCHEMA, set(range(first, last + 1)))
+        boards = with_emptied_windows(boards.filter(end.between(after, until)), self.slide)
+        self.publish(push_messages(boards.filter((end > after) & (end <= until))))
+        # Two folders in turn: if one is lost while it is written, the other tells how far the batch before came.
+        (spark.createDataFrame([(until,)], "until long").coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.sent_path}/turn={batch_id % 2}"))
+
+    def finish(self, spark: SparkSession) -> None:
+        """Publish the windows that are still open, once no more posts will come."""
+        if stored := _stored_slots(spark, self.results_path):
+            last = _read_slots(spark, self.results_path, BOARD_SCHEMA, {max(stored)})
+            self._send(spark, last.agg(F.max(F.unix_seconds("window_end"))).first()[0] + self.slide, 0)
 
     def read_results(self, spark: SparkSession) -> DataFrame:
         return _read_slots(spark, self.results_path, BOARD_SCHEMA,
@@ -135,9 +175,10 @@ class TrendBoardWriter:
 
 def run_trend_boards(stream: DataFrame, out_dir: str, checkpoint: str, entries: DataFrame,
                      k: int = T.TOP_K, available_now: bool = True, processing_time: str | None = None,
-                     time_col: str = "event_time", publish: Callable[[DataFrame], None] | None = None):
+                     time_col: str = "event_time", publish: Callable[[DataFrame], None] | None = None,
+                     echo: Callable[[DataFrame], None] | None = None):
     """Start the live trend job; returns (query, writer)."""
-    writer = TrendBoardWriter(out_dir, entries, k, time_col=time_col, publish=publish)
+    writer = TrendBoardWriter(out_dir, entries, k, time_col=time_col, publish=publish, echo=echo)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     if processing_time:
         w = w.trigger(processingTime=processing_time)

@@ -1,6 +1,8 @@
 """Streams equal the batch answer across restarts, small batches and replays."""
 
+import datetime as dt
 import glob
+import json
 import os
 import shutil
 import tempfile
@@ -11,14 +13,15 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import tallies as T
 from postpulse.operators.records import RECORD_KEY
-from postpulse.operators.sentiment import SCORED_COLUMNS
 from postpulse.operators.results import push_messages
+from postpulse.operators.sentiment import SCORED_COLUMNS, lexicon_entries
 from postpulse.plans import base, streams
 from postpulse.plans.trends import trend_boards_of
-from postpulse.sources.queue import read_feed_stream, select_topics, write_folder
-from postpulse.sources.tables import read_feed
+from postpulse.sources.queue import CLOCK, read_feed_stream, select_topics, with_clock, write_folder
+from postpulse.sources.tables import FEED_SCHEMA, read_feed
 from postpulse.streaming import enrich
-from postpulse.streaming.trends import run_trend_boards
+from postpulse.streaming.trends import TrendBoardWriter, run_trend_boards
+from tests.helpers import T0, feed, post
 
 PARTS = 4
 
@@ -125,25 +128,63 @@ class Sent:
         self.messages.append((url, body))
 
 
-def test_live_push_sends_the_current_window_and_resumes(spark, split, capsys):
+def _sent_rows(sent):
+    return [(u.rsplit("/", 1)[1], urllib.parse.parse_qs(b)["JSON"][0]) for u, b in sent.messages]
+
+
+def test_live_push_sends_every_window_once_in_order_and_resumes(spark, split, capsys):
     data, work, files = split
     run = tempfile.mkdtemp(prefix="run-", dir=work)
     src = os.path.join(run, "feed.parquet")
     shutil.copy(os.path.join(data, "lexicon.parquet"), run)
     sent = Sent()
-    for landed in (files[:2], files, files):
+    for landed, complete in ((files[:2], False), (files, False), (files, True), (files, True)):
         _land(src, landed)
         got = streams.live_dashboard_push(spark, run, base_url="http://dashboard.invalid/", transport=sent,
-                                          run=os.path.join(run, "job"))
+                                          run=os.path.join(run, "job"), complete=complete)
     want = push_messages(trend_boards_of(base.scored(spark, data), time_col="arrival_time"))
     assert _rows(got) == _rows(want)
-    # One batch for each of the first two runs; the third finds nothing new.
-    assert len(sent.messages) == 8
-    newest = base.scored(spark, data).agg(F.max(F.unix_seconds("arrival_time"))).first()[0] // 6 * 6 + 6
-    current = want.filter(F.unix_seconds("window_end") == newest).collect()
-    assert {(u, urllib.parse.parse_qs(b)["JSON"][0]) for u, b in sent.messages[4:]} == {
-        ("http://dashboard.invalid/" + r["route"], r["payload"]) for r in current}
-    assert "update_tweet_counters" in capsys.readouterr().out
+    in_order = [tuple(r) for r in want.orderBy("window_end", "route").select("route", "payload").collect()]
+    messages = _sent_rows(sent)
+    windows = [messages[at:at + 4] for at in range(0, len(messages), 4)]
+    is_empty = lambda window: '"total":"0"' in window[-1][1]
+    assert [m for window in windows if not is_empty(window) for m in window] == in_order
+    assert is_empty(windows[-1])  # the dashboard is cleared in the end
+    assert capsys.readouterr().out.count("update_tweet_counters") == len(sent.messages) // 4
+
+
+def test_windows_empty_while_no_posts_come(spark, tmp_path):
+    """Clock ticks alone close windows; a tick is neither counted nor quarantined."""
+    sent = []
+    entries = spark.createDataFrame([("good", 1)], "word string, weight int")
+    writer = TrendBoardWriter(str(tmp_path), lexicon_entries(entries), time_col="arrival_time",
+                              publish=lambda messages: sent.append(messages.orderBy("window_end", "route").collect()))
+    posts = feed(spark, [post(1, "good #day"), post(2, "good")])
+    tick = lambda minutes: feed(spark, [None], T0 + dt.timedelta(minutes=minutes), topic=CLOCK)
+    for batch_id, batch in enumerate([posts, tick(5), tick(5), tick(30), tick(60)]):
+        writer(batch, batch_id)
+    ends = [[r["window_end"] for r in rows if r["route"] == "update_tweet_counters"] for rows in sent]
+    slide = dt.timedelta(seconds=6)
+    assert [len(e) for e in ends] == [50, 101, 0]
+    flat = [end for part in ends for end in part]
+    assert flat == [T0 + slide * n for n in range(1, 152)]
+    totals = [json.loads(r["payload"])["total"] for rows in sent for r in rows if r["route"] == "update_tweet_counters"]
+    assert totals == ["2"] * 150 + ["0"]
+    assert spark.read.parquet(writer.quarantine_path).count() == 0
+
+
+def test_clock_ticks_have_the_layout_of_records(spark, split):
+    stream = with_clock(read_feed_stream(spark, os.path.dirname(split[2][0])))
+    assert stream.isStreaming and stream.schema.simpleString() == FEED_SCHEMA.simpleString()
+
+
+def test_console_shows_accepted_posts_and_messages(spark, tmp_path, data_root, capsys):
+    shutil.copy(os.path.join(data_root, "sf0.001", "lexicon.parquet"), tmp_path)
+    feed(spark, [post(1, "a #tag"), post(2, "un mot", lang="fr"), None]).write.parquet(str(tmp_path / "feed.parquet"))
+    lines = streams.console_echo(spark, str(tmp_path))
+    shown = capsys.readouterr().out.splitlines()
+    assert shown[0] == '{"screen_name":"u1","text":"a #tag"}' and not any("un mot" in line for line in shown)
+    assert {r["line"] for r in lines.collect()} <= set(shown)
 
 
 def test_ingest_logs_every_verdict_and_publishes_the_box_once(spark, split):
