@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.operators.entities import HASHTAG, MENTION, entity_labels
+from postpulse.session import written
 
 HASHTAGS, MENTIONS, AUTHORS, TOTALS = "hashtags", "mentions", "authors", "totals"
 BOARDS = (HASHTAGS, MENTIONS, AUTHORS)
@@ -21,6 +22,7 @@ ALL_BOARDS = (HASHTAGS, MENTIONS, AUTHORS, TOTALS)
 WINDOW_LENGTH = 900
 SLIDE = 6
 TOP_K = 10
+ROWS_PER_TASK = 2_000_000  # that one task ranks
 
 TALLY_COLUMNS = ["total", "negative", "neutral", "positive"]
 
@@ -171,6 +173,37 @@ def rank_boards(tallies: DataFrame, partition: list[str] | None = None) -> DataF
     return tallies.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
 
+def most_labels(panes: DataFrame, length: int = WINDOW_LENGTH) -> int:
+    """About how many labels a window of ``length`` seconds may hold at most.
+
+    A window lies in two neighbouring stretches of its length, whose labels are
+    estimated in bounded memory. One number reaches the driver.
+    """
+    stretch = F.floor(F.unix_seconds("pane_start") / length)
+    found = panes.groupBy("board", stretch).agg(F.approx_count_distinct("label").alias("labels")).agg(F.max("labels"))
+    return 2 * (found.first()[0] or 0)
+
+
+def rank_large_boards(tallies: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``rank_boards`` for windows with more labels than one task should rank.
+
+    All rows are put into the order of board, window and rank, cut into ranges. Each
+    range numbers its rows, and the rows that its first window has in earlier ranges
+    are added. No task holds more than a range, and ranks are the same as those of
+    ``rank_boards``.
+    """
+    group, best_first = ["board", "window_start"], [F.desc("total"), F.asc("label")]
+    tallies = written(tallies, "tallies")
+    ranges = max(1, -(-tallies.count() // rows_per_task))
+    ranged = written(tallies.repartitionByRange(ranges, *group, *best_first).withColumn("_range", F.spark_partition_id()), "ranked")
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy(*group, "_range").agg(F.count("*").alias("_rows"))
+              .select(*group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    within = Window.partitionBy(*group, "_range").orderBy(*best_first)
+    return (ranged.join(before, [*group, "_range"])
+            .withColumn("rank", (F.col("_before") + F.row_number().over(within)).cast("bigint")).drop("_range", "_before"))
+
+
 def top_k(tallies: DataFrame, k: int = TOP_K, partition: list[str] | None = None) -> DataFrame:
     """The first k ranks of each board and window.
 

@@ -35,9 +35,9 @@ def quoted_field_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFrame:
-    """Approximate top-k hashtags per window from mergeable pane summaries."""
+    """Approximate top-k hashtags per window from frequency sketches of its panes."""
     entries = T.board_entries(base.scored(spark, data_dir), boards=(T.HASHTAGS,))
-    top = AP.approx_top_labels(T.pane_tallies(entries), k)
+    top = AP.approx_top_labels(entries, k)
     return top.select("window_start", "window_end", "rank", "label", "total")
 
 

@@ -14,7 +14,7 @@ from postpulse.operators.entities import hashtag_occurrences
 from postpulse.operators.filters import in_box, valid_boxes
 from postpulse.functions.scoring import mood_columns
 from postpulse.plans import base
-from postpulse.session import run_dir
+from postpulse.session import run_dir, written
 from postpulse.sources.parts import PART, folder_values, replace_parts
 from postpulse.sources.queue import http_form_post, push_results
 from postpulse.sources.tables import read_table
@@ -94,16 +94,24 @@ def six_second_panes(spark: SparkSession, data_dir: str, slide: int = T.SLIDE) -
                         "label", *T.TALLY_COLUMNS)
 
 
+def board_ranks(spark: SparkSession, data_dir: str, rows_per_task: int = T.ROWS_PER_TASK) -> DataFrame:
+    """Every tally of the three boards ranked within its window.
+
+    A window is ranked by one task unless it may hold more than ``rows_per_task``
+    labels; then its ranking is spread over several.
+    """
+    panes = written(T.pane_tallies(T.board_entries(base.scored(spark, data_dir), boards=T.BOARDS)), "panes")
+    tallies = T.windows_from_panes(panes)
+    is_large = T.most_labels(panes) > rows_per_task
+    ranked = T.rank_large_boards(tallies, rows_per_task) if is_large else T.rank_boards(tallies)
+    return ranked.select(*T.BOARD_COLUMNS)
+
+
 def _board_tallies(spark, data_dir, length=T.WINDOW_LENGTH, slide=T.SLIDE) -> DataFrame:
     entries = T.board_entries(base.scored(spark, data_dir), boards=T.BOARDS)
     return T.sliding_tallies(entries, length, slide)
 
 
-def board_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tally of the three boards ranked within its window."""
-    return T.rank_boards(_board_tallies(spark, data_dir)).select(*T.BOARD_COLUMNS)
-
-
 def _top(spark, data_dir, board, k) -> DataFrame:
     entries = T.board_entries(base.scored(spark, data_dir), boards=(board,))
     top = T.top_k(T.sliding_tallies(entries), k)

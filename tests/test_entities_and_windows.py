@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import json_string_literal
 from postpulse.operators import entities as E
 from postpulse.operators import tallies as T
+from postpulse.plans import trends
 from tests.helpers import T0
 
 
@@ -126,3 +127,19 @@ def test_top_rising_compares_with_the_window_one_length_earlier(spark):
     assert got == {(w0, 1, "#b", 0, 9), (w0, 2, "#a", 0, 5),
                    (w1, 1, "#d", 0, 4), (w1, 2, "#a", 5, 2),
                    (w0 + dt.timedelta(seconds=6), 1, "#e", 0, 1)}
+
+
+def test_ranks_of_a_window_spread_over_tasks(spark):
+    """Ties reach across ranges; a third of all rows lie in one window."""
+    rows = [("hashtags", window, f"#{label}", label % 7 + 1) for window in (0, 6, 12) for label in range(600 if window == 6 else 150)]
+    rows += [("authors", 6, f"u{label}", 1) for label in range(50)]
+    tallies = spark.createDataFrame(rows, "board string, window_start int, label string, total long").repartition(4)
+    large = T.rank_large_boards(tallies, rows_per_task=90)
+    whole = T.rank_boards(tallies).select(*large.columns)
+    assert large.count() == len(rows) and large.exceptAll(whole).isEmpty()
+
+
+def test_board_ranks_do_not_depend_on_how_they_are_spread(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    one, several = trends.board_ranks(spark, data), trends.board_ranks(spark, data, rows_per_task=20)
+    assert one.count() > 0 and one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()

@@ -14,17 +14,16 @@ from postpulse.plans.trends import trend_boards_of
 def test_approx_top_hashtags_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     entries = T.board_entries(base.scored(spark, d), boards=(T.HASHTAGS,))
-    panes = T.pane_tallies(entries)
-    exact = T.windows_from_panes(panes)
+    exact = T.sliding_tallies(entries)
     n = exact.groupBy("window_start").agg(F.sum("total").alias("n"))
     tenth = (T.top_k(exact, 10).filter("rank = 10").select("window_start", F.col("total").alias("t10")))
-    # A small capacity makes the summaries actually drop labels.
-    for capacity in (3, AP.CAPACITY):
-        ap = AP.approx_top_labels(panes, 10, capacity=capacity)
+    # A small capacity makes the sketches actually estimate.
+    for capacity in (6, AP.CAPACITY):
+        ap = AP.approx_top_labels(entries, 10, capacity=capacity)
         err = (ap.join(exact.select("window_start", "label", F.col("total").alias("x")), ["window_start", "label"])
                .join(n, "window_start")
-               .agg(F.max((F.col("x") - F.col("total")) / F.col("n"))).first()[0])
-        assert err <= 1.0 / (capacity + 1) + 1e-9
+               .agg(F.max(F.abs(F.col("x") - F.col("total")) / F.col("n"))).first()[0])
+        assert err <= 3.5 / capacity
         if capacity == AP.CAPACITY:
             must = (exact.join(tenth, "window_start").join(n, "window_start")
                     .filter(F.col("total") > F.col("t10") + 0.01 * F.col("n")))
@@ -36,12 +35,18 @@ def test_approx_top_hashtags_within_bounds(spark, data_root):
 
 
 def test_approx_board_is_full_when_every_label_is_used_once(spark):
-    panes = spark.range(300).selectExpr("'hashtags' board", "timestamp'2026-03-14 09:00:00' pane_start",
-                                        "concat('#', id) label", "1L total", "0L negative", "1L neutral", "0L positive")
-    top = AP.approx_top_labels(panes)
+    entries = spark.range(3_000).selectExpr("'hashtags' board", "timestamp'2026-03-14 09:00:00' t", "concat('#', id) label")
+    top = AP.approx_top_labels(entries)
     assert {r["count"] for r in top.groupBy("window_start").count().collect()} == {10}
 
 
+def test_approx_shuffles_sketches_instead_of_labels(spark):
+    entries = spark.createDataFrame([], "board string, t timestamp, label string")
+    plan = AP.pane_summaries(entries)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "label" not in exchanges[0] and "partial_approx_top_k_accumulate" in plan
+
+
 def test_sampled_shares_within_bounds(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     est = extras.sampled_sentiment_shares(spark, d).alias("e")

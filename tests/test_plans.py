@@ -29,7 +29,7 @@ def test_flagship_top_k_is_limited_before_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("job", [trends.hashtag_window_counts, trends.board_ranks, trends.dashboard_push_messages,
+@pytest.mark.parametrize("job", [trends.hashtag_window_counts, trends.leaderboard_payloads, trends.dashboard_push_messages,
                                  trends.window_snapshot_as_of, delivery.deduplicated_sentiment_totals,
                                  extras.sampled_sentiment_shares, extras.approx_top_hashtags,
                                  trends.rising_hashtags, trends.author_mention_pairs])
