@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.operators.records import RECORD_KEY
+from postpulse.session import written
 
 # Box sides are rounded up to a power of two degrees between these exponents.
 BOX_LEVELS = (-2, 9)
+MOST_SENT = 200_000  # phrases, some 20 MB, that are sent to all tasks
 
 # ---------------------------------------------------------------- keywords
 
@@ -41,22 +43,43 @@ def has_words(words: Column, phrase_words: Column) -> Column:
     return F.size(F.array_except(phrase_words, words)) == 0
 
 
-def keyword_matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
+def keyword_matches(posts: DataFrame, phrases: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
     """Posts with text that match at least one phrase, with the sorted matching phrases.
 
     Posts meet a phrase at one of its words only, and the rest is checked in the
-    row, so the work doesn't grow with the length of the phrase list. Spark sends
-    the phrases to the posts, or shuffles both, by their size in bytes.
+    row, so the work doesn't grow with the length of the phrase list. Up to
+    ``most_sent`` phrases are sent to the posts; a longer list is joined with the
+    posts' words (``long_list_matches``).
     """
+    rules = phrase_rules(phrases)
+    if rules.count() > most_sent:
+        return long_list_matches(posts, rules)
     words = (posts.filter(F.col("text").isNotNull())
              .select(F.struct(*posts.columns).alias("post"), post_words(F.col("text")).alias("words"),
                      F.monotonically_increasing_id().alias("row")))
-    hits = (words.select("*", F.explode("words").alias("anchor")).join(phrase_rules(phrases), "anchor")
+    hits = (words.select("*", F.explode("words").alias("anchor")).join(F.broadcast(rules), "anchor")
             .filter(has_words(F.col("words"), F.col("phrase_words")))
             .groupBy("row").agg(F.any_value("post").alias("post"), F.array_sort(F.collect_set("phrase")).alias("matched")))
     return hits.select("post.*", "matched")
 
 
+def long_list_matches(posts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``keyword_matches`` for a phrase list of any length.
+
+    First only single words and record keys are shuffled, to find the phrases whose
+    longest word a post has. These are then checked beside the post, so a text
+    moves at most once, however many words it has.
+    """
+    posts = written(posts.filter(F.col("text").isNotNull()), "posts-with-text")
+    anchors = posts.select(*RECORD_KEY, F.explode(post_words(F.col("text"))).alias("anchor"))
+    candidates = (anchors.join(rules, "anchor").groupBy(*RECORD_KEY)
+                  .agg(F.collect_set(F.struct("phrase", "phrase_words")).alias("candidates")))
+    found = posts.join(candidates, RECORD_KEY).withColumn("words", post_words(F.col("text")))
+    phrases = F.filter("candidates", lambda rule: has_words(F.col("words"), rule["phrase_words"]))
+    matched = F.array_sort(F.transform(phrases, lambda rule: rule["phrase"]))
+    return found.select(*posts.columns, matched.alias("matched")).filter(F.size("matched") > 0)
+
+
 # ---------------------------------------------------------------- authors
 
 

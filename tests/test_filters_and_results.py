@@ -69,6 +69,9 @@ def test_long_rule_lists_with_a_common_word_and_a_crowded_cell(spark):
         spark.createDataFrame([("the",), ("common is",)], "keyword string")))
     matched = {r["record_offset"]: r["matched"] for r in FL.keyword_matches(posts, phrases).collect()}
     assert matched == {i: ["common is", "the", f"the word{i}"] for i in range(50)}
+    long = FL.keyword_matches(posts, phrases, most_sent=100)
+    assert {r["record_offset"]: r["matched"] for r in long.collect()} == matched
+    assert sorted(long.columns) == sorted([*posts.columns, "matched"])
     boxes = spark.range(2_000).selectExpr("int(id) box_id", "'b' box_name", "10.0D + id / 1000 west", "4.0D south",
                                           "10.0D + id / 1000 + 0.0005 east", "5.0D north").union(
         spark.createDataFrame([(-1, "world", -180.0, -90.0, 180.0, 90.0)], "a int, b string, c double, d double, e double, f double"))
