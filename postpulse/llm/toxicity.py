@@ -164,7 +164,7 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: str) -> Column:
         """From 0 to 1; at least 0.5 if the text is likelier toxic than not, 0 for texts without letters."""
-        return 1 / (1 + F.exp(-self.slope * (self.difference(text) - self.middle)))
+        return F.nanvl(1 / (1 + F.exp(-self.slope * (self.difference(text) - self.middle))), F.lit(0.0))
 
 
 def fit_logistic(values: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
