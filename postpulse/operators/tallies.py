@@ -112,7 +112,8 @@ def pane_tallies(entries: DataFrame, slide: int = SLIDE) -> DataFrame:
             .groupBy("board", "pane_start", "label").agg(*mood_sums()))
 
 
-def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                       block: int | None = None) -> DataFrame:
     """Sliding-window tallies from pane tallies, without summing copies of panes.
 
     Windows are epoch-aligned ``[window_start, window_start + length)``. A
@@ -126,24 +127,41 @@ def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int
 
     The running sum partitions by (board, label). One label's changes are at
     most two per pane, so a label present all the time costs two rows per
-    pane of the time span, however many posts carry it.
+    pane of the time span, however many posts carry it. For very long time spans,
+    ``block`` seconds of window starts are summed apart from the others.
     """
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
     start_s = F.unix_seconds("pane_start")
     return windows_from_spans(panes.withColumn("first_ws", start_s - F.lit(length - slide))
-                              .withColumn("last_ws", start_s), length, slide)
+                              .withColumn("last_ws", start_s), length, slide, block)
 
 
-def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
-    """Window tallies from tallies that count in the windows starting from ``first_ws`` to ``last_ws``."""
+def cut_spans(spans: DataFrame, slide: int, block: int) -> DataFrame:
+    """Spans of window starts cut where a new ``_block`` of ``block`` seconds begins, so that none lies in two."""
+    number = F.explode(F.sequence(F.floor(F.col("first_ws") / block), F.floor(F.col("last_ws") / block)))
+    return (spans.select("*", number.alias("_block"))
+            .withColumn("first_ws", F.greatest("first_ws", F.col("_block") * block))
+            .withColumn("last_ws", F.least("last_ws", (F.col("_block") + 1) * block - slide)))
+
+
+def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                       block: int | None = None) -> DataFrame:
+    """Window tallies from tallies that count in the windows starting from ``first_ws`` to ``last_ws``.
+
+    With ``block``, a multiple of the slide, a label's history is summed in blocks of
+    that many seconds, by different tasks.
+    """
+    label = ["board", "label"]
+    if block:
+        spans, label = cut_spans(spans, slide, block), ["board", "label", "_block"]
     # Both changes of a span come out of one generator, so the spans are read once.
     add = F.struct(F.col("first_ws").alias("ws"), *[F.col(c).alias(c) for c in TALLY_COLUMNS])
     drop = F.struct((F.col("last_ws") + F.lit(slide)).alias("ws"), *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
-    changes = (spans.select("board", "label", F.inline(F.array(add, drop)))
-               .repartition("board", "label")
-               .groupBy("board", "label", "ws").agg(*tally_sums()))
-    w = Window.partitionBy("board", "label").orderBy("ws")
+    changes = (spans.select(*label, F.inline(F.array(add, drop)))
+               .repartition(*label)
+               .groupBy(*label, "ws").agg(*tally_sums()))
+    w = Window.partitionBy(*label).orderBy("ws")
     running = changes.select(
         "board", "label", "ws",
         F.lead("ws").over(w).alias("next_ws"),
@@ -157,9 +175,10 @@ def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int
                     "label", *TALLY_COLUMNS))
 
 
-def sliding_tallies(entries: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+def sliding_tallies(entries: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                    block: int | None = None) -> DataFrame:
     """(board, window, label) tallies of board entries; panes first, then windows."""
-    return windows_from_panes(pane_tallies(entries, slide), length, slide)
+    return windows_from_panes(pane_tallies(entries, slide), length, slide, block)
 
 
 def rank_boards(tallies: DataFrame, partition: list[str] | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ FLAGSHIP_WINDOW_END = dt.datetime(2026, 3, 14, 12, 45, 0, tzinfo=UTC)
 SNAPSHOT_AS_OF = dt.datetime(2026, 3, 14, 12, 0, 0, tzinfo=UTC)
 SHIPPED_BOX_ID = 1
 
+BACKFILL_BLOCK = 86_400  # seconds of one label's history that a task sums up
+
 WINDOW_COLUMNS = ["window_start", "window_end", "label", *T.TALLY_COLUMNS]
 
 
@@ -172,7 +174,7 @@ def trend_tally_backfill(spark: SparkSession, data_dir: str, table_dir: str | No
         first, end = int(hours[0].timestamp() // 3600), int(-(-hours[1].timestamp() // 3600))
         seconds = F.unix_micros("event_time") / 1_000_000
         scored = scored.filter((seconds >= first * 3600) & (seconds < end * 3600 + T.WINDOW_LENGTH))
-    tallies = T.sliding_tallies(T.board_entries(scored)).withColumn(PART, hour)
+    tallies = T.sliding_tallies(T.board_entries(scored), block=BACKFILL_BLOCK).withColumn(PART, hour)
     if hours:
         tallies, rebuilt = tallies.filter(F.col(PART).between(first, end - 1)), range(first, end)
     else:

@@ -143,3 +143,12 @@ def test_board_ranks_do_not_depend_on_how_they_are_spread(spark, data_root):
     data = f"{data_root}/sf0.001"
     one, several = trends.board_ranks(spark, data), trends.board_ranks(spark, data, rows_per_task=20)
     assert one.count() > 0 and one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()
+
+
+def test_history_summed_in_blocks_gives_the_same_windows(spark):
+    seconds = [0, 3, 50, 59, 60, 61, 118, 119, 120, 500, 501, 3_599]
+    entries = spark.createDataFrame([("hashtags", f"#{s % 2}", T0 + dt.timedelta(seconds=s), 0, 1, 0) for s in seconds],
+                                    "board string, label string, t timestamp, negative int, neutral int, positive int")
+    whole, blocks = (T.sliding_tallies(entries, 60, 6, block) for block in (None, 120))
+    assert whole.count() > 0 and whole.exceptAll(blocks).isEmpty() and blocks.exceptAll(whole).isEmpty()
+    assert "_block" in blocks._jdf.queryExecution().executedPlan().toString()
