@@ -30,6 +30,12 @@ def kept_alone(load: Callable) -> Callable:
     return get
 
 
+def forget() -> None:
+    """Drop what is kept, for jobs whose other steps need the memory more than the next task needs the time to load it."""
+    _kept.clear()
+    give_back()
+
+
 def give_back() -> None:
     """Return freed memory to the system, where the C library can."""
     pa.default_memory_pool().release_unused()
