@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 from postpulse.llm.buckets import cells, close_pairs, forest, whole_cells
 from postpulse.llm.components import connected_components
 from postpulse.llm.tables import written
-from postpulse.llm.worker_memory import give_back, kept_alone
+from postpulse.llm.worker_memory import forget, give_back, kept_alone
 
 SEED = 42
 MOST_BITS = 4
@@ -106,6 +106,7 @@ def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = prints[at:at + 1_000]
             rows, keys = golay_keys(block)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(block[rows])], ["bucket", "member"])
+    forget()
 
 
 def links_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +116,7 @@ def links_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         near = lambda a, b: np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= MOST_BITS
         a, b = forest(close_pairs(table, cell, near), prints)
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    give_back()
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4) -> DataFrame:
