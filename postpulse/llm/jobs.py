@@ -36,8 +36,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed(read_table(spark, data_dir, "documents"))
 
 
-def packed(documents: DataFrame, keep_tokenizer: bool = True) -> DataFrame:
-    pieces = token_pieces(documents, default_tokenizer(), keep_tokenizer=keep_tokenizer)
+def packed(documents: DataFrame, spare_memory: bool = False) -> DataFrame:
+    pieces = token_pieces(documents, default_tokenizer(), spare_memory=spare_memory)
     named = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(named, ["doc_id", "piece", "start", "ids_crc32"])
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import written
-from postpulse.llm.tokens import encoder
+from postpulse.llm.tokens import KEPT_WORDS, KEPT_WORDS_SPARING, encoder
 from postpulse.llm.worker_memory import forget
 
 CAPACITY = 1024
@@ -25,16 +25,16 @@ SHARES = 64  # into which the pieces of one length are dealt to be numbered
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-                 capacity: int = CAPACITY, keep_tokenizer: bool = True) -> DataFrame:
+                 capacity: int = CAPACITY, spare_memory: bool = False) -> DataFrame:
     """(key, piece, start, length, ids): each document's ids, cut only if longer than ``capacity``.
 
     ``ids`` holds packed unsigned 32-bit integers and ends in the end id.
     Pieces of a cut document are full but for the first. A null text is empty
-    and so gives one piece with the end id alone. Workers keep the tokenizer and
-    common words between tasks, some 80 MB each, unless told not to.
+    and so gives one piece with the end id alone. To ``spare_memory``, workers
+    keep fewer words while a task runs, and neither words nor tokenizer after it.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_to_ids = encoder(tokenizer)
+        words_to_ids = encoder(tokenizer, KEPT_WORDS_SPARING if spare_memory else KEPT_WORDS)
         for batch in words_to_ids.small_batches(batches):
             rows, pieces, starts, ids = [], [], [], []
             for row, words in enumerate(batch.column(1)):
@@ -49,7 +49,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                  pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], [key, "piece", "start", "ids"])
-        if not keep_tokenizer:
+        if spare_memory:
             del words_to_ids
             forget()
 

@@ -22,6 +22,7 @@ from postpulse.llm.worker_memory import give_back, kept_alone
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 200_000
+KEPT_WORDS_SPARING = 50_000  # takes a third more time and 50 MB less
 KEPT_BETWEEN_TASKS = 50_000
 BATCH_ROWS = 500
 
@@ -57,7 +58,8 @@ class WordIds(dict):
     When full, the table starts anew and takes words back from the old one as they recur.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, most: int):
+        self.most = most
         self.pieces = tokenizer.pre_tokenizer.pre_tokenize_str
         self.ids = tokenizer.model.tokenize
         self.packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
@@ -67,7 +69,7 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.before.get(word) or self.encoded(word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= KEPT_WORDS:
+            if len(self) >= self.most:
                 self.before = dict(self)
                 self.clear()
             self[word] = ids
@@ -94,9 +96,9 @@ class WordIds(dict):
 class Encoder:
     """Encodes texts with a byte-level BPE file; strings that the file adds as tokens get their own ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         tokenizer = Tokenizer.from_file(path)
-        self.words = WordIds(tokenizer)
+        self.words = WordIds(tokenizer, kept_words)
         added = tokenizer.get_added_tokens_decoder()
         if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
             raise ValueError(f"{path} has added tokens that depend on the text around them")
@@ -121,6 +123,6 @@ class Encoder:
 
 
 @kept_alone
-def encoder(path: str) -> Encoder:
+def encoder(path: str, kept_words: int = KEPT_WORDS) -> Encoder:
     """One encoder per worker and file, shared by all its tasks."""
-    return Encoder(path)
+    return Encoder(path, kept_words)
