@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place of every document's tokens in training sequences."""
-    return packed(docs, keep_tokenizer=False)  # workers of earlier stages are still there
+    return packed(docs, spare_memory=True)  # workers of earlier stages are still there
 
 
 STAGES = [
