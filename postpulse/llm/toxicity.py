@@ -204,8 +204,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
     first = ToxicityModel(log_ratios(counts, [ORDINARY], [TOXIC]), 1.0, 0.0)
     scored = rows.join(kinds.filter(F.col("kind").isin(ORDINARY_SCALED, TOXIC_SCALED)), "key").select(
         first.difference("text").alias("value"), (F.col("kind") == TOXIC_SCALED).cast("int").alias("toxic"))
-    steps = scored.filter(F.col("value") > float("-inf")).groupBy(F.round("value", 3).alias("value")).agg(
+    steps = scored.groupBy(F.round("value", 3).alias("value")).agg(
         F.sum("toxic").cast("double").alias("toxic"), F.count("*").cast("double").alias("all")).toPandas()
+    steps = steps[steps["value"] > float("-inf")]  # Spark would run a filter before the sums, and so score each text twice
     slope, middle = fit_logistic(steps["value"].to_numpy(), steps["toxic"].to_numpy(),
                                  (steps["all"] - steps["toxic"]).to_numpy())
     return ToxicityModel(log_ratios(counts, [ORDINARY, ORDINARY_SCALED], [TOXIC, TOXIC_SCALED]), slope, middle)
