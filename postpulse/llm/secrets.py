@@ -22,11 +22,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")  # runs are maximal, so shorter ones can be passed over at once
 KINDS = ("assign", "access", "hex", "random")
 
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST_RANDOM = 20
+STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST_RANDOM},}}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 IDENTIFIER = re.compile(r"[-_/+=]*(?:(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+=]+)*(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)[-_/+=]*")
 LETTERS = re.compile(r"[A-Za-z]+")
+#: What stands between the marks of a string; a UUID is one part.
+PART = re.compile(rf"(?<![A-Za-z0-9]){UUID.pattern}(?![A-Za-z0-9])|[a-z0-9]+", re.IGNORECASE | re.ASCII)
 MOST_CHARS_PER_TOKEN = 2.0
 
 
@@ -61,6 +64,22 @@ def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
     return len(string) <= MOST_CHARS_PER_TOKEN * len(encoding.encode_ordinary(string))
 
 
+def random_parts(string: str, encoding: tiktoken.Encoding) -> list[tuple[int, int]]:
+    """Where the random strings of ``string`` lie: all of it, or what is left between words, numbers, digests and UUIDs.
+
+    A key after a path or a name would otherwise be hidden by their words.
+    """
+    if is_random(string, encoding):
+        return [(0, len(string))]
+    runs, after_name = [], True
+    for part in PART.finditer(string):
+        named = bool(DIGEST.fullmatch(part[0]) or UUID.fullmatch(part[0])) or is_identifier(part[0], encoding)
+        if not named:
+            runs.append((part.start() if after_name else runs.pop()[0], part.end()))
+        after_name = named
+    return [(a, b) for a, b in runs if b - a >= SHORTEST_RANDOM and is_random(string[a:b], encoding)]
+
+
 def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, by start and then in the order of ``KINDS``.
 
@@ -69,8 +88,8 @@ def find_secrets(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int,
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("random", a, b) for a, b in (m.span() for m in STRING.finditer(text))
-              if all(b <= start or end <= a for _, start, end in found) and is_random(text[a:b], encoding)]
+    found += [("random", m.start() + a, m.start() + b) for m in STRING.finditer(text)
+              if all(m.end() <= start or end <= m.start() for _, start, end in found) for a, b in random_parts(m[0], encoding)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

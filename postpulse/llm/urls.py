@@ -25,7 +25,8 @@ def trie(rules: Iterable[Rule]) -> dict:
 
     A host node leads to longer hosts by label. Its entry "/" leads into the
     paths, by segments that each end in a slash; the rest of a rule's path, up
-    to its end, stands in the last node's entry "" with the rule itself.
+    to its end, stands in the last node's entry "" by its length, with the rule
+    itself.
     """
     root: dict = {}
     for number, (verdict, rule) in enumerate(rules):
@@ -41,7 +42,7 @@ def trie(rules: Iterable[Rule]) -> dict:
         *segments, rest = path.split("/")
         for segment in segments:
             node = node.setdefault(segment + "/", {})
-        node.setdefault("", {})[rest] = (rule, verdict)
+        node.setdefault("", {}).setdefault(len(rest), {})[rest] = (rule, verdict)
     return root
 
 
@@ -55,9 +56,9 @@ def longest_match(root: dict, host: str, path: str) -> tuple[str | None, str]:
         if "/" in node and path.startswith("/"):
             below, left = node["/"], path[1:]
             while below is not None:
-                fits = [rest for rest in below.get("", ()) if left.startswith(rest)]
-                if fits:
-                    found = below[""][max(fits, key=len)]
+                rests = below.get("", {})
+                fits = (rests[length].get(left[:length]) for length in sorted(rests, reverse=True))
+                found = next(filter(None, fits), found)
                 segment, slash, left = left.partition("/")
                 below = below.get(segment + slash) if slash else None
     return found or (None, ALLOW)

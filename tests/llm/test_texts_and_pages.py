@@ -43,6 +43,26 @@ def test_random_letters_in_one_case_are_no_identifier(encoding):
         assert not is_random(known, encoding), known
 
 
+@pytest.mark.parametrize("before, after", [("", ""), ("static/images/uploads/documents/", ""), ("production_database_access_key=", ""),
+                                           ("user-settings-page/", "/download/annual-report"), ("123e4567-e89b-12d3-a456-426614174000/", "")])
+def test_random_keys_inside_longer_strings(encoding, before, after):
+    rng = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=24)) for _ in range(1000)]  # made up for this test
+    covered = 0
+    for key in keys:
+        spans = find_secrets(f"see {before}{key}{after} there", encoding)
+        covered += any(a <= 4 + len(before) and b >= 4 + len(before) + len(key) for _, a, b in spans)
+    assert covered > 950
+
+
+def test_words_and_known_digests_inside_longer_strings_are_no_secrets(encoding):
+    for known in ("static/images/uploads/documents/annual-report-2024-final", "src/main/java/org/example/ConnectionTimeoutHandler",
+                  "users/settings/getElementsByClassName/documentation", "downloads/releases/D41D8CD98F00B204E9800998ECF8427E/documentation-and-examples",
+                  "production_database_access_key=see_the_manual_of_your_server"):
+        assert find_secrets(f"see {known} there", encoding) == [], known
+
+
 def test_spans_of_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, f"{'long text ' * 50_000}{RANDOM}", 0), (3, RANDOM, 0)]
     got = secret_spans(spark.createDataFrame(rows, "doc_id long, text string, spans int"), default_ranks()).collect()
@@ -143,6 +163,17 @@ def test_longest_rule_wins():
         trie([("maybe", "net/")])
 
 
+def test_rules_of_one_folder_by_brute_force():
+    rng = random.Random(3)
+    name = lambda: "".join(rng.choices("ab", k=rng.randint(0, 6)))
+    rules = {f"a.net/x/{name()}": rng.choice(("allow", "block")) for _ in range(40)}
+    root = trie((verdict, rule) for rule, verdict in rules.items())
+    for _ in range(500):
+        url = f"a.net/x/{name()}" + rng.choice(("", "/", "/b"))
+        fits = max((rule for rule in rules if url.startswith(rule)), key=len, default=None)
+        assert longest_match(root, "a.net", url[5:]) == (fits, rules.get(fits, "allow"))
+
+
 def test_urls_of_odd_rows(spark):
     urls = {None: ("", "", "allow"), "no scheme/x": ("", "", "allow"), "": ("", "", "allow"), "HTTP://A.NET/B?c#d": ("a.net", "/B", "block"),
             "http://é.net\n/x": ("é.net\n", "/x", "allow"), "a://b.net?x://y": ("b.net", "", "allow"), "x://net/#": ("net", "/", "block")}
