@@ -129,10 +129,12 @@ def write_folder(records: DataFrame, folder: str, checkpoint: str, available_now
     return w.start(folder)
 
 
-def print_lines(lines: DataFrame) -> None:
-    """Print the column ``line`` for people watching the job; the driver holds one partition at a time."""
-    for row in lines.select("line").toLocalIterator():
-        print(row["line"], flush=True)
+def log_lines(lines: DataFrame, folder: str) -> None:
+    """Write the column ``line`` to text files in ``folder`` for people watching the job.
+
+    The tasks write them, so lines never pass through the driver, however many there are.
+    """
+    lines.select("line").write.mode("overwrite").text(folder)
 
 
 def http_form_post(url: str, body: str, timeout: float = 10.0) -> None:

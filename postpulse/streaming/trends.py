@@ -71,13 +71,13 @@ class TrendBoardWriter:
     feed with clock ticks (``with_clock``) moves on while no posts come. How far messages
     were sent is kept beside the results, so a restarted job goes on from there, at worst
     repeating those of its last batch. ``echo``, if given, gets the analysed posts of
-    each batch.
+    each batch and the batch's id, which a replayed batch has again.
     """
 
     def __init__(self, out_dir: str, entries: DataFrame, k: int = T.TOP_K,
                  length: int = T.WINDOW_LENGTH, slide: int = T.SLIDE, time_col: str = "event_time",
                  publish: Callable[[DataFrame], None] | None = None,
-                 echo: Callable[[DataFrame], None] | None = None):
+                 echo: Callable[[DataFrame, int], None] | None = None):
         self.out_dir = out_dir
         self.entries = entries
         self.k, self.length, self.slide, self.time_col = k, length, slide, time_col
@@ -114,7 +114,7 @@ class TrendBoardWriter:
         panes = T.pane_tallies(T.board_entries(scored, time_col=self.time_col), self.slide).persist()
         try:
             if self.echo:
-                self.echo(scored)
+                self.echo(scored, batch_id)
             quarantine.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
             seconds = F.unix_seconds("pane_start")
             _overwrite_partitions(panes.withColumn("slot", F.floor(seconds / self.length))
@@ -176,7 +176,7 @@ class TrendBoardWriter:
 def run_trend_boards(stream: DataFrame, out_dir: str, checkpoint: str, entries: DataFrame,
                      k: int = T.TOP_K, available_now: bool = True, processing_time: str | None = None,
                      time_col: str = "event_time", publish: Callable[[DataFrame], None] | None = None,
-                     echo: Callable[[DataFrame], None] | None = None):
+                     echo: Callable[[DataFrame, int], None] | None = None):
     """Start the live trend job; returns (query, writer)."""
     writer = TrendBoardWriter(out_dir, entries, k, time_col=time_col, publish=publish, echo=echo)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)

@@ -181,9 +181,13 @@ def test_clock_ticks_have_the_layout_of_records(spark, split):
 def test_console_shows_accepted_posts_and_messages(spark, tmp_path, data_root, capsys):
     shutil.copy(os.path.join(data_root, "sf0.001", "lexicon.parquet"), tmp_path)
     feed(spark, [post(1, "a #tag"), post(2, "un mot", lang="fr"), None]).write.parquet(str(tmp_path / "feed.parquet"))
-    lines = streams.console_echo(spark, str(tmp_path))
-    shown = capsys.readouterr().out.splitlines()
-    assert shown[0] == '{"screen_name":"u1","text":"a #tag"}' and not any("un mot" in line for line in shown)
+    lines = streams.console_echo(spark, str(tmp_path), str(tmp_path / "run"))
+    printed = capsys.readouterr().out.splitlines()
+    logged = [r["value"] for r in spark.read.text(str(tmp_path / "run" / "log")).collect()]
+    assert logged == ['{"screen_name":"u1","text":"a #tag"}']
+    assert printed and not any("a #tag" in line for line in printed)  # posts don't pass through the driver
+    shown = logged + printed
+    assert not any("un mot" in line for line in shown)
     assert {r["line"] for r in lines.collect()} <= set(shown)
 
 
