@@ -22,6 +22,7 @@ ALL_BOARDS = (HASHTAGS, MENTIONS, AUTHORS, TOTALS)
 WINDOW_LENGTH = 900
 SLIDE = 6
 TOP_K = 10
+RUN_DOUBLINGS = 6  # the longest run of windows whose labels are ranked together has 2**6
 ROWS_PER_TASK = 2_000_000  # that one task ranks
 
 TALLY_COLUMNS = ["total", "negative", "neutral", "positive"]
@@ -130,11 +131,15 @@ def windows_from_panes(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int
     pane of the time span, however many posts carry it. For very long time spans,
     ``block`` seconds of window starts are summed apart from the others.
     """
+    return windows_from_spans(pane_spans(panes, length, slide), length, slide, block)
+
+
+def pane_spans(panes: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+    """Pane tallies with the first and the last start of the windows that they count in."""
     if length % slide:
         raise ValueError("window length must be a multiple of the slide")
     start_s = F.unix_seconds("pane_start")
-    return windows_from_spans(panes.withColumn("first_ws", start_s - F.lit(length - slide))
-                              .withColumn("last_ws", start_s), length, slide, block)
+    return panes.withColumn("first_ws", start_s - F.lit(length - slide)).withColumn("last_ws", start_s)
 
 
 def cut_spans(spans: DataFrame, slide: int, block: int) -> DataFrame:
@@ -145,10 +150,10 @@ def cut_spans(spans: DataFrame, slide: int, block: int) -> DataFrame:
             .withColumn("last_ws", F.least("last_ws", (F.col("_block") + 1) * block - slide)))
 
 
-def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
-                       block: int | None = None) -> DataFrame:
-    """Window tallies from tallies that count in the windows starting from ``first_ws`` to ``last_ws``.
+def stretches_from_spans(spans: DataFrame, slide: int = SLIDE, block: int | None = None) -> DataFrame:
+    """Stretches of windows, starting from ``ws`` to before ``next_ws``, in which a label's tally stays the same.
 
+    ``spans`` are tallies that count in the windows starting from ``first_ws`` to ``last_ws``.
     With ``block``, a multiple of the slide, a label's history is summed in blocks of
     that many seconds, by different tasks.
     """
@@ -158,8 +163,7 @@ def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int
     # Both changes of a span come out of one generator, so the spans are read once.
     add = F.struct(F.col("first_ws").alias("ws"), *[F.col(c).alias(c) for c in TALLY_COLUMNS])
     drop = F.struct((F.col("last_ws") + F.lit(slide)).alias("ws"), *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS])
-    changes = (spans.select(*label, F.inline(F.array(add, drop)))
-               .repartition(*label)
+    changes = (spans.repartition(*label).select(*label, F.inline(F.array(add, drop)))
                .groupBy(*label, "ws").agg(*tally_sums()))
     w = Window.partitionBy(*label).orderBy("ws")
     running = changes.select(
@@ -167,12 +171,23 @@ def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int
         F.lead("ws").over(w).alias("next_ws"),
         *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias(c)
           for c in TALLY_COLUMNS])
-    stretches = running.filter(F.col("total") > 0)
-    return (stretches.select("board", "label", *TALLY_COLUMNS,
+    return running.filter(F.col("total") > 0)
+
+
+def windows_of_stretches(stretches: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per window of each stretch, with the columns ``keep`` of the stretch."""
+    return (stretches.select("board", "label", *keep, *TALLY_COLUMNS,
                              F.explode(F.sequence("ws", F.col("next_ws") - F.lit(slide), F.lit(slide))).alias("ws"))
             .select("board", F.timestamp_seconds("ws").alias("window_start"),
                     F.timestamp_seconds(F.col("ws") + F.lit(length)).alias("window_end"),
-                    "label", *TALLY_COLUMNS))
+                    "label", *keep, *TALLY_COLUMNS))
+
+
+def windows_from_spans(spans: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                       block: int | None = None) -> DataFrame:
+    """Tallies of all windows from tallies that count in the windows starting from ``first_ws`` to ``last_ws``."""
+    return windows_of_stretches(stretches_from_spans(spans, slide, block), length, slide)
 
 
 def sliding_tallies(entries: DataFrame, length: int = WINDOW_LENGTH, slide: int = SLIDE,
@@ -233,6 +248,46 @@ def top_k(tallies: DataFrame, k: int = TOP_K, partition: list[str] | None = None
     return rank_boards(tallies, partition).filter(F.col("rank") <= k)
 
 
+def aligned_runs(stretches: DataFrame, slide: int = SLIDE, doublings: int = RUN_DOUBLINGS) -> DataFrame:
+    """Stretches of windows cut into few aligned runs.
+
+    A run holds 1, 2, 4 ... or 2**doublings windows and starts at a multiple of its
+    length, so of two runs either one lies in the other or they are apart.
+    """
+    longest = 1 << doublings
+    first, end = F.col("ws") / (F.col("_windows") * slide), F.col("next_ws") / (F.col("_windows") * slide)
+    at_ends = F.array_compact(F.array(F.when(F.pmod("_first", F.lit(2)) == 1, F.col("_first")),
+                                      F.when(F.pmod("_end", F.lit(2)) == 1, F.col("_end") - 1)))
+    numbers = F.when(F.col("_windows") == longest, F.sequence("_first", F.col("_end") - 1)).otherwise(at_ends)
+    return (stretches.select("*", F.explode(F.array(*[F.lit(1 << n) for n in range(doublings + 1)])).alias("_windows"))
+            .select("*", F.ceil(first).alias("_first"), F.floor(end).alias("_end")).filter(F.col("_first") < F.col("_end"))
+            .select("board", "label", *TALLY_COLUMNS, "_windows", F.explode(numbers).alias("_number"))
+            .select("board", "label", *TALLY_COLUMNS, (F.col("_number") * F.col("_windows") * slide).alias("ws"),
+                    ((F.col("_number") + 1) * F.col("_windows") * slide).alias("next_ws")))
+
+
+def top_k_of_spans(spans: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+    """``top_k`` of the windows of ``spans``, without a row for every label of every window.
+
+    A label's tally stays the same over a stretch of windows, 150 for one that is used
+    once. Each stretch is cut into a few aligned runs of windows, and only the k best
+    labels of a run can be among the k best of its windows. So ranking takes some seven rows
+    instead of 150, and only the runs' best labels are spread over their windows.
+    """
+    best = top_k(aligned_runs(stretches_from_spans(spans, slide), slide), k, ["board", "ws", "next_ws"])
+    return top_k(windows_of_stretches(best, length, slide), k)
+
+
+def top_k_of_panes(panes: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+    """The first k ranks of each board and sliding window, from pane tallies."""
+    return top_k_of_spans(pane_spans(panes, length, slide), k, length, slide)
+
+
+def top_k_of_entries(entries: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+    """The first k ranks of each board and sliding window, from board entries."""
+    return top_k_of_panes(pane_tallies(entries, slide), k, length, slide)
+
+
 def with_earlier_total(tallies: DataFrame, lag: int = WINDOW_LENGTH) -> DataFrame:
     """Adds ``previous_total``: the label's total in the window starting ``lag`` seconds earlier.
 
@@ -275,7 +330,11 @@ def top_k_with_totals(tallies: DataFrame, k: int = TOP_K) -> DataFrame:
     keeps the tallies a single pass: filtering the boards and the totals
     apart would let each filter reach the scan and compute the tallies twice.
     """
-    top = top_k(tallies, k)
+    return unranked_totals(top_k(tallies, k))
+
+
+def unranked_totals(top: DataFrame) -> DataFrame:
+    """Board rows whose totals rows have no rank."""
     return top.withColumn("rank", F.when(F.col("board") != TOTALS, F.col("rank"))).select(*BOARD_COLUMNS)
 
 

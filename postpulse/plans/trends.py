@@ -65,7 +65,7 @@ def author_mention_pairs(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -
     Ties go to the pair label (author, a space, the mention) by code point.
     """
     entries = T.author_mention_entries(base.scored(spark, data_dir))
-    top = T.top_k(T.sliding_tallies(entries), k)
+    top = T.top_k_of_entries(entries, k)
     return top.select("window_start", "window_end", "rank", T.pair_author(F.col("label")).alias("author"),
                       T.pair_mention(F.col("label")).alias("mention"), *T.TALLY_COLUMNS)
 

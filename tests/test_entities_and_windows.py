@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import json_string_literal
 from postpulse.operators import entities as E
 from postpulse.operators import tallies as T
-from postpulse.plans import trends
+from postpulse.plans import base, trends
 from tests.helpers import T0
 
 
@@ -152,3 +152,19 @@ def test_history_summed_in_blocks_gives_the_same_windows(spark):
     whole, blocks = (T.sliding_tallies(entries, 60, 6, block) for block in (None, 120))
     assert whole.count() > 0 and whole.exceptAll(blocks).isEmpty() and blocks.exceptAll(whole).isEmpty()
     assert "_block" in blocks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_label_used_once_is_ranked_in_few_rows(spark):
+    """150 windows hold it; its runs cover each of them once."""
+    stretches = spark.createDataFrame([("hashtags", f"#{n}", 1, 0, 1, 0, n * 6, n * 6 + 900) for n in range(130)],
+                                      "board string, label string, total long, negative long, neutral long, positive long, ws long, next_ws long")
+    runs = T.aligned_runs(stretches)
+    assert runs.count() <= 14 * 130
+    covered, whole = T.windows_of_stretches(runs), T.windows_of_stretches(stretches)
+    assert covered.count() == 150 * 130 and covered.exceptAll(whole).isEmpty()
+
+
+def test_top_of_runs_is_the_top_of_all_windows(spark, data_root):
+    entries = T.board_entries(base.scored(spark, f"{data_root}/sf0.001")).localCheckpoint()
+    found, want = T.top_k_of_entries(entries, 3), T.top_k(T.sliding_tallies(entries), 3)
+    assert want.count() > 0 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
