@@ -372,7 +372,7 @@ def late_board_changes(scored: DataFrame, allowance: int = SLIDE, k: int = TOP_K
              .select("board", "label", "negative", "neutral", "positive", pane_s.alias("last_ws"), F.inline(views))
              .filter(F.col("first_ws") <= F.col("last_ws"))
              .groupBy(F.concat_ws(" ", "board", "view").alias("board"), "label", "first_ws", "last_ws").agg(*mood_sums()))
-    top = top_k(windows_from_spans(spans, length, slide), k)
+    top = top_k_of_spans(spans, k, length, slide)
     view = F.substring_index("board", " ", -1)
     ranks = (top.groupBy(F.substring_index("board", " ", 1).alias("board"), "window_start", "window_end", "label")
              .agg(F.max(F.when(view == FINAL, F.col("rank"))).alias("final"),
