@@ -326,7 +326,7 @@ BOARD_COLUMNS = ["board", "window_start", "window_end", "rank", "label", *TALLY_
 def trend_boards(entries: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH,
                  slide: int = SLIDE) -> DataFrame:
     """Top-k rows of the three boards and one totals row (rank, label NULL) per window."""
-    return top_k_with_totals(sliding_tallies(entries, length, slide), k)
+    return unranked_totals(top_k_of_entries(entries, k, length, slide))
 
 
 def top_k_with_totals(tallies: DataFrame, k: int = TOP_K) -> DataFrame:
