@@ -134,8 +134,8 @@ class TrendBoardWriter:
         stored = _read_slots(spark, self.panes_path, PANE_SCHEMA, slots | {s + 1 for s in slots})
         merged = stored.groupBy("board", "pane_start", "label").agg(*T.tally_sums())
         slot = F.floor(F.unix_seconds("window_start") / self.length)
-        tallies = T.windows_from_panes(merged, self.length, self.slide).filter(slot.isin(sorted(slots)))
-        boards = T.top_k_with_totals(tallies, self.k).withColumn("slot", slot)
+        top = T.top_k_of_panes(merged, self.k, self.length, self.slide).filter(slot.isin(sorted(slots)))
+        boards = T.unranked_totals(top).withColumn("slot", slot)
         _overwrite_partitions(boards.repartition("slot"), self.results_path, ["slot"])
 
     def _sent_until(self, spark: SparkSession) -> int | None:
