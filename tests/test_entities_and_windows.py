@@ -168,3 +168,13 @@ def test_top_of_runs_is_the_top_of_all_windows(spark, data_root):
     entries = T.board_entries(base.scored(spark, f"{data_root}/sf0.001")).localCheckpoint()
     found, want = T.top_k_of_entries(entries, 3), T.top_k(T.sliding_tallies(entries), 3)
     assert want.count() > 0 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+def _exchanges_after_expansion(df) -> int:
+    """How many shuffles lie above the step that makes a row for every window."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[:plan.index("Generate explode(sequence(")].count("Exchange ")
+
+
+def test_full_ranking_shuffles_no_row_of_single_windows(spark, data_root):
+    assert _exchanges_after_expansion(trends.board_ranks(spark, f"{data_root}/sf0.001")) == 0
