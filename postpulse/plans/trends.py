@@ -201,7 +201,7 @@ def keyword_trend_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_time_boards(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFrame:
     """Top-k boards with posts placed in windows by queue arrival time."""
     entries = T.board_entries(base.scored(spark, data_dir), boards=T.BOARDS, time_col="arrival_time")
-    return T.top_k(T.sliding_tallies(entries), k).select(*T.BOARD_COLUMNS)
+    return T.top_k_of_entries(entries, k).select(*T.BOARD_COLUMNS)
 
 
 def _box(spark, data_dir, box_id):
