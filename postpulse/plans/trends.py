@@ -106,11 +106,6 @@ def board_ranks(spark: SparkSession, data_dir: str, rows_per_task: int = T.ROWS_
     return T.rank_panes(panes, rows_per_task).select(*T.BOARD_COLUMNS)
 
 
-def _board_tallies(spark, data_dir, length=T.WINDOW_LENGTH, slide=T.SLIDE) -> DataFrame:
-    entries = T.board_entries(base.scored(spark, data_dir), boards=T.BOARDS)
-    return T.sliding_tallies(entries, length, slide)
-
-
 def _top(spark, data_dir, board, k) -> DataFrame:
     entries = T.board_entries(base.scored(spark, data_dir), boards=(board,))
     top = T.top_k_of_entries(entries, k)
@@ -133,7 +128,7 @@ def top_authors(spark: SparkSession, data_dir: str, k: int = T.TOP_K) -> DataFra
 
 
 def _top_boards(spark, data_dir, k=T.TOP_K) -> DataFrame:
-    return T.top_k(_board_tallies(spark, data_dir), k)
+    return T.top_k_of_entries(T.board_entries(base.scored(spark, data_dir), boards=T.BOARDS), k)
 
 
 def leaderboard_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
