@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.tables import written
-from postpulse.llm.tokens import KEPT_WORDS, KEPT_WORDS_SPARING, encoder
+from postpulse.llm.tokens import KEPT_WORDS_PACKING, KEPT_WORDS_SPARING, encoder
 from postpulse.llm.worker_memory import forget
 
 CAPACITY = 1024
@@ -30,12 +30,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
 
     ``ids`` holds packed unsigned 32-bit integers and ends in the end id.
     Pieces of a cut document are full but for the first. A null text is empty
-    and so gives one piece with the end id alone. To ``spare_memory``, workers
-    keep fewer words while a task runs, and neither words nor tokenizer after it.
+    and so gives one piece with the end id alone. Workers keep the words they have met
+    for their next task. To ``spare_memory``, they keep fewer while a task runs, and
+    neither words nor tokenizer after it.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_to_ids = encoder(tokenizer, KEPT_WORDS_SPARING if spare_memory else KEPT_WORDS)
-        for batch in words_to_ids.small_batches(batches):
+        words_to_ids = encoder(tokenizer, KEPT_WORDS_SPARING if spare_memory else KEPT_WORDS_PACKING)
+        for batch in words_to_ids.small_batches(batches, keep_words=not spare_memory):
             rows, pieces, starts, ids = [], [], [], []
             for row, words in enumerate(batch.column(1)):
                 packed = words_to_ids.encode(words.as_py())

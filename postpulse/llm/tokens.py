@@ -22,6 +22,7 @@ from postpulse.llm.worker_memory import give_back, kept_alone
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 KEPT_WORDS = 200_000
+KEPT_WORDS_PACKING = 300_000
 KEPT_WORDS_SPARING = 50_000  # takes a third more time and 50 MB less
 KEPT_BETWEEN_TASKS = 50_000
 BATCH_ROWS = 500
@@ -113,12 +114,13 @@ class Encoder:
         ids[1:] = [self.added[token] + following for token, following in zip(parts[1::2], ids[1:])]
         return b"".join(ids) + struct.pack("<I", END_ID)
 
-    def small_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows of ``batches`` in batches whose ids take little memory; frees most words at the end."""
+    def small_batches(self, batches: Iterable[pa.RecordBatch], keep_words: bool = False) -> Iterator[pa.RecordBatch]:
+        """The rows of ``batches`` in batches whose ids take little memory; unless told to keep them, frees most words at the end."""
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_ROWS):
                 yield batch.slice(at, BATCH_ROWS)
-        self.words.shrink()
+        if not keep_words:
+            self.words.shrink()
         give_back()
 
 

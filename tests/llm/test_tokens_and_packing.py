@@ -3,6 +3,7 @@
 import os
 import struct
 
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from postpulse.llm.packing import fullest, pack, plan, token_pieces
 from postpulse.llm.token_files import FrameReader, opened, read_token_files, write_token_files
-from postpulse.llm.tokens import END_ID, default_tokenizer, encoder
+from postpulse.llm.tokens import END_ID, KEPT_BETWEEN_TASKS, Encoder, default_tokenizer, encoder
 
 ODD = ["", None, " ", "a  b", " a", "a \n b", "a\n\n b c \n", "it's we'll 12 3a b4 ¡hola!", "日本 語 🙂 🙂", "a\x1c b", "end ",
        "<|endoftext|> x", "a <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext|", "Crème brûlée, déjà vu.", "　 wide", "word " * 3000]
@@ -34,6 +35,15 @@ def test_ids_by_word_equal_ids_of_whole_texts(whole):
         assert unpacked(encode(text)) == whole(text), text
 
 
+def test_words_are_kept_for_the_next_task_if_asked():
+    words = Encoder(default_tokenizer(), kept_words=KEPT_BETWEEN_TASKS * 2)
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(KEPT_BETWEEN_TASKS + 9))]})
+    for keep_words, most in ((True, KEPT_BETWEEN_TASKS + 9), (False, KEPT_BETWEEN_TASKS)):
+        for part in words.small_batches([batch], keep_words=keep_words):
+            words.encode(part.column(0)[0].as_py())
+        assert len(words.words) == most
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.sampled_from("ab é.'s1\n\t   ñ-🙂"), max_size=30))
 def test_ids_of_any_text(text):
