@@ -1,7 +1,9 @@
 """A learned sentiment classifier, trained on human labels with Spark MLlib.
 
-Features are hashed word unigrams and bigrams weighted by IDF, plus the
-lexicon class of the post's main sentence. A multinomial logistic
+Features are word unigrams and bigrams weighted by IDF, plus the lexicon class
+of the post's main sentence. Only terms of at least two training rows have a place in
+them: in a hashed vector most places stay empty, and Spark then keeps the coefficients
+in a sparse matrix that it goes through whole for every post. A multinomial logistic
 regression learns the three-way sentiment of the labels (classes 0-1, 2 and
 3-4 folded together); its answer is reported as class 0, 2 or 4. Disagreeing labels of one post are
 all used as training rows, so the model learns the raters' mix.
@@ -11,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (HashingTF, IDF, NGram, OneHotEncoder, RegexTokenizer, VectorAssembler)
+from pyspark.ml.feature import (CountVectorizer, IDF, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer,
+                                VectorAssembler)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from postpulse.functions.scoring import sentiment_label
 from postpulse.operators.records import RECORD_KEY
 from postpulse.operators.sentiment import main_sentiment
 
-FEATURE_BITS = 16
+MOST_TERMS = 1 << 17  # the most frequent ones
 # Training rows per partition: each optimizer pass is one Spark job, so tiny
 # partitions would cost more in scheduling than in arithmetic.
 ROWS_PER_PARTITION = 50_000
@@ -43,18 +46,22 @@ def training_rows(labels: DataFrame, posts: DataFrame, entries: DataFrame) -> Da
     return lab.join(texts, "post_id").select("post_id", "text", "lex_class", target.alias("label"))
 
 
-def build_pipeline() -> Pipeline:
+def build_pipeline(min_rows: int = 2) -> Pipeline:
+    """The stages; terms need ``min_rows`` training rows.
+
+    Every text also gets an empty term. Its IDF is 0, so it has no influence, but
+    training texts that share no words still have a vocabulary.
+    """
     tok = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z'#@]+", toLowercase=True)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    tf1 = HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << FEATURE_BITS)
-    tf2 = HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=1 << FEATURE_BITS)
-    idf1 = IDF(inputCol="tf1", outputCol="idf1", minDocFreq=2)
-    idf2 = IDF(inputCol="tf2", outputCol="idf2", minDocFreq=2)
+    terms = SQLTransformer(statement="SELECT *, concat(words, bigrams, array('')) AS terms FROM __THIS__")
+    counts = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=MOST_TERMS, minDF=min_rows)
+    idf = IDF(inputCol="counts", outputCol="idf")
     lex = OneHotEncoder(inputCols=["lex_class"], outputCols=["lex_vec"], dropLast=False,
                         handleInvalid="keep")
-    features = VectorAssembler(inputCols=["idf1", "idf2", "lex_vec"], outputCol="features")
+    features = VectorAssembler(inputCols=["idf", "lex_vec"], outputCol="features")
     lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.02, elasticNetParam=0.0)
-    return Pipeline(stages=[tok, bigrams, tf1, tf2, idf1, idf2, lex, features, lr])
+    return Pipeline(stages=[tok, bigrams, terms, counts, idf, lex, features, lr])
 
 
 def fit(rows: DataFrame) -> PipelineModel:
@@ -64,8 +71,9 @@ def fit(rows: DataFrame) -> PipelineModel:
     are stored or checkpointed; otherwise each read parses and scores the feed.
     """
     train = rows.filter(~holdout(F.col("post_id")))
-    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
-    return build_pipeline().fit(train.coalesce(parts))
+    rows_left = train.count()
+    parts = max(1, -(-rows_left // ROWS_PER_PARTITION))
+    return build_pipeline(min(2, max(1, rows_left))).fit(train.coalesce(parts))
 
 
 def predict(model: PipelineModel, scored: DataFrame) -> DataFrame:

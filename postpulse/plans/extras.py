@@ -15,6 +15,7 @@ from postpulse.operators import tallies as T
 from postpulse.operators.entities import quoted_entities
 from postpulse.operators.filters import sample_decision
 from postpulse.operators.records import RECORD_KEY
+from postpulse.operators.sentiment import scored_posts
 from postpulse.plans import base
 from postpulse.session import run_dir, shared_dir
 from postpulse.sources.queue import drop_notices
@@ -62,7 +63,7 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str,
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
-    return M.training_rows(read_table(spark, data_dir, "labeled_posts"), base.full_posts(spark, data_dir),
+    return M.training_rows(read_table(spark, data_dir, "labeled_posts"), base.post_texts(spark, data_dir),
                            base.lexicon(spark, data_dir)).checkpoint()
 
 
@@ -103,4 +104,5 @@ def _held_out_agreement(model: PipelineModel, scored: DataFrame, labels: DataFra
 
 def model_sentiment_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every analysed post labelled by the stored classifier (fitted and stored here unless given)."""
-    return M.model_labels(stored_model(spark, data_dir, model_dir), base.scored(spark, data_dir))
+    model = stored_model(spark, data_dir, model_dir)
+    return M.model_labels(model, scored_posts(base.post_texts(spark, data_dir), base.lexicon(spark, data_dir)))

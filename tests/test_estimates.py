@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from postpulse.operators import approx as AP
+from postpulse.operators import model as M
 from postpulse.operators import tallies as T
 from postpulse.plans import base, dashboard, extras, streams, subscription, trends
 from postpulse.plans.trends import trend_boards_of
@@ -73,6 +74,18 @@ def test_model_agreement_on_held_out_posts(spark, data_root, tmp_path):
     assert streamed.exceptAll(labels).count() == 0 and streamed.count() == labels.count()
 
 
+def test_model_weighs_only_terms_that_recur(spark):
+    # Posts and labels made up for the test.
+    texts = ["good day", "good night", "bad day", "bad luck", "plain words", "plain talk"]
+    rows = lambda made: spark.createDataFrame([(5 * i + 1, t, 2.0, float(i // 2 % 3)) for i, t in enumerate(made)],
+                                              "post_id long, text string, lex_class double, label double")
+    model = M.fit(rows(texts))
+    assert model.stages[-1].numFeatures < 20
+    labels = M.predict(model, rows(texts).withColumn("class", F.lit(2)).drop("lex_class")).orderBy("post_id")
+    assert [r["prediction"] for r in labels.collect()] == [0.0, 0.0, 1.0, 1.0, 2.0, 2.0]
+    assert M.fit(rows(["one", "", "two"])).stages[-1].numFeatures < 20
+
+
 def test_quoted_field_entities(spark):
     from postpulse.operators import records as R
     from postpulse.operators.entities import quoted_entities
