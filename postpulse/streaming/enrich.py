@@ -36,7 +36,7 @@ class ScoredPostWriter:
         return os.path.join(self.out_dir, "quarantine")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        records = parsed_batch(batch).persist()
+        records = parsed_batch(batch, only=("post_id",) if self.model else ("post_id", "screen_name")).persist()
         try:
             scored, quarantine = analyse_batch(records, self.entries)
             rows = model_labels(self.model, scored) if self.model else scored.select(*STREAM_SCORED_COLUMNS)

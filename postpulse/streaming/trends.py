@@ -50,9 +50,14 @@ def _read_slots(spark: SparkSession, path: str, schema: str, slots: set[int]) ->
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
-def parsed_batch(batch: DataFrame) -> DataFrame:
-    """The records of one batch that are no notices, parsed, for use by scoring and quarantine."""
-    return with_event_time(non_notice(inspect_records(spread(batch)))).drop("value")
+def parsed_batch(batch: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
+    """The records of one batch that are no notices, parsed, for use by scoring and quarantine.
+
+    With ``only``, they have no other post fields than these and those that every use needs.
+    """
+    if only is not None:
+        only = ("lang", "created_at", "text", "verdict", *only)
+    return with_event_time(non_notice(inspect_records(spread(batch), only))).drop("value")
 
 
 def analyse_batch(records: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:

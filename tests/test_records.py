@@ -94,3 +94,10 @@ def test_percentages_beyond_their_type_are_null(spark):
     from postpulse.functions.shares import truncated_percent
     rows = spark.createDataFrame([(29, 100, 28), (99999999999, 1, None), (1, 0, 0)], "part long, total long, percent int")
     assert rows.filter(~truncated_percent(F.col("part"), F.col("total")).eqNullSafe(F.col("percent"))).count() == 0
+
+
+def test_chosen_fields_equal_those_of_a_full_reading(spark):
+    f = feed(spark, [c[0] for c in GATE_CASES])
+    some = R.inspect_records(f, only=("lang", "text", "verdict"))
+    assert some.columns == [*f.columns, "is_object", "is_notice", "lang", "text", "verdict"]
+    assert some.collect() == R.inspect_records(f).select(*some.columns).collect()
