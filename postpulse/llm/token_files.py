@@ -23,8 +23,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from postpulse.llm.tables import written
-from postpulse.llm.tokens import BATCH_ROWS, encoder
+from postpulse.llm.tokens import BATCH_ROWS, KEPT_WORDS_FILES, encoder
 
+INDEX_ROWS = 10_000  # written to the index at once
 SKIPPED_FRAME = 0x184D2A5E
 SEEK_TABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -96,16 +97,15 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, key: st
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name, writer, start = f"tokens-{part:06d}-{uuid4().hex}.zst", None, 0
-        words_to_ids = encoder(tokenizer)
-        for batch in words_to_ids.small_batches(batches):
+        words_to_ids = encoder(tokenizer, KEPT_WORDS_FILES)
+        for batch in words_to_ids.small_batches(batches, keep_words=True, rows=INDEX_ROWS):
             if writer is None:
                 store, path = opened(folder)
                 store.create_dir(path, recursive=True)
                 writer = FrameWriter(
                     store.open_output_stream(f"{path}/{name}", compression=None))
             rows = []
-            for words in batch.column(1):
-                ids = words_to_ids.encode(words.as_py())
+            for ids in words_to_ids.encode_all(batch.column(1)):
                 rows.append((writer.add(ids), start, len(ids) // 4))
                 start += len(ids) // 4
             numbers = np.array(rows, np.int64).reshape(-1, 3)

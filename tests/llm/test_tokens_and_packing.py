@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postpulse.llm import tokens
 from postpulse.llm.packing import fullest, pack, plan, token_pieces
 from postpulse.llm.token_files import FrameReader, opened, read_token_files, write_token_files
 from postpulse.llm.tokens import END_ID, KEPT_BETWEEN_TASKS, Encoder, default_tokenizer, encoder
@@ -52,6 +53,25 @@ def test_ids_of_any_text(text):
     assert unpacked(encoder(default_tokenizer()).encode(text)) == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.none() | st.text(alphabet=st.sampled_from("abé.'s1 \n\t\x1c\x85\xa0\u2003\u3000×÷я”日\u0301🙂"), max_size=20), max_size=6),
+       st.sampled_from([1, 20, tokens.BYTES_AT_ONCE]))
+def test_ids_of_texts_encoded_together(texts, bytes_at_once):
+    words, texts = encoder(default_tokenizer()), ["left out", *texts, *ODD]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "BYTES_AT_ONCE", bytes_at_once)
+        assert list(words.encode_all(pa.array(texts).slice(1))) == [words.encode(text) for text in texts[1:]]
+
+
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    words, encoded = Encoder(default_tokenizer()), []
+    encode_word = words.words.encoded
+    monkeypatch.setattr(words.words, "encoded", lambda word: encoded.append(word) or encode_word(word))
+    texts = pa.array(["so été, été. été", "so été! été"])
+    assert list(words.encode_all(texts)) == [Encoder(default_tokenizer()).encode(text) for text in texts.to_pylist()]
+    assert sorted(encoded) == sorted(["so", " été", ",", ".", "!"])
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 4), max_size=8), st.integers(0, 60))
 def test_fullest_combination_equals_trying_all(counts, room):
     sums = {0}
