late_board_changes: rank only labels that can reach the board

Symptom: each task sorted its labels for every run of windows, which is what spills when a feed outgrows memory.
Evidence: on 700,000 feed records the ranking stage held up to 268 MB in a task, though only ten labels a window are kept.
Fix: constant stretches are written once, and those below a total that ten other labels hold throughout are dropped before ranking.
Effect: at 1 GB of input CPU 1192 -> 1035 s, shuffle 1.28 -> 1.89 GB, spill 0.05 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 55 -> 56 s, peak JVM execution memory of a task 1879 -> 1107 MB; at 6 GB of input CPU 5950 -> 4865 s, shuffle 6.75 -> 10.35 GB, spill 5.52 -> 0.00 GB, read 3.23 -> 4.46 GB, longest task 108 -> 106 s, peak JVM execution memory of a task 2181 -> 1409 MB; with hot keys, at 1 GB of input CPU 1230 -> 1106 s, shuffle 1.28 -> 1.89 GB, spill 0.05 -> 0.00 GB, read 0.54 -> 0.77 GB, longest task 61 -> 60 s, peak JVM execution memory of a task 1879 -> 1107 MB.

@@ -294,15 +294,40 @@ def aligned_runs(stretches: DataFrame, slide: int = SLIDE, doublings: int = RUN_
                     ((F.col("_number") + 1) * F.col("_windows") * slide).alias("next_ws")))
 
 
-def top_k_of_spans(spans: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH, slide: int = SLIDE) -> DataFrame:
+def contenders(stretches: DataFrame, k: int = TOP_K, slide: int = SLIDE, doublings: int = RUN_DOUBLINGS) -> DataFrame:
+    """``stretches`` without the parts that can't be among the k best labels of any window.
+
+    Time is cut into blocks of 2**doublings windows. If k labels never fall below some
+    total in any window of a block, a smaller total can't be among the k best there.
+    """
+    block = slide << doublings
+    parts = cut_stretches(stretches, slide, block)
+    # No total is below 1, so labels that fall to 1 would exclude nothing.
+    lowest = (parts.filter(F.col("total") > 1).groupBy("board", "_block", "label")
+              .agg(F.min("total").alias("total"), F.sum(F.col("next_ws") - F.col("ws")).alias("_seconds"))
+              .filter(F.col("_seconds") == block))
+    needed = (top_k(lowest, k, ["board", "_block"]).filter(F.col("rank") == k)
+              .select("board", "_block", F.col("total").alias("_needed")))
+    return (parts.join(needed, ["board", "_block"], "left")
+            .filter(F.col("_needed").isNull() | (F.col("total") >= F.col("_needed"))).drop("_block", "_needed"))
+
+
+def top_k_of_spans(spans: DataFrame, k: int = TOP_K, length: int = WINDOW_LENGTH, slide: int = SLIDE,
+                   only_contenders: bool = False) -> DataFrame:
     """``top_k`` of the windows of ``spans``, without a row for every label of every window.
 
     A label's tally stays the same over a stretch of windows, 150 for one that is used
     once. Each stretch is cut into a few aligned runs of windows, and only the k best
     labels of a run can be among the k best of its windows. So ranking takes some seven rows
     instead of 150, and only the runs' best labels are spread over their windows.
+
+    With ``only_contenders`` the stretches are written to the shared folder first, so that
+    those of ``contenders`` alone are sorted: worth it for large inputs, not for small batches.
     """
-    best = top_k(aligned_runs(stretches_from_spans(spans, slide), slide), k, ["board", "ws", "next_ws"])
+    stretches = stretches_from_spans(spans, slide)
+    if only_contenders:
+        stretches = contenders(written(stretches, "stretches"), k, slide)
+    best = top_k(aligned_runs(stretches, slide), k, ["board", "ws", "next_ws"])
     return top_k(windows_of_stretches(best, length, slide), k)
 
 
@@ -393,7 +418,7 @@ def late_board_changes(scored: DataFrame, allowance: int = SLIDE, k: int = TOP_K
              .select("board", "label", "negative", "neutral", "positive", pane_s.alias("last_ws"), F.inline(views))
              .filter(F.col("first_ws") <= F.col("last_ws"))
              .groupBy(F.concat_ws(" ", "board", "view").alias("board"), "label", "first_ws", "last_ws").agg(*mood_sums()))
-    top = top_k_of_spans(spans, k, length, slide)
+    top = top_k_of_spans(spans, k, length, slide, only_contenders=True)
     view = F.substring_index("board", " ", -1)
     ranks = (top.groupBy(F.substring_index("board", " ", 1).alias("board"), "window_start", "window_end", "label")
              .agg(F.max(F.when(view == FINAL, F.col("rank"))).alias("final"),

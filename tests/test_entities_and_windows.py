@@ -170,6 +170,20 @@ def test_top_of_runs_is_the_top_of_all_windows(spark, data_root):
     assert want.count() > 0 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
 
 
+def test_only_labels_that_can_reach_the_board_are_ranked(spark):
+    """Two labels hold 5 or more all the time, so of the many small ones none is left; a late rise is."""
+    rows = [("hashtags", "#a", 9, 0, 384), ("hashtags", "#b", 5, 0, 192), ("hashtags", "#b", 7, 192, 384),
+            ("hashtags", "#rise", 4, 0, 300), ("hashtags", "#rise", 6, 300, 384), ("hashtags", None, 5, 60, 66),
+            ("authors", "u", 1, 0, 6)] + [("hashtags", f"#{n}", n % 4 + 1, 0, 384) for n in range(50)]
+    stretches = spark.createDataFrame([(board, label, n, 0, n, 0, ws, end) for board, label, n, ws, end in rows],
+                                      "board string, label string, total long, negative long, neutral long, positive long, ws long, next_ws long")
+    left = T.contenders(stretches, 2)
+    assert {(r["label"], r["total"]) for r in left.collect()} == {
+        ("#a", 9), ("#b", 5), ("#b", 7), ("#rise", 6), (None, 5), ("u", 1)}
+    found, want = (T.top_k(T.windows_of_stretches(s), 2) for s in (left, stretches))
+    assert want.count() > 0 and found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
 def _exchanges_after_expansion(df) -> int:
     """How many shuffles lie above the step that makes a row for every window."""
     plan = df._jdf.queryExecution().executedPlan().toString()
